@@ -99,9 +99,12 @@ def weighted_vote(test_rows: DataFrame, weights: DataFrame, max_classes: int,
         F.collect_list(F.when(F.col("_valid"), F.struct(
             F.col("prediction").alias("p"), F.col("vote_num").alias("w")))).alias("_votes"))
     zero = F.lit(0).cast("decimal(38,0)")
-    scores = F.array(*[
-        F.aggregate(F.filter("_votes", lambda v, c=c: v["p"] == c), zero,
-                    lambda acc, v: (acc + v["w"]).cast("decimal(38,0)"))
-        for c in range(max_classes)])
+
+    def score_of(c: int):
+        # A one-argument lambda: PySpark reads a second parameter as the index.
+        votes_for_c = F.filter("_votes", lambda v: v["p"] == F.lit(c))
+        return F.aggregate(votes_for_c, zero, lambda acc, v: (acc + v["w"]).cast("decimal(38,0)"))
+
+    scores = F.array(*[score_of(c) for c in range(max_classes)])
     return grouped.select(*group_cols, "label",
                           first_argmax(scores).alias("prediction"))

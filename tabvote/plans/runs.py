@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabvote.operators.metrics import accuracy as accuracy_by
 from tabvote.operators.metrics import class_metrics, confusion_matrix as dense_confusion, scorecard
 from tabvote.operators.predictions import (current_predictions, member_weights, weighted_vote,
                                            with_class_count)
-from tabvote.session import work_root
+from tabvote.session import fresh_dir
 from tabvote.sources import store
 from tabvote.sources.tables import dataset_dictionary, dictionary_bounds, read_table
 
-FINISHED = F.lower(F.trim(F.col("status"))) == "finished"
+def is_finished():
+    """A run is finished when its status, trimmed and in any case, says so."""
+    return F.lower(F.trim(F.col("status"))) == "finished"
 
 
 def _current(spark, folder, cluster_by_specimen=False):
@@ -43,7 +45,7 @@ def prediction_dedup_current(spark: SparkSession, folder: str,
                              out_dir: str | None = None) -> DataFrame:
     """Current row per (run, specimen, member), merged into a current-predictions table."""
     cur = _current(spark, folder)
-    base = out_dir or f"{work_root(spark)}/current_predictions"
+    base = out_dir or fresh_dir(spark, "current_predictions")
     merged = store.upsert(spark, base, cur, ["run_id", "specimen_id", "member"])
     return merged.select("run_id", "specimen_id", "member", "pred_id", "split", "prediction",
                          "label", "predicted_at", "arrived_at")
@@ -72,7 +74,7 @@ FROM current WHERE split = 'test' GROUP BY run_id, member
 
 def accuracy_by_dataset_member(spark: SparkSession, folder: str) -> DataFrame:
     """Pooled test accuracy per dataset and member over finished runs."""
-    runs = read_table(spark, folder, "runs").filter(FINISHED).select("run_id", "dataset")
+    runs = read_table(spark, folder, "runs").filter(is_finished()).select("run_id", "dataset")
     cur = _current(spark, folder).filter(F.col("split") == "test").join(runs, "run_id")
     return (cur.groupBy("dataset", "member")
             .agg(F.countDistinct("run_id").alias("n_runs"), F.count(F.lit(1)).alias("n"),
@@ -269,13 +271,13 @@ def run_scorecard_rows(spark: SparkSession, folder: str) -> DataFrame:
 def run_scorecard_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Scorecards upserted into a table keyed by run, replacing a rerun's rows."""
     rows = run_scorecard_rows(spark, folder)
-    base = out_dir or f"{work_root(spark)}/run_scorecards"
+    base = out_dir or fresh_dir(spark, "run_scorecards")
     return store.upsert(spark, base, rows, ["run_id"])
 
 
 def latest_run_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Per dataset, the scorecard of its most recently started finished run."""
-    runs = read_table(spark, folder, "runs").filter(FINISHED).select("run_id", "dataset",
+    runs = read_table(spark, folder, "runs").filter(is_finished()).select("run_id", "dataset",
                                                                       "started_at")
     cards = run_scorecard_rows(spark, folder)
     scored = runs.join(cards.select("run_id").distinct(), "run_id")
@@ -310,4 +312,3 @@ SELECT r.run_id, r.dataset, lower(trim(r.status)) AS status,
 FROM runs r LEFT JOIN datasets d USING (dataset)
 """
 
-_ = Window
