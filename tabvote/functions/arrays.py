@@ -56,16 +56,17 @@ def sq_dist(a, b, width: int) -> Column:
     return total
 
 
-def sq_dists(features, centroids, k_max: int, width: int) -> Column:
-    """Distances from a row to each centroid of an ``ARRAY<ARRAY<DOUBLE>>``.
+def sq_dists(features, centroids, k_max: int | None = None, width: int | None = None) -> Column:
+    """Squared distances from a row to each centroid of an ``ARRAY<ARRAY<DOUBLE>>``.
 
-    Entry k is null where the row's dataset has fewer than k+1 centroids.
+    One array entry per centroid of the row's own group.  The expression is a
+    compact pair of array functions, so its generated code stays small for any
+    number of centroids and features.
     """
-    out = []
-    for k in range(k_max):
-        cent = elem(centroids, k)
-        out.append(F.when(cent.isNotNull(), sq_dist(features, cent, width)))
-    return F.array(*out)
+    def dist(c):
+        sq = F.zip_with(_c(features), c, lambda a, b: (a - b) * (a - b))
+        return F.aggregate(sq, F.lit(0.0), lambda acc, v: acc + v)
+    return F.transform(_c(centroids), dist)
 
 
 def is_decimal_number(text) -> Column:

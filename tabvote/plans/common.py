@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,3 +78,18 @@ splitted AS (
   SELECT *, CASE WHEN pos < floor(n * 0.8::DECIMAL(12,6)) THEN 'train' ELSE 'test' END AS split
   FROM ranked)
 """
+
+
+def class_counts(inp: SpecimenInputs) -> dict[str, int]:
+    """Class count C per dataset of the dictionary (a small, fixed-size table)."""
+    return {r["dataset"]: int(r["n_classes"])
+            for r in inp.datasets.select("dataset", "n_classes").collect()}
+
+
+def training_rows(rows: DataFrame, id_col: str = "specimen_id") -> DataFrame:
+    """Rows that an iterative fit scans many times: hash-partitioned by row id
+    over the cluster's cores (so a dataset holding most rows is still spread
+    over every task) and persisted in memory, spilling to disk.  A lost
+    executor's partitions are recomputed from the short lineage."""
+    parts = max(rows.sparkSession.sparkContext.defaultParallelism, 1)
+    return rows.repartition(parts, id_col).persist(StorageLevel.MEMORY_AND_DISK)
