@@ -152,8 +152,10 @@ def fit(rows: DataFrame, nets: dict[str, Net], epochs: int | dict = 100,
         active = {g for g in nets if p < ep[g] + extra}
         if not active:
             break
+        vec = max(3 + n.W1.size + n.b1.size + n.W2.size + n.b2.size for n in nets.values())
         sums = partials.summed(data, _epoch_sums({g: nets[g] for g in active}, group, label,
-                                                 split if history else None, history))
+                                                 split if history else None, history),
+                               vector_len=vec, groups=2 * len(active))
         for g in active:
             if history and p >= 1:
                 for part, name in ((0, "train"), (1, "test")):

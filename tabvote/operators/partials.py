@@ -53,14 +53,23 @@ def partial_rows(sums: dict[tuple[str, int], np.ndarray]) -> pa.RecordBatch:
         names=["grp", "part", "v"])
 
 
-def summed(rows: DataFrame, per_batch: Callable[[pa.RecordBatch, dict], None]
+# Largest partial table (tasks x groups x vector length, in doubles) that is
+# added up on the driver; above it Spark adds the partial rows by key.
+DRIVER_MERGE_MAX = 1 << 22
+
+
+def summed(rows: DataFrame, per_batch: Callable[[pa.RecordBatch, dict], None],
+           vector_len: int | None = None, groups: int | None = None
            ) -> dict[tuple[str, int], np.ndarray]:
     """Run ``per_batch(batch, acc)`` over every Arrow batch, where it adds its
     partial sums into ``acc[(group, part)]``; return the totals by key.
 
-    Partial vectors are exploded and summed per (group, part, position) by a
-    hash aggregate, so the merge is spread over the cluster; only the totals,
-    one vector per group and part, reach the driver.
+    Each task emits at most one row per key.  When the caller states the
+    vector length and group count and tasks x groups x length is at most
+    ``DRIVER_MERGE_MAX``, the partial rows come to the driver as Arrow and are
+    added there (one stage).  Otherwise they are exploded and summed per
+    (group, part, position) by a hash aggregate spread over the cluster, and
+    only the totals reach the driver.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         acc: dict[tuple[str, int], np.ndarray] = {}
@@ -70,12 +79,23 @@ def summed(rows: DataFrame, per_batch: Callable[[pa.RecordBatch, dict], None]
             yield partial_rows(acc)
 
     partial = rows.mapInArrow(run, PARTIAL_SCHEMA)
+    small = (vector_len is not None and groups is not None
+             and rows.rdd.getNumPartitions() * groups * vector_len <= DRIVER_MERGE_MAX)
+    if small:
+        table = partial.toArrow()
+        keys = table.column("grp").to_pylist()
+        parts = table.column("part").to_pylist()
+        vals = table.column("v").to_pylist()
+        out: dict[tuple[str, int], np.ndarray] = {}
+        for g, p, v in zip(keys, parts, vals):
+            add(out, (g, p), np.asarray(v, dtype=np.float64))
+        return out
     total = (partial.select("grp", "part", F.posexplode("v").alias("pos", "x"))
              .groupBy("grp", "part", "pos").agg(F.sum("x").alias("x")))
-    out: dict[tuple[str, int], dict[int, float]] = {}
+    cells: dict[tuple[str, int], dict[int, float]] = {}
     for r in total.collect():
-        out.setdefault((r["grp"], r["part"]), {})[r["pos"]] = r["x"]
-    return {k: np.array([v[i] for i in range(len(v))]) for k, v in out.items()}
+        cells.setdefault((r["grp"], r["part"]), {})[r["pos"]] = r["x"]
+    return {k: np.array([v[i] for i in range(len(v))]) for k, v in cells.items()}
 
 
 def add(acc: dict, key, value: np.ndarray) -> None:

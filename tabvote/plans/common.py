@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tabvote.operators.ordering import shuffle_split
 from tabvote.operators.scaling import apply_standardizer, fit_standardizer
 from tabvote.operators.validate import valid_specimens
+from tabvote.session import ensure_checkpoint_dir
 from tabvote.sources.tables import dataset_dictionary, dictionary_bounds, read_table
 
 
@@ -87,9 +88,17 @@ def class_counts(inp: SpecimenInputs) -> dict[str, int]:
 
 
 def training_rows(rows: DataFrame, id_col: str = "specimen_id") -> DataFrame:
-    """Rows that an iterative fit scans many times: hash-partitioned by row id
-    over the cluster's cores (so a dataset holding most rows is still spread
-    over every task) and persisted in memory, spilling to disk.  A lost
-    executor's partitions are recomputed from the short lineage."""
-    parts = max(rows.sparkSession.sparkContext.defaultParallelism, 1)
-    return rows.repartition(parts, id_col).persist(StorageLevel.MEMORY_AND_DISK)
+    """Rows that an iterative fit scans many times.
+
+    Hash-partitioned by row id over the cluster's cores, so a dataset holding
+    most rows is still spread over every task, then checkpointed to the shared
+    checkpoint folder and kept in memory.  The checkpoint cuts the lineage: each
+    of the hundreds of short jobs of a fit plans against a plain scan, and a
+    lost executor's partitions are read back from the checkpoint instead of
+    being recomputed.
+    """
+    spark = rows.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = max(spark.sparkContext.defaultParallelism, 1)
+    saved = rows.repartition(parts, id_col).checkpoint(eager=True)
+    return saved.persist(StorageLevel.MEMORY_AND_DISK)

@@ -61,3 +61,25 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder path under the library's root (not yet created)."""
     return "/".join([work_root(spark), *parts, uuid.uuid4().hex])
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on the executors' Python workers.
+
+    Zips the package once per Spark context and adds it with ``addPyFile``
+    (what ``spark-submit --py-files`` does), for sessions started without it.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    import os
+    import shutil
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="tabvote-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "tabvote"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="tabvote")
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
