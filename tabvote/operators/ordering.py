@@ -11,7 +11,7 @@ work spread over (group, bucket) tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabvote.functions import decimal_floor, order_key
@@ -83,3 +83,18 @@ def smallest_per_group(df: DataFrame, group_cols: list[str], order_cols: list[st
     return (local.withColumn("rank", (F.row_number().over(outer) - 1).cast("int"))
             .filter(F.col("rank") < kc)
             .drop("_b", "_r"))
+
+
+def id_order_key(id_col: str = "specimen_id") -> Column:
+    """A hex string whose text order is the numeric order of a BIGINT id
+    (the sign bit is flipped so negative ids sort first)."""
+    flipped = F.col(id_col).bitwiseXOR(F.lit(-(2 ** 63)).cast("bigint"))
+    return F.lpad(F.hex(flipped), 16, "0")
+
+
+def positional_split(df: DataFrame, train_ratio=0.8, group_cols=("dataset",),
+                     id_col: str = "specimen_id") -> DataFrame:
+    """Split each group in id order: the first floor(n * ratio) rows train."""
+    keyed = df.withColumn("_okey", id_order_key(id_col))
+    return split_by_position(positions(keyed, list(group_cols), "_okey", id_col),
+                             train_ratio).drop("_okey")

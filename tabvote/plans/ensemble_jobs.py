@@ -14,11 +14,15 @@ from pyspark.sql import types as T
 
 from tabvote.operators import ensemble, kmeans, mlp, partials, svm
 from tabvote.operators.metrics import scorecard
+from tabvote.operators.ordering import positional_split, shuffle_split
+from tabvote.operators.scaling import (apply_minmax, apply_standardizer, fit_minmax,
+                                       fit_standardizer, gaussian_augment)
 from tabvote.operators.validate import quarantine_rows
-from tabvote.plans import kmeans_jobs, mlp_jobs, svm_jobs
-from tabvote.plans.common import (SpecimenInputs, class_counts, specimen_inputs,
-                                  train_standardized, training_rows)
+from tabvote.plans import kmeans_jobs, svm_jobs
+from tabvote.plans import runs as runs_plan
+from tabvote.plans.common import SpecimenInputs, specimen_inputs, train_standardized, training_rows
 from tabvote.session import fresh_dir
+from tabvote.sources import store
 
 MODELS = ("svm", "network", "kmeans", "ensemble")
 
@@ -84,20 +88,38 @@ def load_ensemble(spark: SparkSession, path: str, group: str = "dataset") -> Fit
                           km.select(group, "class_of"), k_max, weights)
 
 
-def fit_members(train: DataFrame, inp: SpecimenInputs, *, k_of=None, hidden=8, epochs=100,
-                rate=0.1, gamma=0.1, cost=1.0, svm_rounds=100, max_iter=100, tol=1e-4,
-                seed=42, group="dataset") -> FittedEnsemble:
-    """Fit the three members on ``train`` (persisted rows) for every group."""
-    k_of = k_of or class_counts(inp)
+def dims_of(inp: SpecimenInputs) -> dict[str, tuple[int, int]]:
+    """(feature count, class count) per dataset of the dictionary."""
+    return {r["dataset"]: (int(r["n_features"]), int(r["n_classes"]))
+            for r in inp.datasets.select("dataset", "n_features", "n_classes").collect()}
+
+
+def _per_group(value, groups):
+    return value if isinstance(value, dict) else {g: value for g in groups}
+
+
+def fit_members(train: DataFrame, width: int, dims: dict[str, tuple[int, int]], *, k_of=None,
+                hidden=8, epochs=100, rate=0.1, gamma=0.1, cost=1.0, svm_rounds=100,
+                max_iter=100, tol=1e-4, seed=42, kmeans_seed=None,
+                group="dataset") -> FittedEnsemble:
+    """Fit the three members on ``train`` (persisted rows) for every group.
+
+    ``dims`` gives each group's (feature count, class count); every other
+    parameter is one value for all groups or a dict by group.
+    """
+    classes = {g: c for g, (_, c) in dims.items()}
+    k_of = k_of or classes
+    hid, seeds = _per_group(hidden, dims), _per_group(seed, dims)
+    nets0 = {g: mlp.init_net(d, hid[g], c, seeds[g]) for g, (d, c) in dims.items()}
+    km_seed = seed if kmeans_seed is None else kmeans_seed
     # The members' loops are independent and each round is a short job, so
     # they run side by side: Spark schedules jobs from several threads at once.
     with ThreadPoolExecutor(max_workers=3) as pool:
-        km = pool.submit(kmeans_jobs.fit_kmeans_classifier, train, inp, k_of, max_iter, tol,
-                         seed, group)
-        nn = pool.submit(mlp.fit, train, mlp_jobs.initial_nets(inp, hidden, seed), epochs, rate,
+        km = pool.submit(kmeans_jobs.fit_kmeans_classifier, train, width, k_of, max_iter, tol,
+                         km_seed, group)
+        nn = pool.submit(mlp.fit, train, nets0, epochs, rate, group)
+        sv = pool.submit(svm_jobs.fit_svm_classifier, train, classes, gamma, cost, svm_rounds,
                          group)
-        sv = pool.submit(svm_jobs.fit_svm_classifier, train, inp, gamma, cost, svm_rounds,
-                         group=group)
         cents, lookup, k_max = km.result()
         nets = nn.result()[0]
         svm_model = sv.result()
@@ -160,15 +182,14 @@ def long_predictions(wide: DataFrame, keys: list[str], models=MODELS) -> DataFra
         *keys, "label", "n_classes", "_s.model", "_s.prediction")
 
 
-def evaluate(spark: SparkSession, rows: DataFrame, inp: SpecimenInputs, fe: FittedEnsemble,
-             out: str | None, group: str = "dataset") -> DataFrame:
+def evaluate(spark: SparkSession, rows: DataFrame, width: int, max_classes: int,
+             fe: FittedEnsemble, out: str | None, group: str = "dataset") -> DataFrame:
     """Weights from train rows, votes on test rows; writes the test predictions
     (partitioned by group) and per-model metrics when ``out`` is given, and
     returns the test predictions (read back when written)."""
-    wide = member_predictions(rows, fe, inp.width, group)
+    wide = member_predictions(rows, fe, width, group)
     fe.weights = ensemble.member_weights(wide.filter(F.col("split") == "train"), group)
-    test = ensemble.vote(wide.filter(F.col("split") == "test"), fe.weights, inp.max_classes,
-                         group)
+    test = ensemble.vote(wide.filter(F.col("split") == "test"), fe.weights, max_classes, group)
     if out is None:
         return test
     test.write.mode("errorifexists").partitionBy(group).parquet(f"{out}/test_predictions")
@@ -190,8 +211,8 @@ def ensemble_train_evaluate(spark: SparkSession, folder: str, out_dir: str | Non
     quarantine_rows(inp.specimens, inp.datasets).write.mode("errorifexists").parquet(
         f"{out}/quarantine")
     rows = training_rows(train_standardized(inp))
-    fe = fit_members(rows.filter(F.col("split") == "train"), inp)
-    test = evaluate(spark, rows, inp, fe, out)
+    fe = fit_members(rows.filter(F.col("split") == "train"), inp.width, dims_of(inp))
+    test = evaluate(spark, rows, inp.width, inp.max_classes, fe, out)
     fe.save(f"{out}/models")
     metrics = scorecard(long_predictions(test, ["dataset", "specimen_id"]), ["dataset", "model"])
     metrics.write.mode("errorifexists").parquet(f"{out}/metrics")
@@ -211,8 +232,138 @@ def ensemble_fit_predict(spark: SparkSession, folder: str, out_dir: str | None =
     out = out_dir or fresh_dir(spark, "ensemble_fit_predict")
     inp = specimen_inputs(spark, folder)
     rows = training_rows(train_standardized(inp))
-    fe = fit_members(rows.filter(F.col("split") == "train"), inp)
-    test = evaluate(spark, rows, inp, fe, out)
+    fe = fit_members(rows.filter(F.col("split") == "train"), inp.width, dims_of(inp))
+    test = evaluate(spark, rows, inp.width, inp.max_classes, fe, out)
     fe.save(f"{out}/models")
     rows.unpersist()
     return test.select("specimen_id", "dataset", "label", *MODELS)
+
+
+FLOORS = {"svm": 0.80, "network": 0.80, "kmeans": 0.70, "ensemble": 0.85}
+
+
+def labelled_table_eval(table: DataFrame, n_classes: int, seed=42, train_ratio=0.8,
+                        name: str = "table") -> DataFrame:
+    """Shuffle, split, standardize on train rows, fit the three members and
+    the vote on a labelled table (id, features, label) of one feature count,
+    and report n_test and test accuracy per model."""
+    spark = table.sparkSession
+    rows = (table.select(F.lit(name).alias("dataset"), F.col("id").alias("specimen_id"),
+                         "features", F.col("label").cast("int").alias("label"))
+            .withColumn("n_classes", F.lit(n_classes)))
+    width = rows.select(F.max(F.size("features"))).first()[0] or 0
+    split = shuffle_split(rows, seed, train_ratio)
+    stats = fit_standardizer(split.filter(F.col("split") == "train"), ["dataset"], width)
+    data = training_rows(apply_standardizer(split, stats, ["dataset"], width))
+    fe = fit_members(data.filter(F.col("split") == "train"), width, {name: (width, n_classes)},
+                     seed=seed)
+    test = evaluate(spark, data, width, n_classes, fe, None)
+    long = long_predictions(test, ["dataset", "specimen_id"])
+    return (long.groupBy("model")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("n_test"),
+                 F.avg(F.coalesce((F.col("prediction") == F.col("label")).cast("double"),
+                                  F.lit(0.0))).alias("accuracy")))
+
+
+def _accuracy_by(test: DataFrame, model: str, group: str = "dataset") -> DataFrame:
+    return test.groupBy(group).agg(
+        F.avg(F.coalesce((F.col(model) == F.col("label")).cast("double"), F.lit(0.0)))
+        .alias("accuracy"))
+
+
+def augment_train_evaluate(spark: SparkSession, folder: str) -> DataFrame:
+    """Ensemble test accuracy when the standardized train rows carry Gaussian
+    noise (std 0.1, hashed, seed 42); test rows stay clean."""
+    inp = specimen_inputs(spark, folder)
+    rows = train_standardized(inp)
+    noisy = gaussian_augment(rows.filter(F.col("split") == "train"), inp.width, 0.1, 42)
+    data = training_rows(noisy.unionByName(rows.filter(F.col("split") == "test")))
+    fe = fit_members(data.filter(F.col("split") == "train"), inp.width, dims_of(inp))
+    test = evaluate(spark, data, inp.width, inp.max_classes, fe, None)
+    return (split_counts(data).join(_accuracy_by(test, "ensemble"), "dataset")
+            .select("dataset", "n_train", "n_test", "accuracy"))
+
+
+def quality_gate_floors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each model's test accuracy per dataset against its floor, after min-max
+    scaling over the valid rows and a positional split in id order."""
+    inp = specimen_inputs(spark, folder)
+    valid = inp.valid()
+    scaled = apply_minmax(valid, fit_minmax(valid, ["dataset"], inp.width), ["dataset"], inp.width)
+    data = training_rows(positional_split(scaled))
+    fe = fit_members(data.filter(F.col("split") == "train"), inp.width, dims_of(inp))
+    test = evaluate(spark, data, inp.width, inp.max_classes, fe, None)
+    floors = spark.createDataFrame(list(FLOORS.items()), "model string, floor double")
+    acc = long_predictions(test, ["dataset", "specimen_id"]).groupBy("dataset", "model").agg(
+        F.avg(F.coalesce((F.col("prediction") == F.col("label")).cast("double"), F.lit(0.0)))
+        .alias("accuracy"))
+    return (acc.join(F.broadcast(floors), "model")
+            .select("dataset", "model", "accuracy", "floor",
+                    (F.col("accuracy") > F.col("floor")).alias("passed")))
+
+
+SCORING_CUTOFF = "2026-04-01 00:00:00"
+
+
+def ensemble_score_new_rows(spark: SparkSession, folder: str, out_dir: str | None = None,
+                            cutoff: str = SCORING_CUTOFF) -> DataFrame:
+    """Fit on valid specimens measured before ``cutoff`` (UTC) and score every
+    valid specimen measured at or after it.
+
+    Writes the fitted models per dataset and appends the predictions to a
+    table partitioned by dataset, under ``out_dir`` (a fresh folder when not
+    given); returns this run's predictions.
+    """
+    out = out_dir or fresh_dir(spark, "ensemble_score_new_rows")
+    inp = specimen_inputs(spark, folder)
+    when = F.col("measured_at").cast("timestamp")
+    cut = F.to_timestamp(F.lit(cutoff))
+    rows = (inp.valid().filter(when.isNotNull())
+            .withColumn("split", F.when(when < cut, F.lit("train")).otherwise(F.lit("test"))))
+    stats = fit_standardizer(rows.filter(F.col("split") == "train"), ["dataset"], inp.width)
+    data = training_rows(apply_standardizer(rows, stats, ["dataset"], inp.width))
+    fe = fit_members(data.filter(F.col("split") == "train"), inp.width, dims_of(inp))
+    scored = evaluate(spark, data, inp.width, inp.max_classes, fe, None)
+    fe.save(f"{out}/models")
+    preds = scored.select("specimen_id", "dataset", "label", *MODELS)
+    return store.append(spark, f"{out}/predictions", preds, partition_by=["dataset"]).select(
+        "specimen_id", "dataset", "label", *MODELS)
+
+
+def run_replay_eval(spark: SparkSession, folder: str) -> DataFrame:
+    """Refit every finished run's ensemble with the run's own parameters on its
+    dataset's valid specimens and report its test accuracy.
+
+    Runs are the groups: every run gets its own split (its seed and train
+    ratio), scaler and members, all fitted together.
+    """
+    inp = specimen_inputs(spark, folder)
+    params = runs_plan.run_params_resolved(spark, folder).filter(F.col("status") == "finished")
+    p = {r["run_id"]: r for r in params.collect()}
+    dims_ds = dims_of(inp)
+    rows = inp.valid().join(
+        params.select("run_id", "dataset", "seed", "train_ratio"), "dataset").withColumn(
+        "run", F.col("run_id").cast("string"))
+    split = shuffle_split(rows, "seed", "train_ratio", group_cols=("run",))
+    stats = fit_standardizer(split.filter(F.col("split") == "train"), ["run"], inp.width)
+    data = training_rows(apply_standardizer(split, stats, ["run"], inp.width))
+    keys = {str(k): v for k, v in p.items() if v["dataset"] in dims_ds}
+    dims = {k: dims_ds[v["dataset"]] for k, v in keys.items()}
+    fe = fit_members(
+        data.filter(F.col("split") == "train"), inp.width, dims,
+        k_of={k: int(v["k"]) for k, v in keys.items()},
+        hidden={k: int(v["hidden"]) for k, v in keys.items()},
+        epochs={k: int(v["epochs"]) for k, v in keys.items()},
+        rate={k: float(v["learning_rate"]) for k, v in keys.items()},
+        gamma={k: float(v["gamma"]) for k, v in keys.items()},
+        cost={k: float(v["cost"]) for k, v in keys.items()},
+        max_iter={k: int(v["max_iter"]) for k, v in keys.items()},
+        tol={k: float(v["tolerance"]) for k, v in keys.items()},
+        seed={k: int(v["seed"]) for k, v in keys.items()},
+        kmeans_seed=F.col("seed"), group="run")
+    max_classes = max((c for _, c in dims.values()), default=1)
+    test = evaluate(spark, data, inp.width, max_classes, fe, None, group="run")
+    sizes = split_counts(data, "run")
+    return (sizes.join(_accuracy_by(test, "ensemble", "run"), "run")
+            .join(data.select("run", "run_id", "dataset").distinct(), "run")
+            .select("run_id", "dataset", "n_train", "n_test", "accuracy"))

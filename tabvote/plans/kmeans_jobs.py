@@ -134,14 +134,13 @@ def split_sizes(rows: DataFrame) -> DataFrame:
         F.count_if(F.col("split") == "test").cast("bigint").alias("n_test"))
 
 
-def fit_kmeans_classifier(train: DataFrame, inp: SpecimenInputs, k_of=None, max_iter=100,
+def fit_kmeans_classifier(train: DataFrame, width: int, k_of: dict[str, int], max_iter=100,
                           tol=1e-4, seed_value=42, group="dataset"):
     """Fitted centroids and their class lookup, both as small tables."""
-    k_of = k_of or class_counts(inp)
-    model = kmeans.fit(train, k_of, inp.width, max_iter, tol, seed_value, group=group)
+    model = kmeans.fit(train, k_of, width, max_iter, tol, seed_value, group=group)
     table = model.table(train.sparkSession, group)
     k_max = max([len(c) for c in model.centroids.values()], default=1)
-    assigned = kmeans.with_assignment(train, table, k_max, inp.width, group)
+    assigned = kmeans.with_assignment(train, table, k_max, width, group)
     mapping = kmeans.class_map(assigned, {g: len(c) for g, c in model.centroids.items()},
                                group)
     return table, kmeans.class_lookup(mapping, group), k_max
@@ -151,7 +150,7 @@ def kmeans_classifier_eval(spark: SparkSession, folder: str) -> DataFrame:
     """Test accuracy of k-means fitted on each dataset's train rows."""
     inp, rows = eval_rows(spark, folder)
     train = rows.filter(F.col("split") == "train")
-    table, lookup, k_max = fit_kmeans_classifier(train, inp)
+    table, lookup, k_max = fit_kmeans_classifier(train, inp.width, class_counts(inp))
     test = rows.filter(F.col("split") == "test")
     pred = kmeans.predict(test, table, lookup, k_max, inp.width)
     acc = accuracy_by(pred, ["dataset"]).select("dataset", "accuracy")

@@ -10,7 +10,7 @@ from tabvote.functions import hashed_uniform
 from tabvote.operators import svm
 from tabvote.operators.metrics import accuracy as accuracy_by
 from tabvote.operators.ordering import smallest_per_group
-from tabvote.plans.common import (VALID_ROWS_SQL, SpecimenInputs, class_counts, specimen_inputs,
+from tabvote.plans.common import (VALID_ROWS_SQL, class_counts, specimen_inputs,
                                   split_valid, standardized_valid, train_standardized,
                                   training_rows)
 
@@ -179,10 +179,9 @@ QUALIFY row_number() OVER (PARTITION BY specimen_id ORDER BY decision DESC, c) =
 """
 
 
-def fit_svm_classifier(train: DataFrame, inp: SpecimenInputs, gamma=GAMMA, cost=COST,
-                       rounds=ROUNDS, k_of=None, group="dataset") -> svm.SVMModel:
-    sets, alphas, gammas = svm.fit_exact(train, k_of or class_counts(inp), gamma, cost, rounds,
-                                         group=group)
+def fit_svm_classifier(train: DataFrame, classes_of: dict[str, int], gamma=GAMMA, cost=COST,
+                       rounds=ROUNDS, group="dataset") -> svm.SVMModel:
+    sets, alphas, gammas = svm.fit_exact(train, classes_of, gamma, cost, rounds, group=group)
     return svm.support_model(sets, alphas, gammas)
 
 
@@ -190,7 +189,7 @@ def svm_classifier_eval(spark: SparkSession, folder: str) -> DataFrame:
     """Test accuracy of the SVM fitted on each dataset's train rows."""
     inp = specimen_inputs(spark, folder)
     rows = training_rows(train_standardized(inp))
-    model = fit_svm_classifier(rows.filter(F.col("split") == "train"), inp)
+    model = fit_svm_classifier(rows.filter(F.col("split") == "train"), class_counts(inp))
     test = rows.filter(F.col("split") == "test")
     pred = svm.decisions(test, model).join(test.select("specimen_id", "label"), "specimen_id")
     acc = accuracy_by(pred, ["dataset"]).select("dataset", "accuracy")
