@@ -10,6 +10,7 @@ HDFS or object stores.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PREFIX = "v="
 
@@ -99,5 +100,39 @@ def read_markers(spark: SparkSession, base: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
-__all__ = ["read_latest", "write_version", "upsert", "append", "list_versions",
+__all__ = ["read_latest", "write_version", "upsert", "append", "list_versions", "merge_latest",
            "marker_exists", "write_marker", "read_markers"]
+
+
+def latest_by_key(current: DataFrame, batch: DataFrame, key_cols: list[str],
+                  order_cols: list[str]) -> DataFrame:
+    """``current`` with every key of ``batch`` replaced by the row that is
+    largest in ``order_cols`` among the stored row and the batch's rows."""
+    cols = batch.columns
+    value_cols = [c for c in cols if c not in key_cols]
+    keys = batch.select(*key_cols).distinct()
+    candidates = batch.unionByName(current.join(keys, key_cols, "left_semi").select(*cols))
+    best = F.max(F.struct(*order_cols, *[c for c in value_cols if c not in order_cols]))
+    winners = (candidates.groupBy(*key_cols).agg(best.alias("_m"))
+               .select(*key_cols, *[F.col(f"_m.{c}").alias(c) for c in value_cols]))
+    return current.select(*cols).join(keys, key_cols, "left_anti").unionByName(winners)
+
+
+def merge_latest(spark: SparkSession, base: str, batch: DataFrame, key_cols: list[str],
+                 order_cols: list[str]) -> DataFrame:
+    """Keep, per key, the row that is largest in ``order_cols`` among the stored
+    row and the batch's rows, and write the result as a new version.
+
+    Applying the same batch again leaves the content unchanged, so a batch
+    that is replayed after a failure does no harm.
+    """
+    current = read_latest(spark, base)
+    if current is None:
+        value_cols = [c for c in batch.columns if c not in key_cols]
+        best = F.max(F.struct(*order_cols, *[c for c in value_cols if c not in order_cols]))
+        merged = (batch.groupBy(*key_cols).agg(best.alias("_m"))
+                  .select(*key_cols, *[F.col(f"_m.{c}").alias(c) for c in value_cols]))
+    else:
+        merged = latest_by_key(current, batch, key_cols, order_cols)
+    path = write_version(spark, base, merged.select(*batch.columns))
+    return spark.read.parquet(path)

@@ -40,3 +40,23 @@ def dictionary_bounds(datasets: DataFrame) -> tuple[int, int]:
     """Largest feature count and class count over the dictionary."""
     row = datasets.agg(F.max("n_features").alias("d"), F.max("n_classes").alias("c")).first()
     return int(row["d"] or 0), int(row["c"] or 0)
+
+
+def read_stream(spark: SparkSession, folder: str, name: str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """``<folder>/<name>.parquet`` as a file stream with the table's schema.
+
+    A table stored as one file is matched by a one-name glob (a file stream
+    needs a folder or a pattern); a folder of files streams file by file.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    source = path if fs.getFileStatus(hpath).isDirectory() else \
+        f"{folder.rstrip('/')}/{{{name}.parquet}}"
+    return reader.parquet(source)
