@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabvote.operators.perf_logs import WIDE_KEYS, metrics_long, metrics_wide, records
+from tabvote.plans.runs import run_scorecard_rows
 from tabvote.session import fresh_dir
 from tabvote.sources import store
 from tabvote.sources.tables import read_table
@@ -207,3 +208,33 @@ SELECT criterion, value, file_path, record_no, classifier FROM c
 WHERE value IS NOT NULL AND NOT isnan(value)
 QUALIFY row_number() OVER (PARTITION BY criterion ORDER BY k, file_path, record_no) = 1
 """
+
+
+def model_of_classifier(name: Column) -> Column:
+    """Log classifier names to model names: lower-cased, spaces and '-'
+    removed, then svm, neuralnetwork, kmeans and ensemble are recognized."""
+    key = F.regexp_replace(F.lower(name), "[ -]", "")
+    return (F.when(key == "svm", F.lit("svm")).when(key == "neuralnetwork", F.lit("network"))
+            .when(key == "kmeans", F.lit("kmeans")).when(key == "ensemble", F.lit("ensemble")))
+
+
+def logged_timings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and model, training time and memory of the latest log record
+    (latest written_at, then larger record_no)."""
+    wide = wide_metrics(spark, folder, extra=("run_id", "written_at"))
+    tagged = wide.filter(F.col("run_id").isNotNull()).withColumn(
+        "model", model_of_classifier(F.col("classifier")))
+    return (tagged.filter(F.col("model").isNotNull())
+            .groupBy("run_id", "model")
+            .agg(F.max(F.struct("written_at", "record_no", "training_time", "memory_usage"))
+                 .alias("_m"))
+            .select("run_id", "model", "_m.training_time", "_m.memory_usage"))
+
+
+def model_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and model: test accuracy and macro precision, recall and F1,
+    with the training time and memory logged for that run, when any."""
+    cards = run_scorecard_rows(spark, folder)
+    return cards.join(logged_timings(spark, folder), ["run_id", "model"], "left").select(
+        "run_id", "model", "n_test", "accuracy", "macro_precision", "macro_recall", "macro_f1",
+        "training_time", "memory_usage")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabvote.functions import hashed_uniform
-from tabvote.operators import svm
+from tabvote.operators import landmarks, svm
 from tabvote.operators.metrics import accuracy as accuracy_by
 from tabvote.operators.ordering import smallest_per_group
 from tabvote.plans.common import (VALID_ROWS_SQL, class_counts, specimen_inputs,
@@ -179,10 +179,48 @@ QUALIFY row_number() OVER (PARTITION BY specimen_id ORDER BY decision DESC, c) =
 """
 
 
+def landmark_maps(train: DataFrame, gamma, groups=None, count: int = LANDMARKS, seed=42,
+                  group: str = "dataset", id_col: str = "specimen_id"):
+    """Landmark maps (and landmark ids) per group from its ``count`` train rows
+    with the smallest u(seed,'lm',id); a bounded table of count rows per group."""
+    keyed = train.withColumn("_u", hashed_uniform(seed, "lm", F.col(id_col)))
+    if groups is not None:
+        keyed = keyed.filter(F.col(group).isin(list(groups)))
+    firsts = smallest_per_group(keyed, [group], ["_u", id_col], count)
+    marks: dict[str, list] = {}
+    for r in firsts.select(group, id_col, "features").collect():
+        marks.setdefault(r[group], []).append((r[id_col], r["features"]))
+    gammas = gamma if isinstance(gamma, dict) else {g: gamma for g in marks}
+    maps, ids = {}, {}
+    for g, v in marks.items():
+        v.sort()
+        ids[g] = np.array([i for i, _ in v], dtype=np.int64)
+        maps[g] = landmarks.landmark_map(np.array([f for _, f in v], dtype=float), gammas[g])
+    return maps, ids
+
+
 def fit_svm_classifier(train: DataFrame, classes_of: dict[str, int], gamma=GAMMA, cost=COST,
                        rounds=ROUNDS, group="dataset") -> svm.SVMModel:
-    sets, alphas, gammas = svm.fit_exact(train, classes_of, gamma, cost, rounds, group=group)
-    return svm.support_model(sets, alphas, gammas)
+    """Exact mode for groups of at most ``svm.EXACT_MAX_TRAIN`` training rows,
+    landmark mode for larger ones; both give weighted support rows."""
+    sizes = {r[group]: r["n"] for r in train.groupBy(group).agg(F.count(F.lit(1)).alias("n"))
+             .collect()}
+    large = {g for g, n in sizes.items() if n > svm.EXACT_MAX_TRAIN}
+    small_rows = train.filter(~F.col(group).isin(list(large))) if large else train
+    support, gammas = {}, {}
+    if len(large) < len(sizes):
+        sets, alphas, g_small = svm.fit_exact(small_rows, classes_of, gamma, cost, rounds,
+                                              group=group)
+        exact = svm.support_model(sets, alphas, g_small)
+        support.update(exact.support)
+        gammas.update(exact.gamma)
+    if large:
+        maps, ids = landmark_maps(train, gamma, large, group=group)
+        lin = landmarks.fit(train.filter(F.col(group).isin(list(large))), maps, classes_of,
+                            cost, rounds, group)
+        support.update(landmarks.as_support_rows(lin, ids))
+        gammas.update({g: m.gamma for g, m in maps.items()})
+    return svm.SVMModel(support, gammas)
 
 
 def svm_classifier_eval(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,3 +236,24 @@ def svm_classifier_eval(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("split") == "test").cast("bigint").alias("n_test"))
     return sizes.join(acc, "dataset").select("dataset", "n_train", "n_test", "accuracy")
 
+
+
+def svm_landmark_eval(spark: SparkSession, folder: str) -> DataFrame:
+    """Test accuracy of the landmark SVM: the 256 train rows with the smallest
+    u(42,'lm',id) per dataset as landmarks, gamma 0.1, cost 1, no intercept."""
+    inp = specimen_inputs(spark, folder)
+    rows = training_rows(train_standardized(inp))
+    train = rows.filter(F.col("split") == "train")
+    maps, ids = landmark_maps(train, GAMMA)
+    model = landmarks.fit(train, maps, class_counts(inp), COST, ROUNDS)
+    test = rows.filter(F.col("split") == "test")
+    pred = landmarks.predictions(test, model).join(test.select("specimen_id", "label"),
+                                                   "specimen_id")
+    acc = accuracy_by(pred, ["dataset"]).select("dataset", "accuracy")
+    sizes = rows.groupBy("dataset").agg(
+        F.count_if(F.col("split") == "train").cast("bigint").alias("n_train"),
+        F.count_if(F.col("split") == "test").cast("bigint").alias("n_test"))
+    n_marks = spark.createDataFrame([(g, len(v)) for g, v in ids.items()],
+                                    "dataset string, n_landmarks int")
+    return (sizes.join(n_marks, "dataset").join(acc, "dataset")
+            .select("dataset", "n_train", "n_test", "n_landmarks", "accuracy"))
