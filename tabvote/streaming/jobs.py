@@ -185,48 +185,68 @@ def prediction_stream_accuracy(spark: SparkSession, folder: str, out_dir: str |
             .withColumn("accuracy", F.col("n_correct") / F.col("n")))
 
 
+def _applied_days(spark: SparkSession, batches: str) -> dict[str, str]:
+    """Days held by completed batch folders: {day: batch folder}."""
+    days = {}
+    for b in store.read_markers(spark, batches):
+        if store.marker_exists(spark, f"{batches}/{b}/_SUCCESS"):
+            for part in store.read_markers(spark, f"{batches}/{b}"):
+                if part.startswith("day="):
+                    days[part[len("day="):]] = b
+    return days
+
+
 def raw_lines_incremental_merge(spark: SparkSession, folder: str, out_dir: str | None = None
                                 ) -> DataFrame:
-    """Merge feed lines into the labelled table one UTC day of loaded_at at a
-    time, in day order.
-
-    Each day is one write job: the merged current deliveries and the day's
-    quarantined lines go to ``days/day=<date>`` (as ``kind=current`` and
-    ``kind=quarantine``), and the folder's success marker records that the day
-    was applied.  A rerun skips applied days; a run stopped mid-day leaves no
-    marker, so that day is merged again from the previous day's state.  The
-    day's rows are a filter on loaded_at, which the parquet scan prunes.
+    """Merge feed lines into the labelled table by UTC day of loaded_at, then
+    compact.
+
+    The table is kept merge-on-read.  Every day not yet applied gets a delta:
+    its latest delivery per line (with the verdict) and its quarantined
+    lines, written in one job, partitioned by day, into a new batch folder,
+    without reading or rewriting earlier data.  A batch folder's success
+    marker records the days it applied, so a rerun skips them and a run
+    stopped midway leaves no marker and is redone.  The current table is the
+    latest delivery per (file_path, line_no) over all deltas ("latest
+    loaded_at, then larger line_id", which gives the same result whatever the
+    order the days are combined in), compacted into a new version of
+    ``current``.
     """
     out = out_dir or fresh_dir(spark, "raw_lines_incremental_merge")
+    batches = f"{out}/batches"
     lines = read_table(spark, folder, "feed_lines")
     datasets = dataset_dictionary(spark, folder)
-    loaded = F.col("loaded_at").cast("timestamp")
-    days = sorted(r["d"] for r in lines.select(F.to_date(loaded).alias("d")).distinct().collect())
-    applied = {n for n in store.read_markers(spark, f"{out}/days")
-               if store.marker_exists(spark, f"{out}/days/{n}/_SUCCESS")}
-    previous = None
-    for d in days:
-        name = f"day={d.isoformat()}"
-        if name not in applied:
-            start = F.lit(d.isoformat()).cast("timestamp")
-            batch = lines.filter((loaded >= start) & (loaded < start + F.expr("INTERVAL 1 DAY")))
-            judged = parse(latest_deliveries(batch), datasets)
-            state = judged.select(*FEED_STATE_COLUMNS)
-            if previous is not None:
-                state = store.latest_by_key(
-                    spark.read.parquet(f"{out}/days/{previous}/kind=current"), state,
-                    FEED_KEY, FEED_ORDER)
-            quarantine = (judged.filter(F.col("reason").isin("too_few_fields", "malformed_number"))
-                          .select("file_path", "line_no", "line_id", "reason", "line"))
-            both = (state.withColumn("kind", F.lit("current"))
-                    .unionByName(quarantine.withColumn("kind", F.lit("quarantine")),
-                                 allowMissingColumns=True))
-            both.write.mode("errorifexists").partitionBy("kind").parquet(f"{out}/days/{name}")
-        previous = name
-    if previous is None:
-        return accepted_lines(spark, f"{out}/none")
-    current = spark.read.parquet(f"{out}/days/{previous}/kind=current")
-    return current.filter(F.col("reason").isNull()).select(*LABELLED_COLUMNS)
+    day = F.to_date(F.col("loaded_at").cast("timestamp"))
+    days = sorted(r["d"].isoformat() for r in lines.select(day.alias("d")).distinct().collect())
+    applied = _applied_days(spark, batches)
+    pending = [d for d in days if d not in applied]
+    if pending:
+        batch = lines.filter(day.isin(pending)).withColumn("day", day.cast("string"))
+        best = F.max(F.struct("loaded_at", "line_id", "line")).alias("_m")
+        latest = (batch.groupBy("day", "file_path", "line_no").agg(best)
+                  .select("day", "file_path", "line_no", "_m.loaded_at", "_m.line_id", "_m.line"))
+        judged = parse(latest, datasets)
+        quarantine = (judged.filter(F.col("reason").isin("too_few_fields", "malformed_number"))
+                      .select("day", "file_path", "line_no", "line_id", "reason", "line"))
+        delta = (judged.select("day", *FEED_STATE_COLUMNS).withColumn("kind", F.lit("current"))
+                 .unionByName(quarantine.withColumn("kind", F.lit("quarantine")),
+                              allowMissingColumns=True))
+        name = f"b={len(store.read_markers(spark, batches)) + 1:06d}"
+        delta.write.mode("errorifexists").partitionBy("day", "kind").parquet(f"{batches}/{name}")
+    done = sorted(set(_applied_days(spark, batches).values()))
+    if not done:
+        return accepted_lines(spark, f"{out}/current")
+    parts = [spark.read.option("basePath", f"{batches}/{b}").parquet(f"{batches}/{b}")
+             .filter(F.col("kind") == "current").select(*FEED_STATE_COLUMNS) for b in done]
+    deltas = parts[0]
+    for p in parts[1:]:
+        deltas = deltas.unionByName(p)
+    values = [c for c in FEED_STATE_COLUMNS if c not in FEED_KEY + FEED_ORDER]
+    best = F.max(F.struct(*FEED_ORDER, *values)).alias("_m")
+    current = (deltas.groupBy(*FEED_KEY).agg(best)
+               .select(*FEED_KEY, *[F.col(f"_m.{c}").alias(c) for c in FEED_ORDER + values]))
+    store.write_version(spark, f"{out}/current", current.select(*FEED_STATE_COLUMNS))
+    return accepted_lines(spark, f"{out}/current")
 
 
 STREAM_FEATURE_STATS_SQL = """
