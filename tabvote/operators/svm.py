@@ -31,15 +31,44 @@ from pyspark.sql import functions as F
 
 from tabvote.operators import partials
 
-# Largest training set per group for the exact mode: its features and dual
-# weights are broadcast (16 features and 8 classes: under 2 MB per group).
+# Largest training set per group for the exact mode, and largest total over
+# the groups fitted together: their features and dual weights are broadcast
+# (16 features and 8 classes: under 2 MB per 10,000 rows).
 EXACT_MAX_TRAIN = 10_000
+EXACT_MAX_TOTAL = 200_000
 
 
 def kernel_block(A: np.ndarray, B: np.ndarray, gamma: float) -> np.ndarray:
-    """K between the rows of A and the rows of B."""
-    d2 = (np.sum(A * A, axis=1)[:, None] + np.sum(B * B, axis=1)[None, :] - 2.0 * (A @ B.T))
-    return np.exp(-gamma * np.maximum(d2, 0.0))
+    """K between the rows of A and the rows of B, computed in place."""
+    k = A @ B.T
+    k *= -2.0
+    k += np.einsum("ij,ij->i", A, A)[:, None]
+    k += np.einsum("ij,ij->i", B, B)[None, :]
+    np.maximum(k, 0.0, out=k)
+    k *= -gamma
+    np.exp(k, out=k)
+    return k
+
+
+CHUNK_ROWS = 1024
+
+
+def kernel_times(A: np.ndarray, B: np.ndarray, gamma: float, V: np.ndarray) -> np.ndarray:
+    """K(A, B) @ V, a block of rows of A at a time, so the full kernel block
+    is never held in memory."""
+    out = np.empty((A.shape[0], V.shape[1]))
+    for start in range(0, A.shape[0], CHUNK_ROWS):
+        stop = start + CHUNK_ROWS
+        out[start:stop] = kernel_block(A[start:stop], B, gamma) @ V
+    return out
+
+
+def kernel_row_sums_max(A: np.ndarray, B: np.ndarray, gamma: float) -> float:
+    best = 0.0
+    for start in range(0, A.shape[0], CHUNK_ROWS):
+        best = max(best, float(kernel_block(A[start:start + CHUNK_ROWS], B, gamma)
+                               .sum(axis=1).max()))
+    return best
 
 
 def signs(labels: np.ndarray, classes: int) -> np.ndarray:
@@ -73,6 +102,8 @@ def collect_train_sets(rows: DataFrame, k_of: dict[str, int], group: str, id_col
     if too_big:
         raise ValueError(f"exact SVM limited to {EXACT_MAX_TRAIN} training rows per group; "
                          f"use the landmark mode for {sorted(too_big)}")
+    if sum(sizes.values()) > EXACT_MAX_TOTAL:
+        raise ValueError(f"exact SVM limited to {EXACT_MAX_TOTAL} training rows over all groups")
     table = rows.select(group, id_col, "features", label).toArrow()
     keys = np.asarray(table.column(group).to_numpy(zero_copy_only=False)).astype(str)
     all_ids = table.column(id_col).to_numpy().astype(np.int64)
@@ -96,7 +127,7 @@ def _max_row_sum(rows: DataFrame, train_b, gammas, group) -> dict[str, float]:
         for b in batches:
             for g, _, X in partials.group_matrices(b, group):
                 if g in sets:
-                    m = float(kernel_block(X, sets[g].X, gammas[g]).sum(axis=1).max())
+                    m = kernel_row_sums_max(X, sets[g].X, gammas[g])
                     best[g] = max(best.get(g, 0.0), m)
         if best:
             yield pa.RecordBatch.from_arrays([pa.array(list(best), pa.string()),
@@ -136,7 +167,7 @@ def fit_exact(rows: DataFrame, k_of: dict[str, int], gamma: float | dict = 0.1,
                     ts = sets_v[g]
                     ids = partials.column_numpy(b, id_col, idx).astype(np.int64)
                     pos = np.searchsorted(ts.ids, ids)
-                    s = kernel_block(X, ts.X, gammas[g]) @ (alph[g] * ts.Y)
+                    s = kernel_times(X, ts.X, gammas[g], alph[g] * ts.Y)
                     y = ts.Y[pos]
                     new = np.clip(alph[g][pos] + eta[g] * (1.0 - y * s), 0.0, costs[g])
                     out_g += [g] * len(idx)
@@ -187,7 +218,7 @@ def decisions(rows: DataFrame, model: SVMModel, group: str = "dataset",
                 if g not in m.support:
                     continue
                 _, S, w = m.support[g]
-                dec = kernel_block(X, S, m.gamma[g]) @ w if len(S) else np.zeros((len(idx), w.shape[1]))
+                dec = kernel_times(X, S, m.gamma[g], w) if len(S) else np.zeros((len(idx), w.shape[1]))
                 ids.append(partials.column_numpy(b, id_col, idx))
                 groups += [g] * len(idx)
                 decs += dec.tolist()

@@ -53,7 +53,7 @@ def train_standardized(inp: SpecimenInputs, seed=42, train_ratio=0.8,
     return apply_standardizer(rows, stats, ["dataset"], inp.width)
 
 
-# DuckDB text shared by the reference SQL of the specimen jobs: the
+# DuckDB text shared by the statements that check the specimen jobs: the
 # dictionary with class counts, and the valid rows.
 VALID_ROWS_SQL = """
 ds AS (

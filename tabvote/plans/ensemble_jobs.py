@@ -150,7 +150,7 @@ def member_predictions(rows: DataFrame, fe: FittedEnsemble, width: int, group: s
                 if g in sm.support:
                     _, S, W = sm.support[g]
                     if len(S):
-                        svm_pred[idx] = np.argmax(svm.kernel_block(X, S, sm.gamma[g]) @ W, axis=1)
+                        svm_pred[idx] = np.argmax(svm.kernel_times(X, S, sm.gamma[g], W), axis=1)
                     else:
                         svm_pred[idx] = 0
             cols = [b.column(c) for c in keep]

@@ -201,11 +201,19 @@ def landmark_maps(train: DataFrame, gamma, groups=None, count: int = LANDMARKS,
 
 def fit_svm_classifier(train: DataFrame, classes_of: dict[str, int], gamma=GAMMA, cost=COST,
                        rounds=ROUNDS, group="dataset") -> svm.SVMModel:
-    """Exact mode for groups of at most ``svm.EXACT_MAX_TRAIN`` training rows,
-    landmark mode for larger ones; both give weighted support rows."""
+    """Exact mode for groups of at most ``svm.EXACT_MAX_TRAIN`` training rows
+    (and at most ``svm.EXACT_MAX_TOTAL`` together), landmark mode for the
+    others; both give weighted support rows."""
     sizes = {r[group]: r["n"] for r in train.groupBy(group).agg(F.count(F.lit(1)).alias("n"))
              .collect()}
-    large = {g for g, n in sizes.items() if n > svm.EXACT_MAX_TRAIN}
+    # Smallest groups first go exact while the broadcast stays within both
+    # limits; the others use landmarks.
+    large, total = set(), 0
+    for g, n in sorted(sizes.items(), key=lambda kv: (kv[1], kv[0])):
+        if n > svm.EXACT_MAX_TRAIN or total + n > svm.EXACT_MAX_TOTAL:
+            large.add(g)
+        else:
+            total += n
     small_rows = train.filter(~F.col(group).isin(list(large))) if large else train
     support, gammas = {}, {}
     if len(large) < len(sizes):
