@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabvote.operators import kmeans
-from tabvote.operators.feed import latest_deliveries, parse
+from tabvote.operators.feed import parse
 from tabvote.operators.scaling import apply_standardizer, fit_standardizer
 from tabvote.operators.stats import feature_stats, stats_long
 from tabvote.operators.validate import valid_specimens
@@ -42,32 +42,58 @@ def _run(stream: DataFrame, handler, checkpoint: str, name: str):
     query.awaitTermination()
 
 
-def _write_once(df: DataFrame, path: str) -> None:
-    """Write a batch's side output unless that batch already wrote it."""
+def _write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write a batch's output unless that batch already wrote it (a replayed
+    micro-batch finds the success marker and writes nothing)."""
     spark = df.sparkSession
     if not store.marker_exists(spark, f"{path}/_SUCCESS"):
-        df.write.mode("errorifexists").parquet(path)
-
-
-def merge_feed_batch(spark: SparkSession, state_dir: str, quarantine_dir: str, batch: DataFrame,
-                     datasets: DataFrame, batch_name: str) -> None:
-    """Merge a batch of feed deliveries into the current-deliveries table.
-
-    Per (file_path, line_no) the delivery with the latest loaded_at (then the
-    larger line_id) is kept, whatever its verdict, so a later blank, malformed
-    or unknown-class delivery hides the stored row.  Malformed lines of the
-    batch go to the quarantine.
-    """
-    judged = parse(latest_deliveries(batch), datasets).persist()
-    store.merge_latest(spark, state_dir, judged.select(*FEED_STATE_COLUMNS), FEED_KEY, FEED_ORDER)
-    _write_once(judged.filter(F.col("reason").isin("too_few_fields", "malformed_number"))
-                .select("file_path", "line_no", "line_id", "reason", "line"),
-                f"{quarantine_dir}/batch={batch_name}")
-    judged.unpersist()
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+
+
+def _completed(spark: SparkSession, base: str) -> list[str]:
+    """Sub-folders of ``base`` whose write finished."""
+    return [f"{base}/{n}" for n in store.read_markers(spark, base)
+            if store.marker_exists(spark, f"{base}/{n}/_SUCCESS")]
+
+
+def feed_delta(batch: DataFrame, datasets: DataFrame, extra_keys=()) -> DataFrame:
+    """A batch's latest delivery per line with its verdict (kind 'current')
+    and its malformed lines (kind 'quarantine'), as one table."""
+    keys = [*extra_keys, "file_path", "line_no"]
+    best = F.max(F.struct("loaded_at", "line_id", "line")).alias("_m")
+    latest = (batch.groupBy(*keys).agg(best)
+              .select(*keys, "_m.loaded_at", "_m.line_id", "_m.line"))
+    judged = parse(latest, datasets)
+    quarantine = (judged.filter(F.col("reason").isin("too_few_fields", "malformed_number"))
+                  .select(*extra_keys, "file_path", "line_no", "line_id", "reason", "line"))
+    return (judged.select(*extra_keys, *FEED_STATE_COLUMNS).withColumn("kind", F.lit("current"))
+            .unionByName(quarantine.withColumn("kind", F.lit("quarantine")),
+                         allowMissingColumns=True))
+
+
+def compact(spark: SparkSession, deltas: list[str], target: str, columns: list[str],
+            key_cols: list[str], order_cols: list[str]) -> DataFrame | None:
+    """The latest row per key over the 'current' part of every delta folder,
+    written as a new version of ``target`` (merge-on-read compaction)."""
+    if not deltas:
+        return store.read_latest(spark, target)
+    parts = [spark.read.option("basePath", d).parquet(d).filter(F.col("kind") == "current")
+             .select(*columns) for d in deltas]
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    values = [c for c in columns if c not in key_cols + order_cols]
+    best = F.max(F.struct(*order_cols, *values)).alias("_m")
+    current = (rows.groupBy(*key_cols).agg(best)
+               .select(*key_cols, *[F.col(f"_m.{c}").alias(c) for c in order_cols + values]))
+    path = store.write_version(spark, target, current.select(*columns))
+    return spark.read.parquet(path)
 
 
-def accepted_lines(spark: SparkSession, state_dir: str) -> DataFrame:
-    current = store.read_latest(spark, state_dir)
+def accepted_lines(current: DataFrame | None, spark: SparkSession) -> DataFrame:
     if current is None:
         return spark.createDataFrame(
             [], "line_id bigint, dataset string, file_path string, line_no bigint, "
@@ -79,19 +105,25 @@ def raw_lines_stream_ingest(spark: SparkSession, folder: str, out_dir: str | Non
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain the labelled table from feed_lines read as a stream.
 
-    ``out_dir`` holds the checkpoint, the current-deliveries table and the
-    quarantine; rerunning with the same ``out_dir`` resumes the stream.
+    Each micro-batch writes only its delta (latest delivery per line with its
+    verdict, and the malformed lines for the quarantine) under
+    ``deltas/batch=<id>``, once per batch id; the labelled table is compacted
+    from all deltas (latest loaded_at, then larger line_id, per line), so the
+    cost of a micro-batch does not grow with the table.  ``out_dir`` holds
+    the checkpoint, the deltas and the compacted table; rerunning with the
+    same ``out_dir`` resumes the stream.
     """
     out = out_dir or fresh_dir(spark, "raw_lines_stream_ingest")
     datasets = dataset_dictionary(spark, folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_feed_batch(spark, f"{out}/current", f"{out}/quarantine", batch, datasets,
-                         str(batch_id))
+        _write_once(feed_delta(batch, datasets), f"{out}/deltas/batch={batch_id:09d}", ["kind"])
 
     _run(read_stream(spark, folder, "feed_lines", max_files_per_trigger), handle,
          f"{out}/checkpoint", "raw_lines_stream_ingest")
-    return accepted_lines(spark, f"{out}/current")
+    current = compact(spark, _completed(spark, f"{out}/deltas"), f"{out}/current",
+                      FEED_STATE_COLUMNS, FEED_KEY, FEED_ORDER)
+    return accepted_lines(current, spark)
 
 
 def stream_feature_stats(spark: SparkSession, folder: str, out_dir: str | None = None
@@ -170,11 +202,20 @@ def prediction_stream_accuracy(spark: SparkSession, folder: str, out_dir: str |
     kept = stream.filter((F.col("split") == "test") & ~late).select(
         *PRED_KEY, "arrived_at", "pred_id", "prediction", "label", "predicted_at")
 
+    columns = [*PRED_KEY, "arrived_at", "pred_id", "prediction", "label", "predicted_at"]
+    values = [c for c in columns if c not in PRED_KEY + ["arrived_at", "pred_id"]]
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.merge_latest(spark, f"{out}/current", batch, PRED_KEY, ["arrived_at", "pred_id"])
+        best = F.max(F.struct("arrived_at", "pred_id", *values)).alias("_m")
+        latest = (batch.groupBy(*PRED_KEY).agg(best)
+                  .select(*PRED_KEY, *[F.col(f"_m.{c}").alias(c)
+                                       for c in ["arrived_at", "pred_id", *values]])
+                  .withColumn("kind", F.lit("current")))
+        _write_once(latest, f"{out}/deltas/batch={batch_id:09d}", ["kind"])
 
     _run(kept, handle, f"{out}/checkpoint", "prediction_stream_accuracy")
-    current = store.read_latest(spark, f"{out}/current")
+    current = compact(spark, _completed(spark, f"{out}/deltas"), f"{out}/current", columns,
+                      PRED_KEY, ["arrived_at", "pred_id"])
     if current is None:
         return spark.createDataFrame([], "run_id bigint, member string, hour timestamp, n bigint, "
                                          "n_correct bigint, accuracy double")
@@ -222,31 +263,13 @@ def raw_lines_incremental_merge(spark: SparkSession, folder: str, out_dir: str |
     pending = [d for d in days if d not in applied]
     if pending:
         batch = lines.filter(day.isin(pending)).withColumn("day", day.cast("string"))
-        best = F.max(F.struct("loaded_at", "line_id", "line")).alias("_m")
-        latest = (batch.groupBy("day", "file_path", "line_no").agg(best)
-                  .select("day", "file_path", "line_no", "_m.loaded_at", "_m.line_id", "_m.line"))
-        judged = parse(latest, datasets)
-        quarantine = (judged.filter(F.col("reason").isin("too_few_fields", "malformed_number"))
-                      .select("day", "file_path", "line_no", "line_id", "reason", "line"))
-        delta = (judged.select("day", *FEED_STATE_COLUMNS).withColumn("kind", F.lit("current"))
-                 .unionByName(quarantine.withColumn("kind", F.lit("quarantine")),
-                              allowMissingColumns=True))
         name = f"b={len(store.read_markers(spark, batches)) + 1:06d}"
-        delta.write.mode("errorifexists").partitionBy("day", "kind").parquet(f"{batches}/{name}")
+        feed_delta(batch, datasets, extra_keys=("day",)).write.mode("errorifexists").partitionBy(
+            "day", "kind").parquet(f"{batches}/{name}")
     done = sorted(set(_applied_days(spark, batches).values()))
-    if not done:
-        return accepted_lines(spark, f"{out}/current")
-    parts = [spark.read.option("basePath", f"{batches}/{b}").parquet(f"{batches}/{b}")
-             .filter(F.col("kind") == "current").select(*FEED_STATE_COLUMNS) for b in done]
-    deltas = parts[0]
-    for p in parts[1:]:
-        deltas = deltas.unionByName(p)
-    values = [c for c in FEED_STATE_COLUMNS if c not in FEED_KEY + FEED_ORDER]
-    best = F.max(F.struct(*FEED_ORDER, *values)).alias("_m")
-    current = (deltas.groupBy(*FEED_KEY).agg(best)
-               .select(*FEED_KEY, *[F.col(f"_m.{c}").alias(c) for c in FEED_ORDER + values]))
-    store.write_version(spark, f"{out}/current", current.select(*FEED_STATE_COLUMNS))
-    return accepted_lines(spark, f"{out}/current")
+    current = compact(spark, [f"{batches}/{b}" for b in done], f"{out}/current",
+                      FEED_STATE_COLUMNS, FEED_KEY, FEED_ORDER)
+    return accepted_lines(current, spark)
 
 
 STREAM_FEATURE_STATS_SQL = """
