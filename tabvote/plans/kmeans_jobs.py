@@ -23,6 +23,13 @@ def first_rows_as_centroids(rows: DataFrame, inp: SpecimenInputs) -> DataFrame:
             .select("dataset", F.transform("_c", lambda s: s["features"]).alias("centroids")))
 
 
+def centroid_counts(cents: DataFrame) -> dict[str, int]:
+    """Clusters per dataset of a centroid table (fewer than C when a dataset
+    has fewer valid rows than classes); one row per dataset."""
+    return {r["dataset"]: int(r["k"])
+            for r in cents.select("dataset", F.size("centroids").alias("k")).collect()}
+
+
 def _given(spark, folder):
     inp = specimen_inputs(spark, folder)
     rows = standardized_valid(inp)
@@ -73,17 +80,14 @@ def cluster_class_map(spark: SparkSession, folder: str) -> DataFrame:
     """Majority label per cluster of the given centroids (0 when empty)."""
     inp, rows, cents = _given(spark, folder)
     assigned = kmeans.with_assignment(rows, cents, inp.max_classes, inp.width)
-    k_of = {g: c for g, c in class_counts(inp).items()}
-    have = {r["dataset"] for r in cents.select("dataset").collect()}
-    return kmeans.class_map(assigned, {g: k for g, k in k_of.items() if g in have})
+    return kmeans.class_map(assigned, centroid_counts(cents))
 
 
 def kmeans_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Class of each valid row's nearest given centroid."""
     inp, rows, cents = _given(spark, folder)
     assigned = kmeans.with_assignment(rows, cents, inp.max_classes, inp.width)
-    have = {r["dataset"] for r in cents.select("dataset").collect()}
-    mapping = kmeans.class_map(assigned, {g: k for g, k in class_counts(inp).items() if g in have})
+    mapping = kmeans.class_map(assigned, centroid_counts(cents))
     lookup = kmeans.class_lookup(mapping)
     return (assigned.join(F.broadcast(lookup), "dataset")
             .select("specimen_id", "dataset", "label",
