@@ -147,6 +147,7 @@ def fit(rows: DataFrame, nets: dict[str, Net], epochs: int | dict = 100,
     # Pass p runs with the weights after p updates; with history, one more
     # pass measures the weights of the last update.
     extra = 1 if history else 0
+    parts = data.rdd.getNumPartitions()
     p = 0
     while True:
         active = {g for g in nets if p < ep[g] + extra}
@@ -155,7 +156,7 @@ def fit(rows: DataFrame, nets: dict[str, Net], epochs: int | dict = 100,
         vec = max(3 + n.W1.size + n.b1.size + n.W2.size + n.b2.size for n in nets.values())
         sums = partials.summed(data, _epoch_sums({g: nets[g] for g in active}, group, label,
                                                  split if history else None, history),
-                               vector_len=vec, groups=2 * len(active))
+                               vector_len=vec, groups=2 * len(active), partitions=parts)
         for g in active:
             if history and p >= 1:
                 for part, name in ((0, "train"), (1, "test")):

@@ -59,13 +59,14 @@ DRIVER_MERGE_MAX = 1 << 22
 
 
 def summed(rows: DataFrame, per_batch: Callable[[pa.RecordBatch, dict], None],
-           vector_len: int | None = None, groups: int | None = None
-           ) -> dict[tuple[str, int], np.ndarray]:
+           vector_len: int | None = None, groups: int | None = None,
+           partitions: int | None = None) -> dict[tuple[str, int], np.ndarray]:
     """Run ``per_batch(batch, acc)`` over every Arrow batch, where it adds its
     partial sums into ``acc[(group, part)]``; return the totals by key.
 
     Each task emits at most one row per key.  When the caller states the
-    vector length and group count and tasks x groups x length is at most
+    vector length and group count (and, in loops, the partition count, to
+    skip planning it again) and tasks x groups x length is at most
     ``DRIVER_MERGE_MAX``, the partial rows come to the driver as Arrow and are
     added there (one stage).  Otherwise they are exploded and summed per
     (group, part, position) by a hash aggregate spread over the cluster, and
@@ -79,8 +80,10 @@ def summed(rows: DataFrame, per_batch: Callable[[pa.RecordBatch, dict], None],
             yield partial_rows(acc)
 
     partial = rows.mapInArrow(run, PARTIAL_SCHEMA)
+    if vector_len is not None and groups is not None and partitions is None:
+        partitions = rows.rdd.getNumPartitions()
     small = (vector_len is not None and groups is not None
-             and rows.rdd.getNumPartitions() * groups * vector_len <= DRIVER_MERGE_MAX)
+             and partitions * groups * vector_len <= DRIVER_MERGE_MAX)
     if small:
         table = partial.toArrow()
         keys = table.column("grp").to_pylist()

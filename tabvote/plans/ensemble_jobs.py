@@ -188,7 +188,10 @@ def evaluate(spark: SparkSession, rows: DataFrame, width: int, max_classes: int,
     (partitioned by group) and per-model metrics when ``out`` is given, and
     returns the test predictions (read back when written)."""
     wide = member_predictions(rows, fe, width, group)
-    fe.weights = ensemble.member_weights(wide.filter(F.col("split") == "train"), group)
+    # One small row per group: computed once, then kept as a local table so
+    # the vote and the saved model do not score the training rows again.
+    weights = ensemble.member_weights(wide.filter(F.col("split") == "train"), group)
+    fe.weights = spark.createDataFrame(weights.collect(), weights.schema)
     test = ensemble.vote(wide.filter(F.col("split") == "test"), fe.weights, max_classes, group)
     if out is None:
         return test
