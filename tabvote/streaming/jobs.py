@@ -155,31 +155,42 @@ def stream_feature_stats(spark: SparkSession, folder: str, out_dir: str | None =
 MODEL_CUTOFF = "2026-03-01 00:00:00"
 
 
-def specimen_stream_scoring(spark: SparkSession, folder: str, out_dir: str | None = None,
-                            cutoff: str = MODEL_CUTOFF) -> DataFrame:
-    """Score specimens as they stream in with a fixed k-means classifier per
-    dataset, fitted (with its standardization) on valid rows measured before
-    ``cutoff``.  Predictions are appended to a table, one file set per batch."""
-    out = out_dir or fresh_dir(spark, "specimen_stream_scoring")
+def fit_scoring_model(spark: SparkSession, folder: str, cutoff: str = MODEL_CUTOFF):
+    """The fixed k-means classifier per dataset, with its standardization,
+    fitted on valid rows measured before ``cutoff``; all parts are small
+    local tables, so a stream joins them by broadcast."""
     inp = specimen_inputs(spark, folder)
     when = F.col("measured_at").cast("timestamp")
     train = inp.valid().filter(when < F.to_timestamp(F.lit(cutoff)))
     stats = fit_standardizer(train, ["dataset"], inp.width)
     rows = training_rows(apply_standardizer(train, stats, ["dataset"], inp.width))
     centroids, lookup, k_max = fit_kmeans_classifier(rows, inp.width, class_counts(inp))
-    # The model is a few small tables; keep them as plain local tables so the
-    # stream joins them by broadcast.
-    model_stats = spark.createDataFrame(stats.collect(), stats.schema)
-    model_cents = spark.createDataFrame(centroids.collect(), centroids.schema)
-    model_lookup = spark.createDataFrame(lookup.collect(), lookup.schema)
+    model = tuple(spark.createDataFrame(t.collect(), t.schema) for t in (stats, centroids, lookup))
     rows.unpersist()
-    stream = valid_specimens(read_stream(spark, folder, "specimens"), inp.datasets)
-    scaled = apply_standardizer(stream, model_stats, ["dataset"], inp.width)
-    scored = kmeans.predict(scaled, model_cents, model_lookup, k_max, inp.width).select(
+    return inp, model, k_max
+
+
+def score_rows(specimens_df: DataFrame, inp, model, k_max: int) -> DataFrame:
+    """Valid rows of a static or streaming specimens table, standardized with
+    the model's statistics and labelled with the nearest centroid's class."""
+    stats, centroids, lookup = model
+    valid = valid_specimens(specimens_df, inp.datasets)
+    scaled = apply_standardizer(valid, stats, ["dataset"], inp.width)
+    return kmeans.predict(scaled, centroids, lookup, k_max, inp.width).select(
         "specimen_id", "dataset", "prediction")
 
+
+def specimen_stream_scoring(spark: SparkSession, folder: str, out_dir: str | None = None,
+                            cutoff: str = MODEL_CUTOFF) -> DataFrame:
+    """Score specimens as they stream in with a fixed k-means classifier per
+    dataset, fitted (with its standardization) on valid rows measured before
+    ``cutoff``.  Predictions are appended to a table, one file set per batch."""
+    out = out_dir or fresh_dir(spark, "specimen_stream_scoring")
+    inp, model, k_max = fit_scoring_model(spark, folder, cutoff)
+    scored = score_rows(read_stream(spark, folder, "specimens"), inp, model, k_max)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_once(batch, f"{out}/predictions/batch={batch_id}")
+        _write_once(batch, f"{out}/predictions/batch={batch_id:09d}")
 
     _run(scored, handle, f"{out}/checkpoint", "specimen_stream_scoring")
     return spark.read.parquet(f"{out}/predictions").select("specimen_id", "dataset", "prediction")
