@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabvote.operators.perf_logs import WIDE_KEYS, metrics_long, metrics_wide, records
-from tabvote.plans.runs import run_scorecard_rows
+from tabvote.plans.runs import SCORECARD_SQL, run_scorecard_rows
 from tabvote.session import fresh_dir
 from tabvote.sources import store
 from tabvote.sources.tables import read_table
@@ -238,3 +238,25 @@ def model_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return cards.join(logged_timings(spark, folder), ["run_id", "model"], "left").select(
         "run_id", "model", "n_test", "accuracy", "macro_precision", "macro_recall", "macro_f1",
         "training_time", "memory_usage")
+
+MODEL_SCORECARD_SQL = "WITH " + SCORECARD_SQL + "," + LOG_LINES_SQL + """,
+lw AS (
+  SELECT rn.log_id, rn.record_no, rn.classifier,
+    max(value) FILTER (WHERE metric = 'Training Time') AS training_time,
+    max(value) FILTER (WHERE metric = 'Memory Usage') AS memory_usage
+  FROM rn LEFT JOIN last USING (log_id, chunk_no)
+  GROUP BY rn.log_id, rn.record_no, rn.classifier),
+tagged AS (
+  SELECT l.run_id, l.written_at, lw.record_no, lw.training_time, lw.memory_usage,
+    CASE regexp_replace(lower(lw.classifier), '[ -]', '', 'g')
+      WHEN 'svm' THEN 'svm' WHEN 'neuralnetwork' THEN 'network'
+      WHEN 'kmeans' THEN 'kmeans' WHEN 'ensemble' THEN 'ensemble' END AS model
+  FROM lw JOIN perf_logs l USING (log_id)
+  WHERE l.run_id IS NOT NULL),
+timing AS (
+  SELECT run_id, model, training_time, memory_usage FROM tagged WHERE model IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY run_id, model ORDER BY written_at DESC, record_no DESC) = 1)
+SELECT card.run_id, card.model, card.n_test, card.accuracy, card.macro_precision, card.macro_recall,
+       card.macro_f1, timing.training_time, timing.memory_usage
+FROM card LEFT JOIN timing USING (run_id, model)
+"""

@@ -227,10 +227,7 @@ def weighted_vote_query(spark: SparkSession, folder: str) -> DataFrame:
     return vote.select("run_id", "specimen_id", "label", "prediction")
 
 
-# Weights compared as exact fractions: the score of a class is the sum of
-# correct_m / n_train_m over members voting for it, scaled by the product of
-# all n_train so that it is an integer.
-WEIGHTED_VOTE_SQL = "WITH " + MEMBER_WEIGHTS_SQL + """,
+VOTE_SQL = MEMBER_WEIGHTS_SQL + """,
 wn AS (
   SELECT run_id, member,
     CASE WHEN sum(correct) OVER (PARTITION BY run_id) = 0 THEN 1::HUGEINT
@@ -248,9 +245,59 @@ best AS (
   QUALIFY row_number() OVER (PARTITION BY run_id, specimen_id ORDER BY score DESC, class) = 1),
 specs AS (
   SELECT t.run_id, t.specimen_id, max(t.label) AS label
-  FROM t JOIN wn USING (run_id, member) GROUP BY ALL)
-SELECT specs.run_id, specs.specimen_id, specs.label, coalesce(best.class, 0)::INT AS prediction
-FROM specs LEFT JOIN best USING (run_id, specimen_id)
+  FROM t JOIN wn USING (run_id, member) GROUP BY ALL),
+vote AS (
+  SELECT specs.run_id, specs.specimen_id, specs.label, coalesce(best.class, 0)::INT AS prediction
+  FROM specs LEFT JOIN best USING (run_id, specimen_id))
+"""
+
+# Weights compared as exact fractions: the score of a class is the sum of
+# correct_m / n_train_m over members voting for it, scaled by the product of
+# all n_train so that it is an integer.
+WEIGHTED_VOTE_SQL = "WITH " + VOTE_SQL + """
+SELECT run_id, specimen_id, label, prediction FROM vote
+"""
+
+SCORECARD_SQL = VOTE_SQL + """,
+scored AS (
+  SELECT run_id, member AS model, label, prediction, n_classes FROM t
+  UNION ALL
+  SELECT v.run_id, 'ensemble', v.label, v.prediction, rc.n_classes FROM vote v JOIN rc USING (run_id)),
+card_acc AS (
+  SELECT run_id, model, count(*)::BIGINT AS n_test,
+         count_if(coalesce(prediction = label, false) AND prediction >= 0 AND prediction < n_classes)
+           / count(*) AS accuracy
+  FROM scored GROUP BY ALL),
+classes AS (
+  SELECT DISTINCT run_id, model, n_classes, unnest(range(n_classes)) AS c FROM scored),
+per AS (
+  SELECT k.run_id, k.model, k.c,
+         count_if(s.label = k.c AND s.prediction = k.c) AS tp,
+         count_if(s.prediction = k.c AND s.label >= 0 AND s.label < k.n_classes) AS cols,
+         count_if(s.label = k.c AND s.prediction >= 0 AND s.prediction < k.n_classes) AS rows
+  FROM classes k JOIN scored s ON s.run_id = k.run_id AND s.model = k.model
+  GROUP BY ALL),
+pr AS (
+  SELECT *, CASE WHEN cols > 0 THEN tp / cols ELSE 0.0 END AS p,
+            CASE WHEN rows > 0 THEN tp / rows ELSE 0.0 END AS r FROM per),
+macro AS (
+  SELECT run_id, model, avg(p) AS macro_precision, avg(r) AS macro_recall,
+         avg(CASE WHEN p + r > 0 THEN 2 * p * r / (p + r) ELSE 0.0 END) AS macro_f1
+  FROM pr GROUP BY ALL),
+card AS (SELECT * FROM card_acc JOIN macro USING (run_id, model))
+"""
+
+RUN_SCORECARD_REPORT_SQL = "WITH " + SCORECARD_SQL + """
+SELECT run_id, model, n_test, accuracy, macro_precision, macro_recall, macro_f1 FROM card
+"""
+
+LATEST_RUN_SCORECARD_SQL = "WITH " + SCORECARD_SQL + """,
+fin AS (
+  SELECT r.run_id, r.dataset, r.started_at FROM runs r
+  WHERE lower(trim(r.status)) = 'finished' AND r.run_id IN (SELECT run_id FROM card)
+  QUALIFY row_number() OVER (PARTITION BY r.dataset ORDER BY r.started_at DESC, r.run_id DESC) = 1)
+SELECT fin.dataset, fin.run_id, fin.started_at, card.model, card.n_test, card.accuracy, card.macro_f1
+FROM fin JOIN card USING (run_id)
 """
 
 
