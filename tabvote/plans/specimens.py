@@ -274,3 +274,69 @@ FROM specimens
 GROUP BY dataset, features, label, measured_at
 HAVING count(*) >= 2
 """
+
+
+def class_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dataset and class: valid rows, their share, how many the 80/20 split
+    puts in train and test, and whether it is the dataset's commonest class
+    (the accuracy a classifier has to beat)."""
+    inp = specimen_inputs(spark, folder)
+    rows = split_valid(inp)
+    per = rows.groupBy("dataset", "label").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("split") == "train").alias("n_train"),
+        F.count_if(F.col("split") == "test").alias("n_test"))
+    totals = per.groupBy("dataset").agg(F.sum("n").alias("_total"), F.max("n").alias("_top"))
+    return (per.join(totals, "dataset")
+            .select("dataset", F.col("label").cast("int").alias("label"),
+                    F.col("n").cast("bigint").alias("n"), (F.col("n") / F.col("_total")).alias("share"),
+                    F.col("n_train").cast("bigint").alias("n_train"),
+                    F.col("n_test").cast("bigint").alias("n_test"),
+                    (F.col("n") == F.col("_top")).alias("commonest")))
+
+
+CLASS_BALANCE_SQL = "WITH " + SPLIT_ROWS_SQL + """,
+per AS (
+  SELECT dataset, label, count(*) AS n, count_if(split = 'train') AS n_train,
+         count_if(split = 'test') AS n_test
+  FROM splitted GROUP BY ALL)
+SELECT dataset, label::INT AS label, n::BIGINT AS n, n / sum(n) OVER (PARTITION BY dataset) AS share,
+       n_train::BIGINT AS n_train, n_test::BIGINT AS n_test,
+       n = max(n) OVER (PARTITION BY dataset) AS commonest
+FROM per
+"""
+
+
+def instrument_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dataset, instrument and feature: valid rows, the instrument's mean,
+    and how far it sits from the dataset's mean in dataset standard
+    deviations (0 when the feature is constant), to spot biased instruments.
+
+    Both aggregates are partial-aggregated group-bys; the dataset statistics
+    are one small row per dataset, joined by broadcast.
+    """
+    inp = specimen_inputs(spark, folder)
+    valid = inp.valid()
+    per_inst = feature_stats(valid, ["dataset", "instrument"], inp.width, ("mean",))
+    per_inst = per_inst.join(inp.datasets.select("dataset", "n_features"), "dataset")
+    inst_long = stats_long(per_inst, ["dataset", "instrument"], ("mean",))
+    ds = feature_stats(valid, ["dataset"], inp.width, ("mean", "std"))
+    ds = ds.join(inp.datasets.select("dataset", "n_features"), "dataset")
+    ds_long = stats_long(ds, ["dataset"], ("mean", "std")).select(
+        "dataset", "feature_idx", F.col("mean").alias("ds_mean"), F.col("std").alias("ds_std"))
+    shift = F.when(F.col("ds_std") > 0, (F.col("mean") - F.col("ds_mean")) / F.col("ds_std")) \
+        .otherwise(F.lit(0.0))
+    return (inst_long.join(F.broadcast(ds_long), ["dataset", "feature_idx"])
+            .select("dataset", "instrument", "feature_idx", "n", "mean", shift.alias("shift")))
+
+
+INSTRUMENT_DRIFT_SQL = "WITH " + VALID_ROWS_SQL + """,
+cells AS (
+  SELECT dataset, instrument, i, features[i + 1] AS x
+  FROM valid, LATERAL (SELECT unnest(range(n_features)) AS i)),
+dstat AS (SELECT dataset, i, avg(x) AS m, stddev_pop(x) AS s FROM cells GROUP BY ALL),
+inst AS (SELECT dataset, instrument, i, count(*) AS n, avg(x) AS m FROM cells GROUP BY ALL)
+SELECT inst.dataset, inst.instrument, inst.i::INT AS feature_idx, inst.n::BIGINT AS n, inst.m AS mean,
+       CASE WHEN dstat.s > 0 THEN (inst.m - dstat.m) / dstat.s ELSE 0.0 END AS shift
+FROM inst JOIN dstat USING (dataset, i)
+"""
