@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tabvote.operators import partials
 from tabvote.operators.svm import kernel_block, signs
+from tabvote.session import ship_package
 
 EIGEN_FLOOR = 1e-10
 CHECKPOINT_EVERY = 10
@@ -64,6 +65,7 @@ def fit(rows: DataFrame, maps: dict[str, LandmarkMap], classes_of: dict[str, int
     """Fit every group's linear one-vs-rest SVM on its landmark features."""
     spark = rows.sparkSession
     sc = spark.sparkContext
+    ship_package(spark)
     costs = cost if isinstance(cost, dict) else {g: cost for g in maps}
     maps_b = sc.broadcast(maps)
     width = {g: m.projection.shape[1] for g, m in maps.items()}
@@ -151,6 +153,7 @@ def _max_per_group(rows: DataFrame, per_batch, group: str) -> dict[str, float]:
 def predictions(rows: DataFrame, model: LinearModel, group: str = "dataset",
                 id_col: str = "specimen_id") -> DataFrame:
     """Per row: the class with the largest linear decision (lowest on ties)."""
+    ship_package(rows.sparkSession)
     model_b = rows.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 
 from tabvote.functions import hashed_uniform_py
 from tabvote.operators import partials
+from tabvote.session import ship_package
 
 PARAMS = ("W1", "b1", "W2", "b2")
 
@@ -192,4 +193,5 @@ def scores(rows: DataFrame, nets: dict[str, Net], group: str = "dataset",
                      pa.array(np.concatenate(preds).astype(np.int32), pa.int32())],
                     names=[id_col, group, "outputs", "prediction"])
     schema = f"{id_col} bigint, {group} string, outputs array<double>, prediction int"
+    ship_package(rows.sparkSession)
     return rows.select(id_col, group, "features").mapInArrow(run, schema)

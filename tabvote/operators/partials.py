@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabvote.session import ship_package
+
 PARTIAL_SCHEMA = "grp string, part int, v array<double>"
 
 
@@ -79,6 +81,7 @@ def summed(rows: DataFrame, per_batch: Callable[[pa.RecordBatch, dict], None],
         if acc:
             yield partial_rows(acc)
 
+    ship_package(rows.sparkSession)
     partial = rows.mapInArrow(run, PARTIAL_SCHEMA)
     if vector_len is not None and groups is not None and partitions is None:
         partitions = rows.rdd.getNumPartitions()

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabvote.operators import partials
+from tabvote.session import ship_package
 
 # Largest training set per group for the exact mode, and largest total over
 # the groups fitted together: their features and dual weights are broadcast
@@ -146,6 +147,7 @@ def fit_exact(rows: DataFrame, k_of: dict[str, int], gamma: float | dict = 0.1,
     set's row order.
     """
     sc = rows.sparkSession.sparkContext
+    ship_package(rows.sparkSession)
     sets = collect_train_sets(rows, k_of, group, id_col, label)
     gammas = gamma if isinstance(gamma, dict) else {g: gamma for g in sets}
     costs = cost if isinstance(cost, dict) else {g: cost for g in sets}
@@ -208,6 +210,7 @@ def decisions(rows: DataFrame, model: SVMModel, group: str = "dataset",
               id_col: str = "specimen_id") -> DataFrame:
     """Per row: the decision per class and the predicted class."""
     sc = rows.sparkSession.sparkContext
+    ship_package(rows.sparkSession)
     model_b = sc.broadcast(model)
 
     def run(batches):

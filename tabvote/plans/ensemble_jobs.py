@@ -21,7 +21,7 @@ from tabvote.operators.validate import quarantine_rows
 from tabvote.plans import kmeans_jobs, svm_jobs
 from tabvote.plans import runs as runs_plan
 from tabvote.plans.common import SpecimenInputs, specimen_inputs, train_standardized, training_rows
-from tabvote.session import fresh_dir
+from tabvote.session import fresh_dir, ship_package
 from tabvote.sources import store
 
 MODELS = ("svm", "network", "kmeans", "ensemble")
@@ -135,6 +135,7 @@ def member_predictions(rows: DataFrame, fe: FittedEnsemble, width: int, group: s
     the broadcast centroids.  Nothing is shuffled.
     """
     sc = rows.sparkSession.sparkContext
+    ship_package(rows.sparkSession)
     model_b = sc.broadcast((fe.nets, fe.svm_model))
     keep = list(rows.columns)
 
