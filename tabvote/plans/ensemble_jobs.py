@@ -45,13 +45,20 @@ class FittedEnsemble:
         rows = [r for g, n in self.nets.items() for r in n.long_rows(g)]
         spark.createDataFrame(rows, mlp.LONG_SCHEMA.replace("dataset", group)).write.mode(
             "errorifexists").parquet(f"{path}/network")
-        sv = [(g, int(i), x.tolist(), w.tolist(), float(self.svm_model.gamma[g]))
-              for g, (ids, X, W) in self.svm_model.support.items()
-              for i, x, w in zip(ids, X, W)]
-        spark.createDataFrame(
-            sv, f"{group} string, specimen_id bigint, features array<double>, "
-                "alpha_y array<double>, gamma double").write.mode("errorifexists").parquet(
-            f"{path}/svm")
+        # Support rows go to Spark as one Arrow table (up to the exact-mode
+        # limit of rows), not as Python tuples.
+        parts = [(g, ids, X, W) for g, (ids, X, W) in self.svm_model.support.items() if len(ids)]
+        table = pa.table({
+            group: pa.array([g for g, ids, _, _ in parts for _ in ids], pa.string()),
+            "specimen_id": pa.array(np.concatenate([ids for _, ids, _, _ in parts])
+                                    if parts else [], pa.int64()),
+            "features": pa.array([list(x) for _, _, X, _ in parts for x in X],
+                                 pa.list_(pa.float64())),
+            "alpha_y": pa.array([list(w) for _, _, _, W in parts for w in W],
+                                pa.list_(pa.float64())),
+            "gamma": pa.array([float(self.svm_model.gamma[g]) for g, ids, _, _ in parts
+                               for _ in ids], pa.float64())})
+        spark.createDataFrame(table).write.mode("errorifexists").parquet(f"{path}/svm")
         if self.weights is not None:
             self.weights.write.mode("errorifexists").parquet(f"{path}/weights")
 

@@ -167,3 +167,20 @@ def test_stream_scoring_equals_scoring_the_table(spark, sf001):
     at_once = {r["specimen_id"]: r["prediction"]
                for r in streaming.score_rows(table, inp, model, k_max).collect()}
     assert streamed == at_once and len(streamed) > 0
+
+
+def test_saved_models_reproduce_the_predictions(spark, sf001, tmp_path):
+    from tabvote.operators import ensemble
+    from tabvote.plans.common import specimen_inputs, train_standardized
+    out = str(tmp_path / "fit")
+    preds = {r["specimen_id"]: r for r in ensemble_jobs.ensemble_fit_predict(spark, sf001, out).collect()}
+    fe = ensemble_jobs.load_ensemble(spark, f"{out}/models")
+    inp = specimen_inputs(spark, sf001)
+    test = train_standardized(inp).filter(F.col("split") == "test")
+    wide = ensemble_jobs.member_predictions(test, fe, inp.width)
+    again = ensemble.vote(wide, fe.weights, inp.max_classes).collect()
+    assert len(again) == len(preds)
+    for r in again:
+        p = preds[r["specimen_id"]]
+        assert (r["svm"], r["network"], r["kmeans"], r["ensemble"]) == (
+            p["svm"], p["network"], p["kmeans"], p["ensemble"])
