@@ -247,6 +247,7 @@ def ensemble_fit_predict(spark: SparkSession, folder: str, out_dir: str | None =
     test = evaluate(spark, rows, inp.width, inp.max_classes, fe, out)
     fe.save(f"{out}/models")
     rows.unpersist()
+    rows.unpersist()
     return test.select("specimen_id", "dataset", "label", *MODELS)
 
 
@@ -278,6 +279,7 @@ def labelled_table_eval(table: DataFrame, n_classes: int, seed=42, train_ratio=0
                      seed=seed)
     test = evaluate(spark, data, width, n_classes, fe, None)
     long = long_predictions(test, ["dataset", "specimen_id"])
+    data.unpersist()
     return (long.groupBy("model")
             .agg(F.count(F.lit(1)).cast("bigint").alias("n_test"),
                  F.avg(F.coalesce((F.col("prediction") == F.col("label")).cast("double"),
@@ -299,6 +301,7 @@ def augment_train_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     data = training_rows(noisy.unionByName(rows.filter(F.col("split") == "test")))
     fe = fit_members(data.filter(F.col("split") == "train"), inp.width, dims_of(inp))
     test = evaluate(spark, data, inp.width, inp.max_classes, fe, None)
+    data.unpersist()
     return (split_counts(data).join(_accuracy_by(test, "ensemble"), "dataset")
             .select("dataset", "n_train", "n_test", "accuracy"))
 
@@ -316,6 +319,7 @@ def quality_gate_floors(spark: SparkSession, folder: str) -> DataFrame:
     acc = long_predictions(test, ["dataset", "specimen_id"]).groupBy("dataset", "model").agg(
         F.avg(F.coalesce((F.col("prediction") == F.col("label")).cast("double"), F.lit(0.0)))
         .alias("accuracy"))
+    data.unpersist()
     return (acc.join(F.broadcast(floors), "model")
             .select("dataset", "model", "accuracy", "floor",
                     (F.col("accuracy") > F.col("floor")).alias("passed")))
@@ -345,6 +349,7 @@ def ensemble_score_new_rows(spark: SparkSession, folder: str, out_dir: str | Non
     scored = evaluate(spark, data, inp.width, inp.max_classes, fe, None)
     fe.save(f"{out}/models")
     preds = scored.select("specimen_id", "dataset", "label", *MODELS)
+    data.unpersist()
     return store.append(spark, f"{out}/predictions", preds, partition_by=["dataset"]).select(
         "specimen_id", "dataset", "label", *MODELS)
 
@@ -383,6 +388,7 @@ def run_replay_eval(spark: SparkSession, folder: str) -> DataFrame:
     max_classes = max((c for _, c in dims.values()), default=1)
     test = evaluate(spark, data, inp.width, max_classes, fe, None, group="run")
     sizes = split_counts(data, "run")
+    data.unpersist()
     return (sizes.join(_accuracy_by(test, "ensemble", "run"), "run")
             .join(data.select("run", "run_id", "dataset").distinct(), "run")
             .select("run_id", "dataset", "n_train", "n_test", "accuracy"))

@@ -112,6 +112,7 @@ def kmeans_fit(spark: SparkSession, folder: str) -> DataFrame:
         [(g, i, [float(v) for v in c[i]], int(model.rounds[g]))
          for g, c in model.centroids.items() for i in range(len(c))],
         "dataset string, cluster int, centroid array<double>, rounds int")
+    rows.unpersist()
     return cents.join(mapping, ["dataset", "cluster"]).select(
         "dataset", "cluster", "centroid", F.col("n").alias("size"), "class", "rounds")
 
@@ -158,6 +159,7 @@ def kmeans_classifier_eval(spark: SparkSession, folder: str) -> DataFrame:
     test = rows.filter(F.col("split") == "test")
     pred = kmeans.predict(test, table, lookup, k_max, inp.width)
     acc = accuracy_by(pred, ["dataset"]).select("dataset", "accuracy")
+    rows.unpersist()
     return split_sizes(rows).join(acc, "dataset").select("dataset", "n_train", "n_test",
                                                          "accuracy")
 

@@ -94,6 +94,7 @@ def mlp_classifier_eval(spark: SparkSession, folder: str) -> DataFrame:
     sizes = rows.groupBy("dataset").agg(
         F.count_if(F.col("split") == "train").cast("bigint").alias("n_train"),
         F.count_if(F.col("split") == "test").cast("bigint").alias("n_test"))
+    rows.unpersist()
     return sizes.join(acc, "dataset").select("dataset", "n_train", "n_test", "accuracy")
 
 

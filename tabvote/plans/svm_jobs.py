@@ -242,6 +242,7 @@ def svm_classifier_eval(spark: SparkSession, folder: str) -> DataFrame:
     sizes = rows.groupBy("dataset").agg(
         F.count_if(F.col("split") == "train").cast("bigint").alias("n_train"),
         F.count_if(F.col("split") == "test").cast("bigint").alias("n_test"))
+    rows.unpersist()
     return sizes.join(acc, "dataset").select("dataset", "n_train", "n_test", "accuracy")
 
 
@@ -263,5 +264,6 @@ def svm_landmark_eval(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("split") == "test").cast("bigint").alias("n_test"))
     n_marks = spark.createDataFrame([(g, len(v)) for g, v in ids.items()],
                                     "dataset string, n_landmarks int")
+    rows.unpersist()
     return (sizes.join(n_marks, "dataset").join(acc, "dataset")
             .select("dataset", "n_train", "n_test", "n_landmarks", "accuracy"))
