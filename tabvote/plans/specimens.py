@@ -340,3 +340,29 @@ SELECT inst.dataset, inst.instrument, inst.i::INT AS feature_idx, inst.n::BIGINT
        CASE WHEN dstat.s > 0 THEN (inst.m - dstat.m) / dstat.s ELSE 0.0 END AS shift
 FROM inst JOIN dstat USING (dataset, i)
 """
+
+
+LATE_INGEST_DAYS = 7
+
+
+def specimen_ingest_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dataset: rows, rows without a measurement time, rows ingested more
+    than 7 days after they were measured, and the largest delay in days; a
+    fit on rows measured before a date is only complete once late rows for
+    that date have arrived."""
+    sp = read_table(spark, folder, "specimens")
+    delay_us = (F.unix_micros(F.col("ingested_at").cast("timestamp"))
+                - F.unix_micros(F.col("measured_at").cast("timestamp")))
+    return (sp.groupBy("dataset")
+            .agg(F.count(F.lit(1)).alias("n_rows"),
+                 F.count_if(F.col("measured_at").isNull()).alias("n_unmeasured"),
+                 F.count_if(delay_us > F.lit(LATE_INGEST_DAYS * 86400 * 1_000_000)).alias("n_late"),
+                 (F.max(delay_us) / F.lit(86400.0 * 1e6)).alias("max_delay_days")))
+
+
+SPECIMEN_INGEST_DELAY_SQL = """
+SELECT dataset, count(*)::BIGINT AS n_rows, count_if(measured_at IS NULL)::BIGINT AS n_unmeasured,
+       count_if(ingested_at > measured_at + INTERVAL 7 DAY)::BIGINT AS n_late,
+       max(epoch_us(ingested_at) - epoch_us(measured_at)) / 86400e6 AS max_delay_days
+FROM specimens GROUP BY dataset
+"""
