@@ -81,13 +81,17 @@ def rbf_kernel_cross(spark: SparkSession, folder: str) -> DataFrame:
     """K between every standardized valid row and its dataset's 256 landmarks.
 
     The landmark table is bounded (256 rows per dataset of the dictionary) and
-    broadcast; each row meets only its own dataset's landmarks.
+    broadcast; each row meets only its own dataset's landmarks.  The rows are
+    hash-partitioned by id first, so the fan-out runs on every core.
     """
     inp = specimen_inputs(spark, folder)
     rows = standardized_valid(inp).select("dataset", "specimen_id", "features")
     marks = landmark_rows(rows).select("dataset", F.col("specimen_id").alias("landmark_id"),
                                        F.col("features").alias("lf"))
-    return (rows.join(F.broadcast(marks), "dataset")
+    # Every row fans out to 256 pairs: spread the rows over the cluster's
+    # cores first, since a small input may arrive as a single partition.
+    spread = rows.repartition(max(spark.sparkContext.defaultParallelism, 1), "specimen_id")
+    return (spread.join(F.broadcast(marks), "dataset")
             .select("dataset", "specimen_id", "landmark_id", rbf("features", "lf").alias("k")))
 
 
