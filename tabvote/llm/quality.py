@@ -28,11 +28,10 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
-def _trigrams(words: Column) -> Column:
-    """Hash of the three words from each word on, for every full window."""
-    count = F.greatest(F.size(words) - 2, F.lit(0))
-    return F.transform(F.slice(words, F.lit(1), count),
-                       lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
+def windows_of(hashes: Column, size: int) -> Column:
+    """Hash of the ``size`` words from each word on, for every full window."""
+    return F.transform(F.slice(hashes, F.lit(1), F.greatest(F.size(hashes) - (size - 1), F.lit(0))),
+                       lambda h, i: F.xxhash64(h, *[F.get(hashes, i + k) for k in range(1, size)]))
 
 
 def _bound(value: Column, use) -> Column:
@@ -64,13 +63,15 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     with a word that equal an earlier line), n_repeat_words (words in
     three-word windows found more than once).  A null text counts as empty.
     Existing columns of these names are replaced.
+    The hash of each word is left in ``__hashes``.
     """
     content = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(content, "\n"), lambda x: F.length(F.translate(x, " \t\x0b\x0c\r", "")) > 0)
     measured = (docs
                 .withColumn("__words", words_of(F.col(text)))
                 .withColumn("__lines", lines)
-                .withColumn("__windows", _trigrams(F.col("__words"))))
+                .withColumn("__hashes", F.transform("__words", lambda w: F.xxhash64(w)))
+                .withColumn("__windows", windows_of(F.col("__hashes"), 3)))
     windows = F.col("__windows")
     n_words, repeated = F.size("__words").cast("long"), F.coalesce(
         F.when(F.size(F.array_distinct(windows)) < F.size(windows), _repeated_words(windows)), F.lit(0).cast("long"))
@@ -83,15 +84,16 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
                 "n_repeat_words": repeated})
             .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                         | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
-            .drop("__lines", "__windows"))
+            .drop("__words", "__lines", "__windows"))
 
 
-def ngram_buckets(words: Column) -> Column:
-    """Hash bucket of every word and of every pair of neighbouring words."""
-    bucket = lambda h: h.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
-    pairs = F.transform(F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))),
-                        lambda w, i: bucket(F.xxhash64(w, F.get(words, i + 1))))
-    return F.concat(F.transform(words, lambda w: bucket(F.xxhash64(w))), pairs)
+def ngram_hashes(hashes: Column) -> Column:
+    """Hash of every word and of every pair of neighbouring words."""
+    return F.concat(hashes, windows_of(hashes, 2))
+
+
+def _bucket(h: Column) -> Column:
+    return h.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
 
 
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text") -> list[float]:
@@ -103,10 +105,11 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id",
     """
     sample = (trusted.select(F.col(key).alias("__key")).where("__key IS NOT NULL").distinct()
               .orderBy(F.xxhash64("__key"), "__key").limit(TRUSTED_SAMPLE).withColumn("__good", F.lit(1)))
-    flagged = docs.select(F.col(key).alias("__key"), words_of(F.col(text)).alias("__words")).join(
+    flagged = docs.select(F.col(key).alias("__key"), F.transform(
+        words_of(F.col(text)), lambda w: F.xxhash64(w)).alias("__hashes")).join(
         F.broadcast(sample), "__key", "left")
-    counts = (flagged.select("__good", F.explode(ngram_buckets(F.col("__words"))).alias("bucket"))
-              .groupBy("bucket").agg(F.count("*").alias("n"), F.count("__good").alias("good"))).collect()
+    counts = (flagged.select("__good", F.explode(ngram_hashes(F.col("__hashes"))).alias("ngram"))
+              .groupBy(_bucket(F.col("ngram")).alias("bucket")).agg(F.count("*").alias("n"), F.count("__good").alias("good"))).collect()
     total, good = sum(r["n"] for r in counts), sum(r["good"] for r in counts)
     ratios = [0.0] * BUCKETS
     for r in counts:
@@ -125,13 +128,12 @@ def score_quality(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text
     """
     ratios = ",".join(f"{x:.3f}" for x in likelihood_ratios(docs, trusted, key, text))
     table = F.split(F.lit(ratios), ",").cast("array<float>")
-    grams = ngram_buckets(F.col("__words"))
-    total = F.aggregate(grams, F.lit(0.0), lambda a, b: a + F.get(table, b))
+    total = F.aggregate(ngram_hashes(F.col("__hashes")), F.lit(0.0), lambda a, h: a + F.get(table, _bucket(h)))
     measured = text_measures(docs, text)
     return (measured
             .withColumn("quality", F.when(F.col("n_words") > 0, total / (2 * F.col("n_words") - 1)).otherwise(F.lit(0.0)))
             .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= THRESHOLD))
-            .drop("__words"))
+            .drop("__hashes"))
 
 
 def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
