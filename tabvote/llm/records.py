@@ -29,7 +29,7 @@ from tabvote.sources.tables import read_table
 
 END_ID = 0
 FILE_BYTES = 24 << 20       # text that goes into one file, about
-CACHE_PIECES = 400_000      # pieces of text whose ids a worker remembers
+CACHE_PIECES = 800_000      # pieces of text whose ids a worker remembers
 _MASK = 0xA282EAD8
 _HEAD = struct.Struct("<QI")
 _INDEX = "file string, key long, offset long, length long, n_tokens long, part int, before long"
@@ -79,15 +79,17 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian bytes."""
         pieces = [None if _UNSAFE.search(t) else t.split(" ") for t in texts]
-        fresh = list({p for parts in pieces if parts for p in parts[1:]} - self.known.keys())
-        if len(self.known) + len(fresh) > CACHE_PIECES:
-            self.known.clear()
-            fresh = list({p for parts in pieces if parts for p in parts[1:]})
-        self.known.update(zip(fresh, self._encode([" " + p for p in fresh])))
-        heads = self._encode([t if parts is None else parts[0] for t, parts in zip(texts, pieces)])
         known = self.known
-        return [head if parts is None else head + b"".join([known[p] for p in parts[1:]])
-                for head, parts in zip(heads, pieces)]
+        fresh = list(set().union(*[p[1:] for p in pieces if p]) - known.keys())
+        codes = dict(zip(fresh, self._encode([" " + p for p in fresh])))
+        known.update(codes)
+        heads = self._encode([t if parts is None else parts[0] for t, parts in zip(texts, pieces)])
+        encoded = [head if parts is None else head + b"".join(map(known.__getitem__, parts[1:]))
+                   for head, parts in zip(heads, pieces)]
+        if len(known) > CACHE_PIECES:   # common pieces came early, so the late ones go
+            for p in fresh:
+                del known[p]
+        return encoded
 
 
 def _encoder(path: str) -> PieceEncoder:
