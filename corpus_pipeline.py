@@ -15,8 +15,7 @@ from tabvote.sources.tables import read_table
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    scored = quality.score_quality(docs, quality.trusted_documents(spark, folder))
-    return scored.where("kept").select(*docs.columns)
+    return quality.keep_good(docs, quality.trusted_documents(spark, folder))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

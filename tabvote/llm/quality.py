@@ -136,6 +136,14 @@ def score_quality(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text
             .drop("__hashes"))
 
 
+def keep_good(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Rows of ``docs`` that :func:`score_quality` keeps."""
+    # A condition on a row id stays above the projection that computes the score; a
+    # pushed-down filter would repeat the word expressions wherever it names them.
+    scored = score_quality(docs, trusted, key, text).withColumn("__row", F.monotonically_increasing_id())
+    return scored.where(F.col("kept") & (F.col("__row") >= 0)).select(*docs.columns)
+
+
 def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Keys of the documents labelled as good."""
     return read_table(spark, folder, "labels").where("quality = 1").select("doc_id")
