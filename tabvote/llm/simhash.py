@@ -112,16 +112,17 @@ def close_fingerprints(marks: DataFrame, radius: int = MAX_DISTANCE) -> DataFram
     Fingerprints that agree on a mask are compared with each other.  Where more
     than ``CROWD`` agree, the bits outside the mask get masks of their own, which
     splits the crowd and still keeps every close pair together somewhere.  Each
-    split halves the free bits, so a crowd ends by itself.
+    split about halves the free bits, so a crowd ends by itself.
     """
     spark = marks.sparkSession
     masks = covering_masks((1 << 64) - 1, radius)
     rows = marks.select("mark", F.explode(F.array(*[F.lit(_signed(m)) for m in masks])).alias("mask"))
-    found = None
+    found, splits = None, 0
     while True:
         rows = rows.withColumn("key", F.col("mark").bitwiseAND(F.col("mask")))
         crowded = rows.groupBy("mask", "key").count().where(F.col("count") > CROWD).select("mask", "key").checkpoint()
-        crowds = not crowded.isEmpty()
+        # After three splits fewer than nine bits are free, so at most 256 fingerprints can meet.
+        crowds, splits = splits < 3 and not crowded.isEmpty(), splits + 1
         plain = rows.join(crowded, ["mask", "key"], "left_anti") if crowds else rows
         links = (plain.select("mask", "key", "mark").repartition("mask", "key")
                  .sortWithinPartitions("mask", "key", "mark")
