@@ -22,7 +22,7 @@ from tabvote.functions.arrays import DECIMAL_PATTERN
 
 REASONS = ("blank", "too_few_fields", "malformed_number", "unknown_class")
 # White space for a blank line: space, tab, LF, VT, FF, CR.
-BLANK_PATTERN = r"^[ \t\n\x0B\f\r]*$"
+BLANK_PATTERN = r"^[ \t\n\x0B\f\r]*\z"
 
 
 def dataset_of_path(path: Column) -> Column:
@@ -38,7 +38,7 @@ def parse(lines: DataFrame, datasets: DataFrame) -> DataFrame:
     a small table joined by broadcast).
     """
     dims = F.broadcast(datasets.select("dataset", "n_features", "class_names"))
-    text = F.regexp_replace(F.col("line"), r"\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     d = F.col("n_features")
     parts = F.split(F.col("_text"), ",", d + 1)
     firsts = F.slice(F.col("_parts"), 1, d)

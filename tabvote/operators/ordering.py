@@ -64,21 +64,22 @@ def shuffle_split(df: DataFrame, seed=42, train_ratio=0.8, group_cols=("dataset"
 
 
 def smallest_per_group(df: DataFrame, group_cols: list[str], order_cols: list[str], k,
-                       buckets: int = 64) -> DataFrame:
+                       buckets: int = 64, most: int | None = None) -> DataFrame:
     """The ``k`` first rows of each group in ``order_cols`` order, with ``rank``
     (0-based).
 
     ``k`` is an int or a column (per-group count).  Two stages: the first k
     rows inside each (group, hash bucket), then the first k of that union,
     which holds at most buckets x k rows per group.  A hot group is spread
-    over its buckets instead of landing in one task.
+    over its buckets instead of landing in one task.  ``most`` is a literal bound
+    on a per-group ``k``, with which Spark limits the rows before it shuffles them.
     """
     kc = F.lit(k) if isinstance(k, int) else (F.col(k) if isinstance(k, str) else k)
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in order_cols]), F.lit(buckets))
     inner = Window.partitionBy(*group_cols, "_b").orderBy(*order_cols)
     local = (df.withColumn("_b", bucket)
              .withColumn("_r", F.row_number().over(inner))
-             .filter(F.col("_r") <= kc))
+             .filter(F.col("_r") <= (F.lit(most) if most is not None else kc)))
     outer = Window.partitionBy(*group_cols).orderBy(*order_cols)
     return (local.withColumn("rank", (F.row_number().over(outer) - 1).cast("int"))
             .filter(F.col("rank") < kc)

@@ -9,7 +9,7 @@ never a task holding the group.
 
 The model travels in the task closure.  It is bounded by the dictionary: a
 few hundred numbers per group, or for the exact SVM the dual weights of at
-most ``EXACT_MAX_TRAIN`` rows per group.
+most ``MAX_FIT_ROWS`` rows per group.
 """
 
 from __future__ import annotations

@@ -86,13 +86,15 @@ def weighted_vote(test_rows: DataFrame, weights: DataFrame, max_classes: int,
                   group_cols=("run_id", "specimen_id")) -> DataFrame:
     """Hard vote per group: each member with a valid prediction adds its weight
     to that class; the highest score wins, lowest class on ties, class 0 if
-    every member abstains.
+    every member abstains.  A member without a weight (no training rows) adds 0,
+    so every group gets a row.
 
     ``test_rows``: current test rows with member, prediction, label, n_classes.
     A group holds at most one row per member, so its vote list is bounded by
     the number of members.
     """
-    votes = (test_rows.join(weights.select("run_id", "member", "vote_num"), ["run_id", "member"])
+    votes = (test_rows.join(weights.select("run_id", "member", "vote_num"), ["run_id", "member"], "left")
+             .withColumn("vote_num", F.coalesce("vote_num", F.lit(0).cast("decimal(38,0)")))
              .withColumn("_valid", in_range()))
     grouped = votes.groupBy(*group_cols).agg(
         F.max("label").alias("label"),

@@ -10,11 +10,11 @@ constraints, so every weight is updated at once by projected gradient ascent:
 Each round is one Spark job.  The training rows of every group stay
 partitioned over the cluster; each task computes the kernel block between its
 rows and the group's training rows with NumPy and updates its rows' weights.
-The group's training matrix and the current weights travel as Spark broadcast
-variables, so this exact mode is limited to groups of at most
-``EXACT_MAX_TRAIN`` training rows; the limit is checked before anything is
-broadcast.  Larger groups use the landmark (Nystrom) mode of
-``tabvote.operators.landmarks``, which is linear in the row count.
+The rule is quadratic in a group's training rows, so a group is fitted on at most
+``max_fit_rows`` of them, the first in shuffle order.  Groups are fitted in waves
+whose training matrices and weights together stay small enough to broadcast; a
+group's model is the same whichever others are fitted with it.  The landmark
+(Nystrom) method of ``tabvote.operators.landmarks`` uses all rows.
 
 Prediction: decision_c(x) = sum over support rows of alpha_c y_c K(x, s);
 the class with the largest decision wins, the lowest class on ties.
@@ -29,14 +29,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabvote.functions.hashing import order_key
 from tabvote.operators import partials
+from tabvote.operators.ordering import smallest_per_group
 from tabvote.session import ship_package
 
-# Largest training set per group for the exact mode, and largest total over
-# the groups fitted together: their features and dual weights are broadcast
-# (16 features and 8 classes: under 2 MB per 10,000 rows).
-EXACT_MAX_TRAIN = 10_000
-EXACT_MAX_TOTAL = 200_000
+MAX_FIT_ROWS = 10_000   # training rows per group, the first in shuffle order
+WAVE_ROWS = 200_000     # training rows of the groups fitted side by side
 
 
 def kernel_block(A: np.ndarray, B: np.ndarray, gamma: float) -> np.ndarray:
@@ -96,15 +95,7 @@ class SVMModel:
 
 def collect_train_sets(rows: DataFrame, k_of: dict[str, int], group: str, id_col: str,
                        label: str = "label") -> dict[str, TrainSet]:
-    """Training rows per group, after checking every group against the limit."""
-    sizes = {r[group]: r["n"] for r in rows.groupBy(group).agg(F.count(F.lit(1)).alias("n"))
-             .collect()}
-    too_big = {g: n for g, n in sizes.items() if n > EXACT_MAX_TRAIN}
-    if too_big:
-        raise ValueError(f"exact SVM limited to {EXACT_MAX_TRAIN} training rows per group; "
-                         f"use the landmark mode for {sorted(too_big)}")
-    if sum(sizes.values()) > EXACT_MAX_TOTAL:
-        raise ValueError(f"exact SVM limited to {EXACT_MAX_TOTAL} training rows over all groups")
+    """Training rows per group as arrays, in id order."""
     table = rows.select(group, id_col, "features", label).toArrow()
     keys = np.asarray(table.column(group).to_numpy(zero_copy_only=False)).astype(str)
     all_ids = table.column(id_col).to_numpy().astype(np.int64)
@@ -138,7 +129,39 @@ def _max_row_sum(rows: DataFrame, train_b, gammas, group) -> dict[str, float]:
     return {r["grp"]: r["m"] for r in out.groupBy("grp").agg(F.max("m").alias("m")).collect()}
 
 
+def fit_waves(rows: DataFrame, max_fit_rows: int = MAX_FIT_ROWS, group: str = "dataset",
+              id_col: str = "specimen_id") -> list[DataFrame]:
+    """``rows`` cut to ``max_fit_rows`` per group and split into waves of whole groups."""
+    sizes = {r[group]: min(r["count"], max_fit_rows) for r in rows.groupBy(group).count().collect()}
+    if any(n == max_fit_rows for n in sizes.values()):
+        rows = smallest_per_group(rows.withColumn("_u", order_key(42, id_col)), [group],
+                                  ["_u", id_col], max_fit_rows).drop("_u", "rank").checkpoint()
+    waves, total = [[]], 0
+    for g, n in sorted(sizes.items(), key=lambda x: (x[1], str(x[0]))):
+        if total + n > WAVE_ROWS and waves[-1]:
+            waves.append([])
+            total = 0
+        waves[-1].append(g)
+        total += n
+    return [rows] if len(waves) == 1 else [rows.filter(F.col(group).isin(w)) for w in waves]
+
+
 def fit_exact(rows: DataFrame, k_of: dict[str, int], gamma: float | dict = 0.1,
+              cost: float | dict = 1.0, rounds: int = 100, group: str = "dataset",
+              id_col: str = "specimen_id", label: str = "label", max_fit_rows: int = MAX_FIT_ROWS):
+    """Dual weights per group after ``rounds`` rounds, for any number of groups.
+
+    Returns (train sets, alphas, gammas), see :func:`fit_wave`.
+    """
+    sets, alphas, gammas = {}, {}, {}
+    for wave in fit_waves(rows, max_fit_rows, group, id_col):
+        for whole, part in zip((sets, alphas, gammas),
+                               fit_wave(wave, k_of, gamma, cost, rounds, group, id_col, label)):
+            whole.update(part)
+    return sets, alphas, gammas
+
+
+def fit_wave(rows: DataFrame, k_of: dict[str, int], gamma: float | dict = 0.1,
               cost: float | dict = 1.0, rounds: int = 100, group: str = "dataset",
               id_col: str = "specimen_id", label: str = "label"):
     """Dual weights per group after ``rounds`` rounds, starting from zero.

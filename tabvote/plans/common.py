@@ -87,11 +87,15 @@ def class_counts(inp: SpecimenInputs) -> dict[str, int]:
             for r in inp.datasets.select("dataset", "n_classes").collect()}
 
 
+ROWS_PER_TASK = 500_000
+
+
 def training_rows(rows: DataFrame, id_col: str = "specimen_id") -> DataFrame:
     """Rows that an iterative fit scans many times.
 
-    Hash-partitioned by row id over the cluster's cores, so a dataset holding
-    most rows is still spread over every task, then checkpointed to the shared
+    Hash-partitioned by row id over the cluster's cores, or more tasks where these
+    would hold over ``ROWS_PER_TASK`` rows each, so a dataset holding most rows is
+    still spread over every task, then checkpointed to the shared
     checkpoint folder and kept in memory.  The checkpoint cuts the lineage: each
     of the hundreds of short jobs of a fit plans against a plain scan, and a
     lost executor's partitions are read back from the checkpoint instead of
@@ -99,6 +103,6 @@ def training_rows(rows: DataFrame, id_col: str = "specimen_id") -> DataFrame:
     """
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
-    parts = max(spark.sparkContext.defaultParallelism, 1)
+    parts = max(spark.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_TASK), 1)
     saved = rows.repartition(parts, id_col).checkpoint(eager=True)
     return saved.persist(StorageLevel.MEMORY_AND_DISK)

@@ -17,7 +17,8 @@ def first_rows_as_centroids(rows: DataFrame, inp: SpecimenInputs) -> DataFrame:
     """Per dataset, the features of its C valid rows with the smallest ids, as
     clusters 0..C-1 in id order (one row per dataset, for a broadcast join)."""
     firsts = smallest_per_group(rows.select("dataset", "specimen_id", "features", "n_classes"),
-                                ["dataset"], ["specimen_id"], "n_classes")
+                                ["dataset"], ["specimen_id"], "n_classes",
+                                most=max(class_counts(inp).values(), default=0))
     return (firsts.groupBy("dataset")
             .agg(F.sort_array(F.collect_list(F.struct("rank", "features"))).alias("_c"))
             .select("dataset", F.transform("_c", lambda s: s["features"]).alias("centroids")))

@@ -82,8 +82,7 @@ def write_csv(wide: DataFrame, target: str) -> str:
     """Write the wide table as CSV with a header row and no index column, as a
     new complete version of ``target`` (earlier versions stay readable)."""
     spark = wide.sparkSession
-    versions = store.list_versions(spark, target)
-    path = store.version_path(target, (versions[-1] + 1) if versions else 1)
+    path = store.next_version_path(spark, target)
     wide.select(*WIDE_COLUMNS).write.mode("errorifexists").option("header", True).csv(path)
     return path
 

@@ -25,8 +25,12 @@ def parsed_docs(docs: DataFrame) -> DataFrame:
     """doc_id, run_id, parsed flag and the parsed document ``j``."""
     j = F.from_json("body", DOC_SCHEMA,
                     {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    # Validity is judged on its own: a valid document may hold values the schema does not
+    # take (they become null), and the parser passes text after the document.
+    valid = F.try_parse_json("body").isNotNull() & F.rtrim(
+        F.translate("body", "\t\r\n", "   ")).endswith("}")
     return (docs.select("doc_id", "run_id", "file_path", "body", j.alias("j"))
-            .withColumn("parsed", F.col("j._corrupt").isNull()))
+            .withColumn("parsed", F.coalesce(valid, F.lit(False))))
 
 
 def accuracy_rows(parsed: DataFrame) -> DataFrame:

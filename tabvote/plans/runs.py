@@ -238,14 +238,14 @@ t AS (SELECT * FROM cur WHERE split = 'test'),
 sc AS (
   SELECT t.run_id, t.specimen_id, t.prediction AS class, sum(wn.num) AS score
   FROM t JOIN wn USING (run_id, member)
-  WHERE t.prediction IS NOT NULL AND t.prediction >= 0 AND t.prediction < t.n_classes
+  WHERE t.prediction IS NOT NULL AND t.prediction >= 0 AND t.prediction < t.n_classes AND wn.num > 0
   GROUP BY ALL),
 best AS (
   SELECT run_id, specimen_id, class FROM sc
   QUALIFY row_number() OVER (PARTITION BY run_id, specimen_id ORDER BY score DESC, class) = 1),
 specs AS (
   SELECT t.run_id, t.specimen_id, max(t.label) AS label
-  FROM t JOIN wn USING (run_id, member) GROUP BY ALL),
+  FROM t GROUP BY ALL),
 vote AS (
   SELECT specs.run_id, specs.specimen_id, specs.label, coalesce(best.class, 0)::INT AS prediction
   FROM specs LEFT JOIN best USING (run_id, specimen_id))

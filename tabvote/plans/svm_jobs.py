@@ -205,34 +205,8 @@ def landmark_maps(train: DataFrame, gamma, groups=None, count: int = LANDMARKS,
 
 def fit_svm_classifier(train: DataFrame, classes_of: dict[str, int], gamma=GAMMA, cost=COST,
                        rounds=ROUNDS, group="dataset") -> svm.SVMModel:
-    """Exact mode for groups of at most ``svm.EXACT_MAX_TRAIN`` training rows
-    (and at most ``svm.EXACT_MAX_TOTAL`` together), landmark mode for the
-    others; both give weighted support rows."""
-    sizes = {r[group]: r["n"] for r in train.groupBy(group).agg(F.count(F.lit(1)).alias("n"))
-             .collect()}
-    # Smallest groups first go exact while the broadcast stays within both
-    # limits; the others use landmarks.
-    large, total = set(), 0
-    for g, n in sorted(sizes.items(), key=lambda kv: (kv[1], kv[0])):
-        if n > svm.EXACT_MAX_TRAIN or total + n > svm.EXACT_MAX_TOTAL:
-            large.add(g)
-        else:
-            total += n
-    small_rows = train.filter(~F.col(group).isin(list(large))) if large else train
-    support, gammas = {}, {}
-    if len(large) < len(sizes):
-        sets, alphas, g_small = svm.fit_exact(small_rows, classes_of, gamma, cost, rounds,
-                                              group=group)
-        exact = svm.support_model(sets, alphas, g_small)
-        support.update(exact.support)
-        gammas.update(exact.gamma)
-    if large:
-        maps, ids = landmark_maps(train, gamma, large, group=group)
-        lin = landmarks.fit(train.filter(F.col(group).isin(list(large))), maps, classes_of,
-                            cost, rounds, group)
-        support.update(landmarks.as_support_rows(lin, ids))
-        gammas.update({g: m.gamma for g, m in maps.items()})
-    return svm.SVMModel(support, gammas)
+    """Weighted support rows of every group, by the exact rule at every size."""
+    return svm.support_model(*svm.fit_exact(train, classes_of, gamma, cost, rounds, group=group))
 
 
 def svm_classifier_eval(spark: SparkSession, folder: str) -> DataFrame:

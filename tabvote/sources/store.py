@@ -21,7 +21,8 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
 
 
-def list_versions(spark: SparkSession, base: str) -> list[int]:
+def list_versions(spark: SparkSession, base: str, unfinished: bool = False) -> list[int]:
+    """Numbers of the complete versions; with ``unfinished``, also of those a crash cut off."""
     fs, hpath = _fs(spark, base)
     if not fs.exists(hpath):
         return []
@@ -29,11 +30,17 @@ def list_versions(spark: SparkSession, base: str) -> list[int]:
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(PREFIX):
-            if fs.exists(status.getPath().suffix("/_SUCCESS")):
+            if unfinished or fs.exists(status.getPath().suffix("/_SUCCESS")):
                 out.append(int(name[len(PREFIX):]))
     return sorted(out)
 
 
+def next_version_path(spark: SparkSession, base: str) -> str:
+    """Path after the last version, complete or not, so an unfinished write blocks nothing."""
+    taken = list_versions(spark, base, unfinished=True)
+    return version_path(base, taken[-1] + 1 if taken else 1)
+
+
 def version_path(base: str, version: int) -> str:
     return f"{base.rstrip('/')}/{PREFIX}{version:08d}"
 
@@ -47,8 +54,7 @@ def read_latest(spark: SparkSession, base: str) -> DataFrame | None:
 
 def write_version(spark: SparkSession, base: str, df: DataFrame,
                   partition_by: list[str] | None = None) -> str:
-    versions = list_versions(spark, base)
-    path = version_path(base, (versions[-1] + 1) if versions else 1)
+    path = next_version_path(spark, base)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -44,9 +44,15 @@ def _run(stream: DataFrame, handler, checkpoint: str, name: str):
 
 def _write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a batch's output unless that batch already wrote it (a replayed
-    micro-batch finds the success marker and writes nothing)."""
+    micro-batch finds the success marker and writes nothing).
+
+    A folder that a crash left unfinished stays as it is and is never read; the
+    batch goes to a folder of its own beside it."""
     spark = df.sparkSession
-    if not store.marker_exists(spark, f"{path}/_SUCCESS"):
+    base, _, name = path.rpartition("/")
+    tries = [n for n in store.read_markers(spark, base) if n == name or n.startswith(f"{name}-try")]
+    if not any(store.marker_exists(spark, f"{base}/{n}/_SUCCESS") for n in tries):
+        path = f"{path}-try{len(tries)}" if tries else path
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -193,7 +199,10 @@ def specimen_stream_scoring(spark: SparkSession, folder: str, out_dir: str | Non
         _write_once(batch, f"{out}/predictions/batch={batch_id:09d}")
 
     _run(scored, handle, f"{out}/checkpoint", "specimen_stream_scoring")
-    return spark.read.parquet(f"{out}/predictions").select("specimen_id", "dataset", "prediction")
+    done = _completed(spark, f"{out}/predictions")
+    if not done:
+        return spark.createDataFrame([], "specimen_id bigint, dataset string, prediction int")
+    return spark.read.parquet(*done).select("specimen_id", "dataset", "prediction")
 
 
 LATE_LIMIT_HOURS = 6
@@ -237,17 +246,6 @@ def prediction_stream_accuracy(spark: SparkSession, folder: str, out_dir: str |
             .withColumn("accuracy", F.col("n_correct") / F.col("n")))
 
 
-def _applied_days(spark: SparkSession, batches: str) -> dict[str, str]:
-    """Days held by completed batch folders: {day: batch folder}."""
-    days = {}
-    for b in store.read_markers(spark, batches):
-        if store.marker_exists(spark, f"{batches}/{b}/_SUCCESS"):
-            for part in store.read_markers(spark, f"{batches}/{b}"):
-                if part.startswith("day="):
-                    days[part[len("day="):]] = b
-    return days
-
-
 def raw_lines_incremental_merge(spark: SparkSession, folder: str, out_dir: str | None = None
                                 ) -> DataFrame:
     """Merge feed lines into the labelled table by UTC day of loaded_at, then
@@ -256,9 +254,10 @@ def raw_lines_incremental_merge(spark: SparkSession, folder: str, out_dir: str |
     The table is kept merge-on-read.  Every day not yet applied gets a delta:
     its latest delivery per line (with the verdict) and its quarantined
     lines, written in one job, partitioned by day, into a new batch folder,
-    without reading or rewriting earlier data.  A batch folder's success
-    marker records the days it applied, so a rerun skips them and a run
-    stopped midway leaves no marker and is redone.  The current table is the
+    without reading or rewriting earlier data.  The number of lines applied
+    for each day is recorded afterwards: a rerun skips days whose count is
+    unchanged, a day with late lines is merged again, and so is a run stopped
+    midway.  The current table is the
     latest delivery per (file_path, line_no) over all deltas ("latest
     loaded_at, then larger line_id", which gives the same result whatever the
     order the days are combined in), compacted into a new version of
@@ -269,16 +268,21 @@ def raw_lines_incremental_merge(spark: SparkSession, folder: str, out_dir: str |
     lines = read_table(spark, folder, "feed_lines")
     datasets = dataset_dictionary(spark, folder)
     day = F.to_date(F.col("loaded_at").cast("timestamp"))
-    days = sorted(r["d"].isoformat() for r in lines.select(day.alias("d")).distinct().collect())
-    applied = _applied_days(spark, batches)
-    pending = [d for d in days if d not in applied]
+    # Lines may still land for a day already merged: its count then differs and the day is
+    # merged again, which changes nothing for the lines applied before.
+    landed = {r["d"].isoformat(): r["count"]
+              for r in lines.groupBy(day.alias("d")).count().where("d IS NOT NULL").collect()}
+    counts = store.read_latest(spark, f"{out}/applied")
+    applied = {r["day"]: r["n"] for r in counts.collect()} if counts is not None else {}
+    pending = sorted(d for d, n in landed.items() if applied.get(d) != n)
     if pending:
         batch = lines.filter(day.isin(pending)).withColumn("day", day.cast("string"))
         name = f"b={len(store.read_markers(spark, batches)) + 1:06d}"
         feed_delta(batch, datasets, extra_keys=("day",)).write.mode("errorifexists").partitionBy(
             "day", "kind").parquet(f"{batches}/{name}")
-    done = sorted(set(_applied_days(spark, batches).values()))
-    current = compact(spark, [f"{batches}/{b}" for b in done], f"{out}/current",
+        store.write_version(spark, f"{out}/applied", spark.createDataFrame(
+            sorted((applied | landed).items()), "day string, n bigint"))
+    current = compact(spark, _completed(spark, batches), f"{out}/current",
                       FEED_STATE_COLUMNS, FEED_KEY, FEED_ORDER)
     return accepted_lines(current, spark)
 
