@@ -15,6 +15,7 @@ import re
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +30,7 @@ from tabvote.sources.tables import read_table
 
 END_ID = 0
 FILE_BYTES = 24 << 20       # text that goes into one file, about
-CACHE_PIECES = 800_000      # pieces of text whose ids a worker remembers
+CACHE_PIECES = 1_000_000      # pieces of text whose ids a worker remembers
 _MASK = 0xA282EAD8
 _HEAD = struct.Struct("<QI")
 _INDEX = "file string, key long, offset long, length long, n_tokens long, part int, before long"
@@ -72,22 +73,34 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.known: dict[str, bytes] = {}
+        self.marks = dict(zip(",.", self._encode([",", "."])))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        code = "H" if self.kind == "<u2" else "I"
+        return [array(code, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: list[str]) -> dict[str, bytes]:
+        """Ids of new pieces; a comma or stop after a letter is a pre-token of its own, so the word before it serves both."""
+        marked = {p for p in pieces if p[-1:] in self.marks and p[-2:-1].isalpha()}
+        words = list({p[:-1] if p in marked else p for p in pieces} - self.known.keys())
+        codes = dict(zip(words, self._encode([" " + w for w in words])))
+        for p in marked:
+            stem = p[:-1]
+            codes[p] = (codes.get(stem) or self.known[stem]) + self.marks[p[-1]]
+        return codes
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian bytes."""
         pieces = [None if _UNSAFE.search(t) else t.split(" ") for t in texts]
         known = self.known
         fresh = list(set().union(*[p[1:] for p in pieces if p]) - known.keys())
-        codes = dict(zip(fresh, self._encode([" " + p for p in fresh])))
+        codes = self._learn(fresh)
         known.update(codes)
         heads = self._encode([t if parts is None else parts[0] for t, parts in zip(texts, pieces)])
         encoded = [head if parts is None else head + b"".join(map(known.__getitem__, parts[1:]))
                    for head, parts in zip(heads, pieces)]
         if len(known) > CACHE_PIECES:   # common pieces came early, so the late ones go
-            for p in fresh:
+            for p in codes:
                 del known[p]
         return encoded
 
