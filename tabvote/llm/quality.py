@@ -24,8 +24,7 @@ _INDEX_BITS = 24             # word positions beside a hash in one long: texts o
 
 def words_of(text: Column) -> Column:
     """The words of a text: runs of characters other than ASCII white space."""
-    spaced = F.translate(F.coalesce(text, F.lit("")), "\t\n\x0b\x0c\r", "     ")
-    return F.array_remove(F.split(spaced, " "), "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
 
 
 def windows_of(hashes: Column, size: int) -> Column:
@@ -66,7 +65,7 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     The hash of each word is left in ``__hashes``.
     """
     content = F.coalesce(F.col(text), F.lit(""))
-    lines = F.filter(F.split(content, "\n"), lambda x: F.length(F.translate(x, " \t\x0b\x0c\r", "")) > 0)
+    lines = F.filter(F.split(content, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     measured = (docs
                 .withColumn("__words", words_of(F.col(text)))
                 .withColumn("__lines", lines)
@@ -78,8 +77,8 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     return (measured
             .withColumns({
                 "n_words": n_words,
-                "word_chars": F.length(F.translate(content, " \t\n\x0b\x0c\r", "")).cast("long"),
-                "n_symbols": (F.length(content) - F.length(F.translate(content, "#*$%&|<>", ""))).cast("long"),
+                "word_chars": F.length(F.array_join("__words", "")).cast("long"),
+                "n_symbols": F.regexp_count(content, F.lit("[#*$%&|<>]")).cast("long"),
                 "n_dup_lines": (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long"),
                 "n_repeat_words": repeated})
             .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
