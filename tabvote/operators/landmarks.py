@@ -174,10 +174,3 @@ def predictions(rows: DataFrame, model: LinearModel, group: str = "dataset",
                     names=[id_col, group, "prediction"])
     return rows.select(id_col, group, "features").mapInArrow(
         run, f"{id_col} bigint, {group} string, prediction int")
-
-
-def as_support_rows(model: LinearModel, ids: dict[str, np.ndarray]):
-    """The model as weighted landmark rows: K(x, L) (P w) equals phi(x) w, so
-    the exact mode's prediction serves both modes."""
-    return {g: (ids[g], m.landmarks, m.projection @ model.weights[g])
-            for g, m in model.maps.items()}

@@ -104,17 +104,14 @@ def test_results_do_not_depend_on_partitioning(table):
         assert np.allclose(one[g].W1, seven[g].W1, atol=1e-12)
 
 
-def test_large_groups_fall_back_to_landmarks(table, monkeypatch):
+def test_groups_above_the_bound_are_fitted_on_a_part(table):
     df, data = table
     classes = {g: int(y.max()) + 1 for g, (_, y) in data.items()}
-    monkeypatch.setattr(svm, "EXACT_MAX_TRAIN", 50)
-    model = svm_jobs.fit_svm_classifier(df, classes)
-    # Group a (60 rows) is over the limit: its support rows are its landmarks.
-    assert len(model.support["a"][0]) == 60
+    model = svm.support_model(*svm.fit_exact(df, classes, max_fit_rows=50))
+    assert 0 < len(model.support["a"][0]) <= 50
     pred = {r["specimen_id"]: r["prediction"] for r in svm.decisions(df, model).collect()}
     labels = {r["specimen_id"]: r["label"] for r in df.collect()}
-    acc = np.mean([pred[i] == labels[i] for i in labels])
-    assert acc > 0.8
+    assert np.mean([pred[i] == labels[i] for i in labels]) > 0.8
 
 
 def test_landmark_map_reproduces_the_kernel_on_landmarks():
