@@ -32,6 +32,7 @@ END_ID = 0
 FILE_BYTES = 24 << 20       # text that goes into one file, about
 CACHE_PIECES = 1_000_000      # pieces of text whose ids a worker remembers
 _MASK = 0xA282EAD8
+_NO_KEY = -2 ** 63          # stands for a null key
 _HEAD = struct.Struct("<QI")
 _INDEX = "file string, key long, offset long, length long, n_tokens long, part int, before long"
 # White space in which a cut before a space could change the pieces the tokenizer sees.
@@ -49,7 +50,7 @@ def frame(payload: bytes) -> bytes:
     return b"".join([length, struct.pack("<I", masked_checksum(length)), payload, struct.pack("<I", masked_checksum(payload))])
 
 
-def read_record(data: bytes) -> tuple[int | None, np.ndarray]:
+def read_record(data: bytes) -> tuple[int, np.ndarray]:
     """Key and ids of one framed record; raises ValueError if it is damaged."""
     length, check = _HEAD.unpack_from(data)
     payload = data[_HEAD.size:_HEAD.size + length]
@@ -148,11 +149,11 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, key: str = "doc_
     """Writes ``docs`` in ascending key order and returns the index (file, key, offset, length, n_tokens, start).
 
     ``start`` counts the ids of all records before.  Every row gives a record, a
-    repeated row one each; a null text has only the end id.  Keys must not be null.
+    repeated row one each; a null text has only the end id.  Null keys come first, stored as -2**63.
     Files go to ``folder``/data and the index to ``folder``/index, which must be new.
     """
     spark = docs.sparkSession
-    source = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    source = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(_NO_KEY)).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ordered = source.repartitionByRange(max(1, -(-size // FILE_BYTES)), "key").sortWithinPartitions("key", "text")
     ordered.mapInArrow(lambda b: _write(b, tokenizer, f"{folder}/data"), _INDEX).write.parquet(f"{folder}/index")
@@ -173,7 +174,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 store, path = _open(file)
                 name, source = file, store.open_input_file(path)
             key, ids = read_record(source.read_at(length, offset))
-            rows.append((key, start, len(ids), zlib.crc32(ids.astype("<u4").tobytes())))
+            rows.append((None if key == _NO_KEY else key, start, len(ids), zlib.crc32(ids.astype("<u4").tobytes())))
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (list(zip(*rows)) or [()] * 4)],
                                          ["key", "start", "n_tokens", "ids_crc32"])
 
