@@ -72,13 +72,14 @@ def _collect_by_group(df: DataFrame, group: str) -> dict:
 
 def seed(rows: DataFrame, k_of: dict[str, int], width: int, seed_value=42,
          id_col: str = "specimen_id", group: str = "dataset",
-         features: str = "features") -> dict[str, list[tuple[int, np.ndarray]]]:
+         features: str = "features",
+         allow_fewer: bool = False) -> dict[str, list[tuple[int, np.ndarray]]]:
     """k-means++ seeds per group: a list of (row id, centroid).
 
     Round 0 takes the row with the smallest u(seed,'seed',0,id); round r the
     row with the smallest -ln(u(seed,'seed',r,id))/d2 among rows with d2 > 0,
     ties to the smaller id.  A group with fewer than k distinct points is left
-    out.  Each round is one aggregate job over all groups.
+    out, or with ``allow_fewer`` gets one seed per distinct point.  Each round is one aggregate job over all groups.
     """
     spark = rows.sparkSession
     u0 = hashed_uniform(seed_value, "seed", 0, F.col(id_col))
@@ -91,7 +92,7 @@ def seed(rows: DataFrame, k_of: dict[str, int], width: int, seed_value=42,
             chosen[r[group]] = [(int(r["_m"]["id"]), np.array(r["_m"]["f"], dtype=float))]
     k_max = max(k_of.values(), default=0)
     for rnd in range(1, k_max):
-        active = {g: s for g, s in chosen.items() if k_of[g] > rnd}
+        active = {g: s for g, s in chosen.items() if k_of[g] > rnd and len(s) == rnd}
         if not active:
             break
         table = centroid_table(spark, {g: np.array([c for _, c in s]) for g, s in active.items()},
@@ -107,7 +108,7 @@ def seed(rows: DataFrame, k_of: dict[str, int], width: int, seed_value=42,
         for g in active:
             if g in found:
                 chosen[g].append((int(found[g]["id"]), np.array(found[g]["f"], dtype=float)))
-            else:
+            elif not allow_fewer:
                 del chosen[g]  # fewer than k distinct points
     return chosen
 
@@ -152,14 +153,15 @@ def lloyd_step(rows: DataFrame, centroids: dict[str, np.ndarray], width: int,
 
 def fit(rows: DataFrame, k_of: dict[str, int], width: int, max_iter: int | dict = 100,
         tol: float | dict = 1e-4, seed_value=42, id_col: str = "specimen_id",
-        group: str = "dataset", features: str = "features") -> KMeansModel:
+        group: str = "dataset", features: str = "features",
+        allow_fewer: bool = False) -> KMeansModel:
     """Seed, then alternate assign and update until a group's move is below
     ``tol`` (that round still counts) or ``max_iter`` rounds have run.
 
     ``max_iter`` and ``tol`` may be per-group dicts.  Groups that have
     converged leave the loop, so later rounds scan only the others.
     """
-    seeds = seed(rows, k_of, width, seed_value, id_col, group, features)
+    seeds = seed(rows, k_of, width, seed_value, id_col, group, features, allow_fewer)
     cent = {g: np.array([c for _, c in s]) for g, s in seeds.items()}
     cap = max_iter if isinstance(max_iter, dict) else {g: max_iter for g in cent}
     tols = tol if isinstance(tol, dict) else {g: tol for g in cent}

@@ -18,18 +18,24 @@ def with_dictionary(specimens: DataFrame, datasets: DataFrame) -> DataFrame:
         datasets.select("dataset", "n_features", "n_classes", "class_names"), "dataset")
 
 
-def invalid_reason() -> Column:
-    """The first failed check, or null for a valid row."""
+def features_reason() -> Column:
+    """The first failed check of the features alone, or null when they can be scored."""
     feats = F.col("features")
     return (
         F.when(feats.isNull(), F.lit("null_features"))
         .when(F.exists(feats, lambda x: x.isNull() | F.isnan(x)), F.lit("null_element"))
         .when(F.size(feats) != F.col("n_features"), F.lit("wrong_length"))
-        .when(F.col("label").isNull() | (F.col("label") < 0)
-              | (F.col("label") >= F.col("n_classes")), F.lit("bad_label"))
     )
 
 
+def invalid_reason() -> Column:
+    """The first failed check, or null for a valid row."""
+    return F.coalesce(
+        features_reason(),
+        F.when(F.col("label").isNull() | (F.col("label") < 0)
+              | (F.col("label") >= F.col("n_classes")), F.lit("bad_label")))
+
+
 def valid_specimens(specimens: DataFrame, datasets: DataFrame) -> DataFrame:
     """Valid rows only: specimen_id, dataset, features, label, n_features, n_classes
     and any other specimen columns."""

@@ -45,6 +45,17 @@ def split_valid(inp: SpecimenInputs, seed=42, train_ratio=0.8) -> DataFrame:
     return shuffle_split(inp.valid(), seed, train_ratio)
 
 
+def standardize_by_train(rows: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
+    """Rows (with ``split``) scaled by their dataset's train rows, and the statistics.
+
+    The statistics, one row per dataset, are computed once and kept as a local
+    table, so a saved copy scales later rows to exactly the same values.
+    """
+    stats = fit_standardizer(rows.filter(F.col("split") == "train"), ["dataset"], width)
+    stats = rows.sparkSession.createDataFrame(stats.collect(), stats.schema)
+    return apply_standardizer(rows, stats, ["dataset"], width), stats
+
+
 def train_standardized(inp: SpecimenInputs, seed=42, train_ratio=0.8,
                        split: DataFrame | None = None) -> DataFrame:
     """Valid rows with their split, standardized with train-only statistics."""

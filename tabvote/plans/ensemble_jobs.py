@@ -17,10 +17,11 @@ from tabvote.operators.metrics import scorecard
 from tabvote.operators.ordering import positional_split, shuffle_split
 from tabvote.operators.scaling import (apply_minmax, apply_standardizer, fit_minmax,
                                        fit_standardizer, gaussian_augment)
-from tabvote.operators.validate import quarantine_rows
+from tabvote.operators.validate import features_reason, quarantine_rows, with_dictionary
 from tabvote.plans import kmeans_jobs, svm_jobs
 from tabvote.plans import runs as runs_plan
-from tabvote.plans.common import SpecimenInputs, specimen_inputs, train_standardized, training_rows
+from tabvote.plans.common import (SpecimenInputs, specimen_inputs, split_valid,
+                                  standardize_by_train, train_standardized, training_rows)
 from tabvote.session import fresh_dir, ship_package
 from tabvote.sources import store
 
@@ -36,6 +37,7 @@ class FittedEnsemble:
     lookup: DataFrame     # group, class_of
     k_max: int
     weights: DataFrame | None = None
+    scaler: DataFrame | None = None   # group, mean, std of the raw training features
 
     def save(self, path: str, group: str = "dataset") -> None:
         """Write the models as tables under ``path`` (one folder per part)."""
@@ -50,6 +52,7 @@ class FittedEnsemble:
         parts = [(g, ids, X, W) for g, (ids, X, W) in self.svm_model.support.items() if len(ids)]
         table = pa.table({
             group: pa.array([g for g, ids, _, _ in parts for _ in ids], pa.string()),
+            "place": pa.array([i for _, ids, _, _ in parts for i in range(len(ids))], pa.int64()),
             "specimen_id": pa.array(np.concatenate([ids for _, ids, _, _ in parts])
                                     if parts else [], pa.int64()),
             "features": pa.array([list(x) for _, _, X, _ in parts for x in X],
@@ -61,6 +64,8 @@ class FittedEnsemble:
         spark.createDataFrame(table).write.mode("errorifexists").parquet(f"{path}/svm")
         if self.weights is not None:
             self.weights.write.mode("errorifexists").parquet(f"{path}/weights")
+        if self.scaler is not None:
+            self.scaler.write.mode("errorifexists").parquet(f"{path}/scaler")
 
 
 def load_ensemble(spark: SparkSession, path: str, group: str = "dataset") -> FittedEnsemble:
@@ -82,17 +87,24 @@ def load_ensemble(spark: SparkSession, path: str, group: str = "dataset") -> Fit
         fitted[g] = mlp.Net(arrs["W1"], arrs["b1"], arrs["W2"], arrs["b2"])
     sup: dict[str, list] = {}
     gam: dict[str, float] = {}
-    for r in spark.read.parquet(f"{path}/svm").collect():
+    # Support rows come back in their first order, so that kernel sums are the same.
+    for r in spark.read.parquet(f"{path}/svm").orderBy(group, "place").collect():
         sup.setdefault(r[group], []).append(r)
         gam[r[group]] = r["gamma"]
     model = svm.SVMModel({g: (np.array([r["specimen_id"] for r in rs], dtype=np.int64),
                               np.array([r["features"] for r in rs], dtype=float),
                               np.array([r["alpha_y"] for r in rs], dtype=float))
                           for g, rs in sup.items()}, gam)
-    k_max = max((len(r["centroids"]) for r in km.select("centroids").collect()), default=1)
+    k_max = 1
+    for r in km.select(group, F.size("centroids").alias("k")).collect():
+        k_max = max(k_max, r["k"])
+        # A fitted group without support rows has only zero decisions, hence class 0.
+        model.support.setdefault(r[group], (np.zeros(0, np.int64), np.zeros((0, 0)), np.zeros((0, 0))))
     weights = spark.read.parquet(f"{path}/weights")
+    scaler = (spark.read.parquet(f"{path}/scaler") if store.marker_exists(spark, f"{path}/scaler")
+              else None)
     return FittedEnsemble(fitted, model, km.select(group, "centroids"),
-                          km.select(group, "class_of"), k_max, weights)
+                          km.select(group, "class_of"), k_max, weights, scaler)
 
 
 def dims_of(inp: SpecimenInputs) -> dict[str, tuple[int, int]]:
@@ -108,11 +120,12 @@ def _per_group(value, groups):
 def fit_members(train: DataFrame, width: int, dims: dict[str, tuple[int, int]], *, k_of=None,
                 hidden=8, epochs=100, rate=0.1, gamma=0.1, cost=1.0, svm_rounds=100,
                 max_iter=100, tol=1e-4, seed=42, kmeans_seed=None,
-                group="dataset") -> FittedEnsemble:
+                group="dataset", allow_fewer=True) -> FittedEnsemble:
     """Fit the three members on ``train`` (persisted rows) for every group.
 
     ``dims`` gives each group's (feature count, class count); every other
-    parameter is one value for all groups or a dict by group.
+    parameter is one value for all groups or a dict by group.  ``allow_fewer``
+    is that of :func:`kmeans_jobs.fit_kmeans_classifier`.
     """
     classes = {g: c for g, (_, c) in dims.items()}
     k_of = k_of or classes
@@ -123,7 +136,7 @@ def fit_members(train: DataFrame, width: int, dims: dict[str, tuple[int, int]],
     # they run side by side: Spark schedules jobs from several threads at once.
     with ThreadPoolExecutor(max_workers=3) as pool:
         km = pool.submit(kmeans_jobs.fit_kmeans_classifier, train, width, k_of, max_iter, tol,
-                         km_seed, group)
+                         km_seed, group, allow_fewer)
         nn = pool.submit(mlp.fit, train, nets0, epochs, rate, group)
         sv = pool.submit(svm_jobs.fit_svm_classifier, train, classes, gamma, cost, svm_rounds,
                          group)
@@ -221,8 +234,11 @@ def ensemble_train_evaluate(spark: SparkSession, folder: str, out_dir: str | Non
     inp = specimen_inputs(spark, folder)
     quarantine_rows(inp.specimens, inp.datasets).write.mode("errorifexists").parquet(
         f"{out}/quarantine")
-    rows = training_rows(train_standardized(inp))
-    fe = fit_members(rows.filter(F.col("split") == "train"), inp.width, dims_of(inp))
+    scaled, stats = standardize_by_train(split_valid(inp), inp.width)
+    rows = training_rows(scaled)
+    fe = fit_members(rows.filter(F.col("split") == "train"), inp.width, dims_of(inp),
+                     allow_fewer=False)
+    fe.scaler = stats
     test = evaluate(spark, rows, inp.width, inp.max_classes, fe, out)
     fe.save(f"{out}/models")
     metrics = scorecard(long_predictions(test, ["dataset", "specimen_id"]), ["dataset", "model"])
@@ -242,15 +258,42 @@ def ensemble_fit_predict(spark: SparkSession, folder: str, out_dir: str | None =
     predictions; the fitted models and weights are saved for later scoring."""
     out = out_dir or fresh_dir(spark, "ensemble_fit_predict")
     inp = specimen_inputs(spark, folder)
-    rows = training_rows(train_standardized(inp))
+    scaled, stats = standardize_by_train(split_valid(inp), inp.width)
+    rows = training_rows(scaled)
     fe = fit_members(rows.filter(F.col("split") == "train"), inp.width, dims_of(inp))
+    fe.scaler = stats
     test = evaluate(spark, rows, inp.width, inp.max_classes, fe, out)
     fe.save(f"{out}/models")
     rows.unpersist()
-    rows.unpersist()
     return test.select("specimen_id", "dataset", "label", *MODELS)
 
 
+def score_specimens(spark: SparkSession, inp: SpecimenInputs, fe: FittedEnsemble) -> DataFrame:
+    """Member and ensemble predictions of a fitted ensemble for raw specimens.
+
+    Every specimen whose features can be scored gets a row if its dataset has a
+    model; labels play no part."""
+    usable = with_dictionary(inp.specimens, inp.datasets).filter(features_reason().isNull())
+    scaled = apply_standardizer(usable, fe.scaler, ["dataset"], inp.width)
+    wide = member_predictions(
+        scaled.select("specimen_id", "dataset", "features", "label", "n_classes"), fe, inp.width)
+    return ensemble.vote(wide, fe.weights, inp.max_classes).select(
+        "specimen_id", "dataset", "label", *MODELS)
+
+
+def model_scoring_from_saved(spark: SparkSession, folder: str, models: str | None = None
+                             ) -> DataFrame:
+    """Score all specimens with the ensembles saved under ``models``, without refitting.
+
+    ``models`` is the ``models`` folder that :func:`ensemble_fit_predict` writes;
+    when not given, that job runs first."""
+    if models is None:
+        out = fresh_dir(spark, "model_scoring_from_saved")
+        ensemble_fit_predict(spark, folder, out)
+        models = f"{out}/models"
+    return score_specimens(spark, specimen_inputs(spark, folder), load_ensemble(spark, models))
+
+
 FLOORS = {"svm": 0.80, "network": 0.80, "kmeans": 0.70, "ensemble": 0.85}
 
 
@@ -333,9 +376,9 @@ def ensemble_score_new_rows(spark: SparkSession, folder: str, out_dir: str | Non
     """Fit on valid specimens measured before ``cutoff`` (UTC) and score every
     valid specimen measured at or after it.
 
-    Writes the fitted models per dataset and appends the predictions to a
-    table partitioned by dataset, under ``out_dir`` (a fresh folder when not
-    given); returns this run's predictions.
+    Writes the fitted models as a new version and appends the predictions to a
+    table partitioned by run and dataset, under ``out_dir`` (a fresh folder when
+    not given); returns this run's predictions.
     """
     out = out_dir or fresh_dir(spark, "ensemble_score_new_rows")
     inp = specimen_inputs(spark, folder)
@@ -343,14 +386,16 @@ def ensemble_score_new_rows(spark: SparkSession, folder: str, out_dir: str | Non
     cut = F.to_timestamp(F.lit(cutoff))
     rows = (inp.valid().filter(when.isNotNull())
             .withColumn("split", F.when(when < cut, F.lit("train")).otherwise(F.lit("test"))))
-    stats = fit_standardizer(rows.filter(F.col("split") == "train"), ["dataset"], inp.width)
-    data = training_rows(apply_standardizer(rows, stats, ["dataset"], inp.width))
+    scaled, stats = standardize_by_train(rows, inp.width)
+    data = training_rows(scaled)
     fe = fit_members(data.filter(F.col("split") == "train"), inp.width, dims_of(inp))
+    fe.scaler = stats
     scored = evaluate(spark, data, inp.width, inp.max_classes, fe, None)
-    fe.save(f"{out}/models")
+    fe.save(store.next_version_path(spark, f"{out}/models"))
     preds = scored.select("specimen_id", "dataset", "label", *MODELS)
+    path = store.write_version(spark, f"{out}/predictions", preds, ["dataset"])
     data.unpersist()
-    return store.append(spark, f"{out}/predictions", preds, partition_by=["dataset"]).select(
+    return spark.read.schema(preds.schema).parquet(path).select(
         "specimen_id", "dataset", "label", *MODELS)
 
 

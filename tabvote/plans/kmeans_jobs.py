@@ -141,9 +141,13 @@ def split_sizes(rows: DataFrame) -> DataFrame:
 
 
 def fit_kmeans_classifier(train: DataFrame, width: int, k_of: dict[str, int], max_iter=100,
-                          tol=1e-4, seed_value=42, group="dataset"):
-    """Fitted centroids and their class lookup, both as small tables."""
-    model = kmeans.fit(train, k_of, width, max_iter, tol, seed_value, group=group)
+                          tol=1e-4, seed_value=42, group="dataset", allow_fewer=True):
+    """Fitted centroids and their class lookup, both as small tables.
+
+    A group with fewer distinct points than clusters gets one cluster per point;
+    without ``allow_fewer`` it gets no model."""
+    model = kmeans.fit(train, k_of, width, max_iter, tol, seed_value, group=group,
+                       allow_fewer=allow_fewer)
     table = model.table(train.sparkSession, group)
     k_max = max([len(c) for c in model.centroids.values()], default=1)
     assigned = kmeans.with_assignment(train, table, k_max, width, group)

@@ -21,21 +21,21 @@ DOC_SCHEMA = ("accuracy map<string,double>, "
 HISTORY = ("accuracy", "val_accuracy", "loss", "val_loss")
 
 
-def parsed_docs(docs: DataFrame) -> DataFrame:
-    """doc_id, run_id, parsed flag and the parsed document ``j``."""
+def parsed_docs(docs: DataFrame, *extra: str) -> DataFrame:
+    """doc_id, run_id, parsed flag, the parsed document ``j`` and ``extra`` columns."""
     j = F.from_json("body", DOC_SCHEMA,
                     {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
     # Validity is judged on its own: a valid document may hold values the schema does not
     # take (they become null), and the parser passes text after the document.
     valid = F.try_parse_json("body").isNotNull() & F.rtrim(
         F.translate("body", "\t\r\n", "   ")).endswith("}")
-    return (docs.select("doc_id", "run_id", "file_path", "body", j.alias("j"))
+    return (docs.select("doc_id", "run_id", "file_path", "body", *extra, j.alias("j"))
             .withColumn("parsed", F.coalesce(valid, F.lit(False))))
 
 
-def accuracy_rows(parsed: DataFrame) -> DataFrame:
+def accuracy_rows(parsed: DataFrame, *extra: str) -> DataFrame:
     return (parsed.filter("parsed")
-            .select("doc_id", "run_id", F.explode("j.accuracy").alias("classifier", "accuracy")))
+            .select("doc_id", "run_id", *extra, F.explode("j.accuracy").alias("classifier", "accuracy")))
 
 
 def confusion_cells(parsed: DataFrame) -> DataFrame:

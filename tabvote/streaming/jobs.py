@@ -163,26 +163,28 @@ MODEL_CUTOFF = "2026-03-01 00:00:00"
 
 def fit_scoring_model(spark: SparkSession, folder: str, cutoff: str = MODEL_CUTOFF):
     """The fixed k-means classifier per dataset, with its standardization,
-    fitted on valid rows measured before ``cutoff``; all parts are small
-    local tables, so a stream joins them by broadcast."""
+    fitted on valid rows measured before ``cutoff``: one row per dataset, so a
+    stream joins it by broadcast."""
     inp = specimen_inputs(spark, folder)
     when = F.col("measured_at").cast("timestamp")
     train = inp.valid().filter(when < F.to_timestamp(F.lit(cutoff)))
     stats = fit_standardizer(train, ["dataset"], inp.width)
     rows = training_rows(apply_standardizer(train, stats, ["dataset"], inp.width))
-    centroids, lookup, k_max = fit_kmeans_classifier(rows, inp.width, class_counts(inp))
-    model = tuple(spark.createDataFrame(t.collect(), t.schema) for t in (stats, centroids, lookup))
+    centroids, lookup, _ = fit_kmeans_classifier(rows, inp.width, class_counts(inp),
+                                                 allow_fewer=False)
+    model = stats.join(centroids, "dataset").join(lookup, "dataset")
+    model = spark.createDataFrame(model.collect(), model.schema)
     rows.unpersist()
-    return inp, model, k_max
+    return model
 
 
-def score_rows(specimens_df: DataFrame, inp, model, k_max: int) -> DataFrame:
+def score_rows(specimens_df: DataFrame, inp, model: DataFrame) -> DataFrame:
     """Valid rows of a static or streaming specimens table, standardized with
     the model's statistics and labelled with the nearest centroid's class."""
-    stats, centroids, lookup = model
     valid = valid_specimens(specimens_df, inp.datasets)
-    scaled = apply_standardizer(valid, stats, ["dataset"], inp.width)
-    return kmeans.predict(scaled, centroids, lookup, k_max, inp.width).select(
+    scaled = apply_standardizer(valid, model.select("dataset", "mean", "std"), ["dataset"], inp.width)
+    return kmeans.predict(scaled, model.select("dataset", "centroids"),
+                          model.select("dataset", "class_of"), inp.max_classes, inp.width).select(
         "specimen_id", "dataset", "prediction")
 
 
@@ -190,10 +192,14 @@ def specimen_stream_scoring(spark: SparkSession, folder: str, out_dir: str | Non
                             cutoff: str = MODEL_CUTOFF) -> DataFrame:
     """Score specimens as they stream in with a fixed k-means classifier per
     dataset, fitted (with its standardization) on valid rows measured before
-    ``cutoff``.  Predictions are appended to a table, one file set per batch."""
+    ``cutoff``.  Predictions are appended to a table, one file set per batch.  The
+    model is saved under ``out_dir``, and a restart goes on with it."""
     out = out_dir or fresh_dir(spark, "specimen_stream_scoring")
-    inp, model, k_max = fit_scoring_model(spark, folder, cutoff)
-    scored = score_rows(read_stream(spark, folder, "specimens"), inp, model, k_max)
+    model = store.read_latest(spark, f"{out}/model")
+    if model is None:
+        store.write_version(spark, f"{out}/model", fit_scoring_model(spark, folder, cutoff))
+        model = store.read_latest(spark, f"{out}/model")
+    scored = score_rows(read_stream(spark, folder, "specimens"), specimen_inputs(spark, folder), model)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_once(batch, f"{out}/predictions/batch={batch_id:09d}")

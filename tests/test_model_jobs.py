@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabvote.functions import hashed_uniform_py
 from tabvote.operators import mlp
 from tabvote.plans import ensemble_jobs, kmeans_jobs, mlp_jobs, specimens, svm_jobs
+from tabvote.plans.common import specimen_inputs
 from tabvote.streaming import jobs as streaming
 
 
@@ -162,25 +163,32 @@ def test_quality_gate_flags(spark, sf001):
 def test_stream_scoring_equals_scoring_the_table(spark, sf001):
     streamed = {r["specimen_id"]: r["prediction"]
                 for r in streaming.specimen_stream_scoring(spark, sf001).collect()}
-    inp, model, k_max = streaming.fit_scoring_model(spark, sf001)
+    model = streaming.fit_scoring_model(spark, sf001)
     table = spark.read.parquet(f"{sf001}/specimens.parquet")
     at_once = {r["specimen_id"]: r["prediction"]
-               for r in streaming.score_rows(table, inp, model, k_max).collect()}
+               for r in streaming.score_rows(table, specimen_inputs(spark, sf001), model).collect()}
     assert streamed == at_once and len(streamed) > 0
 
 
 def test_saved_models_reproduce_the_predictions(spark, sf001, tmp_path):
-    from tabvote.operators import ensemble
-    from tabvote.plans.common import specimen_inputs, train_standardized
     out = str(tmp_path / "fit")
-    preds = {r["specimen_id"]: r for r in ensemble_jobs.ensemble_fit_predict(spark, sf001, out).collect()}
-    fe = ensemble_jobs.load_ensemble(spark, f"{out}/models")
-    inp = specimen_inputs(spark, sf001)
-    test = train_standardized(inp).filter(F.col("split") == "test")
-    wide = ensemble_jobs.member_predictions(test, fe, inp.width)
-    again = ensemble.vote(wide, fe.weights, inp.max_classes).collect()
-    assert len(again) == len(preds)
-    for r in again:
-        p = preds[r["specimen_id"]]
-        assert (r["svm"], r["network"], r["kmeans"], r["ensemble"]) == (
-            p["svm"], p["network"], p["kmeans"], p["ensemble"])
+    fitted = {r["specimen_id"]: r for r in ensemble_jobs.ensemble_fit_predict(spark, sf001, out).collect()}
+    saved = {r["specimen_id"]: r for r in
+             ensemble_jobs.model_scoring_from_saved(spark, sf001, f"{out}/models").collect()}
+    split = {r["specimen_id"]: r for r in specimens.train_test_split(spark, sf001).collect()}
+    modelled = {r["dataset"] for r in split.values() if r["split"] == "train"}
+    # Datasets with fewer distinct points than classes are scored too.
+    assert {i for i, r in split.items() if r["split"] == "test" and r["dataset"] in modelled} == set(fitted)
+    assert {i for i, r in split.items() if r["dataset"] in modelled} <= set(saved)
+    assert all(saved[i] == r for i, r in fitted.items())
+
+
+def test_new_rows_are_all_scored_and_runs_add_up(spark, sf001, tmp_path):
+    valid = specimen_inputs(spark, sf001).valid().where("measured_at IS NOT NULL")
+    before = F.col("measured_at") < ensemble_jobs.SCORING_CUTOFF
+    want = {r[0] for r in valid.where(~before).join(
+        valid.where(before).select("dataset").distinct(), "dataset").select("specimen_id").collect()}
+    runs = [sorted(ensemble_jobs.ensemble_score_new_rows(spark, sf001, str(tmp_path)).collect())
+            for _ in range(2)]
+    assert runs[0] == runs[1] and {r["specimen_id"] for r in runs[0]} == want
+    assert spark.read.parquet(f"{tmp_path}/predictions").count() == 2 * len(want)
