@@ -150,8 +150,11 @@ def test_flagship_beats_the_commonest_label_and_predictions_agree(spark, sf001):
     preds = ensemble_jobs.ensemble_fit_predict(spark, sf001)
     acc = (preds.groupBy("dataset")
            .agg(F.avg((F.col("ensemble") == F.col("label")).cast("double")).alias("a")).collect())
-    for r in acc:
-        assert r["a"] == pytest.approx(result[r["dataset"]]["ensemble_accuracy"], abs=1e-12)
+    by = {r["dataset"]: r["a"] for r in acc}
+    # The evaluation leaves out datasets with fewer distinct points than classes; predictions do not.
+    assert set(result) <= set(by)
+    for g, r in result.items():
+        assert by[g] == pytest.approx(r["ensemble_accuracy"], abs=1e-12)
 
 
 def test_quality_gate_flags(spark, sf001):
