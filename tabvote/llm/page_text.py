@@ -2,11 +2,12 @@
 
 The DOMs of a host's pages are merged: elements with the same path of tags and
 classes are one node.  A node matters when its content differs from page to page
-(entropy near 1) and does not when the host repeats it.  Blocks under nodes of low
-importance are removed, as are elements whose tag or class says what they are:
-menus, headers, footers, sidebars, notices, adverts, forms and comments.  Text
-inside an article element counts as important from the start, so copies of one
-article on a host do not remove each other.
+(entropy near 1) and does not when the host repeats it.  The text an element holds
+itself is a leaf of its own, so repeated text goes without what lies below or beside
+it, and a branch goes only when all its leaves do.  Elements whose tag or class says
+what they are go too: menus, headers, footers, sidebars, notices, adverts, forms and
+comments.  Text inside an article element counts as important from the start, so
+copies of one article on a host do not remove each other.
 """
 
 from __future__ import annotations
@@ -143,10 +144,10 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
         for source, paths in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-            blocks, low = page_blocks(source), tuple(paths or ())
+            blocks, low = page_blocks(source), frozenset(paths or ())
             if any(b.article for b in blocks):
                 blocks = [b for b in blocks if b.article]
-            texts.append("\n".join(b.text for b in blocks if b.article or not b.path.startswith(low)))
+            texts.append("\n".join(b.text for b in blocks if b.article or b.path not in low))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["id", "url", "text"])
 
 
