@@ -6,8 +6,8 @@ classes are one node.  A node matters when its content differs from page to page
 itself is a leaf of its own, so repeated text goes without what lies below or beside
 it, and a branch goes only when all its leaves do.  Elements whose tag or class says
 what they are go too: menus, headers, footers, sidebars, notices, adverts, forms and
-comments.  Text inside an article element counts as important from the start, so
-copies of one article on a host do not remove each other.
+comments.  Pages of a host with the same text count once, so copies of one article
+do not make it look repeated.
 """
 
 from __future__ import annotations
@@ -18,12 +18,13 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabvote.sources.tables import checked_broadcast, read_table
 
-MIN_PAGES = 8            # pages a node must occur on before its entropy says anything
+MIN_PAGES = 8            # different pages a node must occur on before its entropy says anything
 MIN_IMPORTANCE = 0.3     # share of the entropy that all-different content would have
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
@@ -43,11 +44,10 @@ _SIDE = re.compile(
 
 
 class Block(NamedTuple):
-    """A block of text, its node in the style tree and whether it is in an article."""
+    """A block of text and its node in the style tree."""
 
     path: str
     text: str
-    article: bool
 
 
 def page_blocks(source: str | None) -> list[Block]:
@@ -58,21 +58,21 @@ def page_blocks(source: str | None) -> list[Block]:
     """
     source = source or ""
     found: list[Block] = []
-    open_tags: list[tuple[str, str, bool, bool]] = []   # tag, path, hidden, in an article
+    open_tags: list[tuple[str, str, bool]] = []   # tag, path, hidden
     pieces: list[str] = []
-    at, path, hidden, article = 0, "", False, False
+    at, path, hidden = 0, "", False
 
     def finish() -> None:
         if pieces:
             text = " ".join(html.unescape("".join(pieces)).split())
             if text and not hidden:
-                found.append(Block(path, text, article))
+                found.append(Block(path, text))
             pieces.clear()
 
     def pop(to: int) -> None:
-        nonlocal path, hidden, article
+        nonlocal path, hidden
         del open_tags[to:]
-        _, path, hidden, article = open_tags[-1] if open_tags else ("", "", False, False)
+        _, path, hidden = open_tags[-1] if open_tags else ("", "", False)
 
     while match := _TOKEN.search(source, at):
         if not hidden and match.start() > at:
@@ -104,36 +104,42 @@ def page_blocks(source: str | None) -> list[Block]:
         names = " ".join(b or c or d for _, b, c, d in _NAME.findall(match[3]))
         if tag in _BLOCKS:
             path = f"{path}>{tag}" + (f".{'.'.join(sorted(names.split()))}" if names else "")
-        article = article or tag in ("article", "main")
         hidden = hidden or tag in _NOT_TEXT or bool(names and tag not in ("html", "body", "article", "main") and _SIDE.search(names))
-        open_tags.append((tag, path, hidden, article))
+        open_tags.append((tag, path, hidden))
     if not hidden and at < len(source):
         pieces.append(source[at:])
     finish()
     return found
 
 
+def _digest(texts: list[str]) -> int:
+    """Signed 64-bit hash of a list of texts without line feeds."""
+    return int.from_bytes(xxhash.xxh64_digest("\n".join(texts).encode("utf-8", "replace")), "big", signed=True)
+
+
 def _tree_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(host, path, content) of each node of each page that an article does not vouch for."""
+    """(host, page, path, content) of each node of each page; page and content are hashes of text."""
+    kinds = {"host": pa.string(), "page": pa.int64(), "path": pa.string(), "content": pa.int64()}
     for batch in batches:
         rows = []
         for host, source in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            nodes: dict[str, list[str]] = {}
-            for block in page_blocks(source):
-                if not block.article:
-                    nodes.setdefault(block.path, []).append(block.text)
-            rows += [(host, path, "\n".join(texts)) for path, texts in nodes.items()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in (list(zip(*rows)) or [()] * 3)], ["host", "path", "content"])
+            blocks, nodes = page_blocks(source), {}
+            for block in blocks:
+                nodes.setdefault(block.path, []).append(block.text)
+            page = _digest([b.text for b in blocks])
+            rows += [(host, page, path, _digest(texts)) for path, texts in nodes.items()]
+        columns = list(zip(*rows)) or [()] * 4
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds.values())], list(kinds))
 
 
 def unimportant_nodes(pages: DataFrame) -> DataFrame:
     """(host, paths): nodes of each host's style tree whose importance is low.
 
-    Importance is the entropy of a node's content over the pages that have it,
-    divided by the logarithm of their number.  ``pages`` has host and html.
+    Importance is the entropy of a node's content over the different pages that
+    have it, divided by the logarithm of their number.  ``pages`` has host and html.
     """
-    content = (pages.mapInArrow(_tree_rows, "host string, path string, content string")
-               .groupBy("host", "path", F.xxhash64("content").alias("content")).agg(F.count("*").alias("n")))
+    content = (pages.mapInArrow(_tree_rows, "host string, page long, path string, content long").distinct()
+               .groupBy("host", "path", "content").agg(F.count("*").alias("n")))
     nodes = content.groupBy("host", "path").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("nlogn"))
     importance = (F.log("pages") - F.col("nlogn") / F.col("pages")) / F.log("pages")
     return (nodes.where((F.col("pages") >= MIN_PAGES) & (importance < MIN_IMPORTANCE))
@@ -144,10 +150,8 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
         for source, paths in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-            blocks, low = page_blocks(source), frozenset(paths or ())
-            if any(b.article for b in blocks):
-                blocks = [b for b in blocks if b.article]
-            texts.append("\n".join(b.text for b in blocks if b.article or b.path not in low))
+            low = frozenset(paths or ())
+            texts.append("\n".join(b.text for b in page_blocks(source) if b.path not in low))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["id", "url", "text"])
 
 
@@ -155,7 +159,7 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", source:
     """(key, url, text) for every page, blocks joined by line feeds.
 
     A null or empty page has an empty text.  Pages without a host in their url
-    share one tree.  Where a page has an article element, its text is the article.
+    share one tree.
     """
     sited = pages.select(F.col(key).alias("id"), F.col(url).cast("string").alias("url"), F.col(source).cast("string").alias("html"),
                          F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit(""))).alias("host"))
