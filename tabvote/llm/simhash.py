@@ -13,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabvote.llm.components import connected_components
@@ -45,7 +45,7 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 def _fingerprints(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         marks = [fingerprint(t.as_py(), shingle_words) for t in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(marks, pa.int64())], ["id", "mark"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(marks, pa.int64())], ["id", "row", "mark"])
 
 
 def covering_masks(free: int, radius: int) -> list[int]:
@@ -138,6 +138,19 @@ def close_fingerprints(marks: DataFrame, radius: int = MAX_DISTANCE) -> DataFram
                 .select("mark", F.col("finer").alias("mask")).distinct())
 
 
+def _grouped(docs: DataFrame, key: str, text: str, row: Column, shingle_words: int, max_distance: int) -> DataFrame:
+    """(id, row, mark, root, component_id) for every row of ``docs``; ``root`` is one fingerprint of the group."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    marked = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"), row.alias("row")).mapInArrow(
+        partial(_fingerprints, shingle_words=shingle_words), "id long, row long, mark long").checkpoint()
+    classes = marked.groupBy("mark").agg(F.min("id").alias("first")).checkpoint()
+    roots = connected_components(close_fingerprints(classes.select("mark"), max_distance))
+    rooted = classes.join(roots.withColumnRenamed("node", "mark"), "mark", "left").withColumn(
+        "root", F.coalesce("root", "mark"))
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    return marked.join(rooted.join(smallest, "root").select("mark", "root", "component_id"), "mark")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """(key, fingerprint: long, component_id) for every row of ``docs``.
@@ -146,24 +159,24 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     included.  Null and wordless texts have fingerprint 0 and are linked like any
     other.  Repeated rows and keys each give a row.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    marked = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text")).mapInArrow(
-        partial(_fingerprints, shingle_words=shingle_words), "id long, mark long").checkpoint()
-    classes = marked.groupBy("mark").agg(F.min("id").alias("first")).checkpoint()
-    roots = connected_components(close_fingerprints(classes.select("mark"), max_distance))
-    rooted = classes.join(roots.withColumnRenamed("node", "mark"), "mark", "left").withColumn(
-        "root", F.coalesce("root", "mark"))
-    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    labelled = rooted.join(smallest, "root").select("mark", "component_id")
-    return marked.join(labelled, "mark").select(
+    return _grouped(docs, key, text, F.lit(0).cast("long"), shingle_words, max_distance).select(
         F.col("id").alias(key), F.col("mark").alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Rows of ``docs`` whose key is the smallest of its group of near duplicates."""
-    groups = near_duplicates(docs, key, text)
-    first = groups.where(F.col(key).eqNullSafe(F.col("component_id"))).select(key).distinct()
-    return docs.join(first, docs[key].eqNullSafe(first[key]), "left_semi")
+    """One row of ``docs`` for each group of near duplicates: the one with the smallest key.
+
+    A null key counts as the largest.  Among rows with that key the smallest hash
+    of the whole row decides, so the choice does not depend on the order of rows.
+    """
+    row = F.xxhash64(*[F.col(c) for c, kind in docs.dtypes if "map<" not in kind])
+    first = (_grouped(docs, key, text, row, SHINGLE_WORDS, MAX_DISTANCE).where("id <=> component_id")
+             .groupBy("root", "id", "row").agg(F.count("*").alias("n"))
+             .groupBy("root", "id").agg(F.min("row").alias("row"), F.min_by("n", "row").alias("n")).checkpoint())
+    rows = docs.withColumn("__row", row)
+    if not first.where("n > 1").isEmpty():
+        rows = rows.dropDuplicates([key, "__row"])
+    return rows.join(first, rows[key].cast("long").eqNullSafe(first["id"]) & (rows["__row"] == first["row"]), "left_semi").drop("__row")
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
