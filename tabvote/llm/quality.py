@@ -19,7 +19,6 @@ TRUSTED_SAMPLE = 20_000      # labelled good documents that define the target, a
 THRESHOLD = -0.15            # lowest mean log-likelihood ratio of a kept document
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-_INDEX_BITS = 24             # word positions beside a hash in one long: texts of up to 16M words
 
 
 def words_of(text: Column) -> Column:
@@ -41,15 +40,12 @@ def _bound(value: Column, use) -> Column:
 def _repeated_words(windows: Column) -> Column:
     """Words covered by windows that occur more than once.
 
-    Windows are sorted as one long each, hash above position, so that equal
-    ones are neighbours; full hashes are compared before two count as equal.
+    Windows are sorted by hash and position, so that equal ones are neighbours.
     """
-    low = (1 << _INDEX_BITS) - 1
-    at = lambda key: F.get(windows, key.bitwiseAND(F.lit(low)).cast("int"))
-    same = lambda a, b: F.coalesce(at(a) == at(b), F.lit(False))
-    keys = F.sort_array(F.transform(windows, lambda h, i: h.bitwiseAND(F.lit(~low)).bitwiseOR(i.cast("long"))))
+    same = lambda a, b: F.coalesce(a["hash"] == b["hash"], F.lit(False))
+    keys = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.cast("long").alias("at"))))
     repeated = _bound(keys, lambda ks: F.filter(ks, lambda k, i: same(k, F.get(ks, i + 1)) | same(k, F.get(ks, i - 1))))
-    places = F.sort_array(F.transform(repeated, lambda k: k.bitwiseAND(F.lit(low))))
+    places = F.sort_array(F.transform(repeated, lambda k: k["at"]))
     return _bound(places, lambda ps: F.aggregate(
         F.transform(ps, lambda p, i: F.least(F.lit(3).cast("long"), F.coalesce(F.get(ps, i + 1) - p, F.lit(3).cast("long")))),
         F.lit(0).cast("long"), lambda a, n: a + n))
