@@ -22,7 +22,7 @@ from tabvote.llm.words import Words, mix, range_hashes, split_words
 from tabvote.sources.tables import read_table
 
 PER_LANGUAGE = 250     # labelled documents of each language the model is fitted on
-CHAIN_WORDS = 32       # words labelled together; a longer text is a row of such chains
+PIECE_WORDS = 32       # words of a text that are run in one go; messages pass from piece to piece
 EPOCHS = 12
 UNKNOWN = "und"
 _BITS = 16             # hashed features share this many weights per language
@@ -71,35 +71,75 @@ class Features:
         return out
 
 
+def _piece_messages(local: np.ndarray, inside: np.ndarray, step: np.ndarray, begin: np.ndarray, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each piece hears from the words before it and from those after it.
+
+    A piece acts on a message as one matrix.  All matrices are built side by side;
+    then messages go from piece to piece, in all rows at once.  ``begin`` is the
+    first piece of each row.
+    """
+    enter, leave = np.ones((2, len(local), len(step)))
+    if pieces.max(initial=0) < 2:
+        return enter, leave
+    held = np.flatnonzero(np.repeat(pieces > 1, pieces))
+    spot = np.zeros(len(local), np.int64)
+    spot[held] = np.arange(len(held))
+    through = np.eye(len(step)) * local[held, 0, None, :]
+    for t in range(1, PIECE_WORDS):
+        moved = (through @ step) * local[held, t, None, :]
+        through = np.where(inside[held, t, None, None], moved / moved.sum((1, 2), keepdims=True), through)
+    for k in range(1, pieces.max()):
+        at = begin[pieces > k] + k
+        message = (enter[at - 1, None] @ through[spot[at - 1]])[:, 0] @ step
+        enter[at] = message / message.sum(1, keepdims=True)
+    for k in range(pieces.max() - 1, 0, -1):
+        at = begin[pieces > k] + k
+        message = (through[spot[at]] @ leave[at, :, None])[..., 0] @ step.T
+        leave[at - 1] = message / message.sum(1, keepdims=True)
+    return enter, leave
+
+
 def chain_marginals(scores: np.ndarray, first: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Language probabilities of every word, and expected transitions, by forward-backward.
 
-    ``first`` is the first word of each row; rows are cut into chains of
-    ``CHAIN_WORDS`` words, all of which are run side by side.
+    ``first`` is the first word of each row, and each row is one chain.  Rows are
+    cut into pieces of ``PIECE_WORDS`` words, all of which are run side by side
+    once they have the messages of their neighbours.
     """
     counts, n = np.diff(first), scores.shape[1]
-    chains = -(-counts // CHAIN_WORDS)
-    begin = np.repeat(first[:-1], chains) + CHAIN_WORDS * (np.arange(chains.sum()) - np.repeat(np.cumsum(chains) - chains, chains))
-    length = np.minimum(np.repeat(first[1:], chains) - begin, CHAIN_WORDS)
-    place = np.minimum(begin[:, None] + np.arange(CHAIN_WORDS), max(len(scores) - 1, 0))
-    inside = np.arange(CHAIN_WORDS) < length[:, None]
+    pieces = -(-counts // PIECE_WORDS)
+    row_begin = np.cumsum(pieces) - pieces
+    number = np.arange(pieces.sum()) - np.repeat(row_begin, pieces)
+    begin = np.repeat(first[:-1], pieces) + PIECE_WORDS * number
+    length = np.minimum(np.repeat(first[1:], pieces) - begin, PIECE_WORDS)
+    place = np.minimum(begin[:, None] + np.arange(PIECE_WORDS), max(len(scores) - 1, 0))
+    inside = np.arange(PIECE_WORDS) < length[:, None]
     local = np.where(inside[..., None], np.exp(scores - scores.max(1, keepdims=True))[place], 1.0)
     step = np.exp(moves)
+    enter, leave = _piece_messages(local, inside, step, row_begin, pieces)
     ahead, back = np.zeros_like(local), np.ones_like(local)
-    ahead[:, 0] = local[:, 0] / local[:, 0].sum(1, keepdims=True)
-    for t in range(1, CHAIN_WORDS):
+    ahead[:, 0] = enter * local[:, 0]
+    ahead[:, 0] /= ahead[:, 0].sum(1, keepdims=True)
+    back[:, -1] = leave
+    for t in range(1, PIECE_WORDS):
         a = (ahead[:, t - 1] @ step) * local[:, t]
         ahead[:, t] = a / a.sum(1, keepdims=True)
-    for t in range(CHAIN_WORDS - 2, -1, -1):
+    for t in range(PIECE_WORDS - 2, -1, -1):
         b = (back[:, t + 1] * local[:, t + 1]) @ step.T
         back[:, t] = np.where(inside[:, t + 1, None], b / b.sum(1, keepdims=True), 1.0)
     both = ahead * back
     both /= both.sum(2, keepdims=True)
     out = np.zeros((len(scores), n))
     out[place[inside]] = both[inside]
-    pairs = ahead[:, :-1, :, None] * step * (local * back)[:, 1:, None, :]
-    pairs /= pairs.sum((2, 3), keepdims=True)
-    return out, pairs[inside[:, 1:]].sum(0)
+
+    def expected(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left[..., :, None] * step * right[..., None, :]
+        return pairs / pairs.sum((-2, -1), keepdims=True)
+
+    later = np.flatnonzero(number)
+    heard = local * back
+    return out, (expected(ahead[:, :-1], heard[:, 1:])[inside[:, 1:]].sum(0)
+                 + expected(ahead[later - 1, -1], heard[later, 0]).sum(0))
 
 
 class LanguageModel:
@@ -116,7 +156,7 @@ class LanguageModel:
         row, wanted = features.words.row, np.array([self.languages.index(x) for x in labels])
         truth = np.eye(len(self.languages))[wanted[row]]
         seen, seen_moves = np.full(self.weights.shape, 1e-6), np.full(self.moves.shape, 1e-6)
-        pairs = np.bincount(wanted, np.maximum(features.words.counts - -(-features.words.counts // CHAIN_WORDS), 0), len(self.languages))
+        pairs = np.bincount(wanted, np.maximum(features.words.counts - 1, 0), len(self.languages))
         for _ in range(EPOCHS):
             given, moved = chain_marginals(features.scores(self.weights), features.words.first, self.moves)
             up = features.gradient(truth - given) - 0.01 * self.weights
