@@ -50,8 +50,10 @@ def _header(name: str, value: Column) -> Column:
 
 
 def write_warc(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", payload: str = "html",
-               least_bytes: int = 0) -> None:
-    """Writes one record for each row of ``pages`` to text files under ``folder``, which must be new.
+               least_bytes: int = 0, compression: str = "gzip") -> None:
+    """Writes one record for each row of ``pages`` to files under ``folder``, which must be new.
+
+    ``compression`` is gzip or none; without it a reader can jump over payloads.
 
     Among equal payloads of at least ``least_bytes`` bytes the row with the largest key is a
     response and the others revisit it; rows that share that key are all responses, and so are
@@ -76,7 +78,7 @@ def write_warc(pages: DataFrame, folder: str, key: str = "page_id", url: str = "
         F.lit("Content-Type: application/http; msgtype=response\r\n"),
         _header("Content-Length", (F.octet_length(http) + F.when(revisit, 0).otherwise(size)).cast("string")), F.lit("\r\n"))
     record = F.concat(head, http, F.when(revisit, "").otherwise(F.col("body")))
-    rows.join(chosen, "digest", "left").select(record.alias("value")).write.option("lineSep", _RECORD_END).text(folder)
+    rows.join(chosen, "digest", "left").select(record.alias("value")).write.text(folder, compression=compression, lineSep=_RECORD_END)
 
 
 def _passes(test: Filter, value: str | None) -> bool:

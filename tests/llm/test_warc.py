@@ -22,7 +22,7 @@ def digest(text):
 def archive(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("warc") / "pages")
     table = spark.createDataFrame([(*p, "x", 1) for p in PAGES], "page_id long, url string, html string, digest string, first int")
-    warc.write_warc(table.repartition(3), folder)
+    warc.write_warc(table.repartition(3), folder, compression="none")
     return folder
 
 
