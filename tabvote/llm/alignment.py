@@ -28,11 +28,13 @@ from tabvote.llm.records import PieceEncoder
 from tabvote.session import fresh_dir
 from tabvote.sources.tables import read_table
 
-BLOCK_BYTES = 8 << 20      # text in one block, about
-MEMORY = 300_000           # windows whose alignment a worker remembers
+BLOCK_BYTES = 4 << 20      # text in one block, about
+MEMORY = 200_000           # windows whose alignment a worker remembers
+CACHE_WORDS = 500_000      # words whose pieces a worker remembers
 _BLOCK = ("block long, pairs array<long>, docs array<int>, links binary, link_ends binary, windows binary, key array<long>, "
           "n_a array<long>, n_b array<long>, window_end array<long>, n_groups array<long>, n_links array<long>, groups_sha256 array<string>")
 _RESULT = "key long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
+_MARKS = ",|;\n"            # after an id: next in the group, the other tokenizer's, next group, end of window
 _aligners: dict[tuple[str, str], Aligner] = {}
 
 
@@ -52,26 +54,56 @@ def piece_tokens(model) -> list[bytes]:
             for k in range(model.vocab_size()) for p in [model.id_to_piece(k)]]
 
 
-def align(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> tuple[str, int, list[int]]:
-    """Groups of a window as text, their number, and an id pair (a * 2**32 + b) for each overlap of two tokens."""
-    groups, links, i, j, i0, j0 = [], [], 0, 0, 0, 0
-    a_end, b_end = a_sizes[0], b_sizes[0]
-    while True:
-        links.append(a[i] << 32 | b[j])
-        step = a_end - b_end
-        if step <= 0:
-            i += 1
-        if step >= 0:
-            j += 1
-        if not step:
-            groups.append(f"{','.join(map(str, a[i0:i]))}|{','.join(map(str, b[j0:j]))}")
-            i0, j0 = i, j
-            if i == len(a):
-                return ";".join(groups), len(groups), links
-        if step <= 0:
-            a_end += a_sizes[i]
-        if step >= 0:
-            b_end += b_sizes[j]
+def align(a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray,
+          window_ends: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """Aligns ids that end at the given bytes, in windows that end at the given bytes.
+
+    Returns each window's groups as text and their number, an id pair (a * 2**32 + b) for each
+    overlap of two tokens, and the number of overlaps in each window.
+    """
+    ends = np.union1d(a_ends, b_ends)   # an overlap of two tokens ends where the first of them does
+    links = a[np.searchsorted(a_ends, ends)].astype(np.int64) << 32 | b[np.searchsorted(b_ends, ends)]
+    shared = np.intersect1d(a_ends, b_ends, assume_unique=True)
+    # Ids in the order of the text: by group, then those of the first tokenizer before the other's.
+    part = np.append(2 * np.searchsorted(shared, a_ends), 2 * np.searchsorted(shared, b_ends) + 1)
+    order = np.argsort(part, kind="stable")
+    ids, part = np.append(a, b)[order].tolist(), part[order]
+    closes = np.isin(shared, window_ends, assume_unique=True)[part // 2]
+    mark = np.where(part == np.append(part[1:], -1), 0, np.where(part % 2 == 0, 1, np.where(closes, 3, 2)))
+    text = "".join([f"{i}{_MARKS[m]}" for i, m in zip(ids, mark.tolist())])
+    in_each = lambda values: np.diff(np.searchsorted(values, window_ends, "right"), prepend=0)
+    return text.split("\n")[:-1], in_each(shared), links, in_each(ends)
+
+
+class WordEncoder:
+    """Encodes texts with a piece model and remembers the ids of words seen before.
+
+    No piece of the model holds a space after another character, so the ids of a text are those
+    of its words in turn.  Texts with other than single spaces between words are encoded whole.
+    """
+
+    def __init__(self, model):
+        if any("▁" in model.id_to_piece(k).lstrip("▁") for k in range(model.vocab_size())) or model.vocab_size() > 1 << 16:
+            raise ValueError("a piece of the model goes on after a space, or it has too many")
+        self.model, self.known = model, {}
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [array("H", ids).tobytes() for ids in self.model.encode(texts, num_threads=1)]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as two bytes each."""
+        words = [None if "  " in t or t[:1] in ("", " ") or t[-1] == " " else t.split(" ") for t in texts]
+        if len(self.known) > CACHE_WORDS:
+            self.known.clear()
+        fresh = list(set().union(*filter(None, words)) - self.known.keys())
+        self.known.update(zip(fresh, self._encode(fresh)))
+        whole = iter(self._encode([t for t, own in zip(texts, words) if own is None]))
+        return [next(whole) if own is None else b"".join(map(self.known.__getitem__, own)) for own in words]
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[:len(values)]]
 
 
 class Aligner:
@@ -81,23 +113,25 @@ class Aligner:
         from sentencepiece import SentencePieceProcessor
         self.first = PieceEncoder(first)
         self.first.tokenizer.encode_special_tokens = True   # their strings in a text are text
-        self.second = SentencePieceProcessor(model_file=second)
-        self.tokens = byte_level_tokens(self.first.tokenizer.get_vocab()), piece_tokens(self.second)
+        model = SentencePieceProcessor(model_file=second)
+        self.second = WordEncoder(model)
+        self.tokens = byte_level_tokens(self.first.tokenizer.get_vocab()), piece_tokens(model)
         self.sizes = [np.array([len(t) for t in tokens]) for tokens in self.tokens]
         self.spaced = [np.array([t[:1] == b" " for t in tokens]) for tokens in self.tokens]
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[tuple[bytes, bytes], int] = {}
-        self.shown: list[bytes] = []
+        self.shown: list[str] = []
         self.n_groups, self.links, self.ends = array("q"), array("q"), array("q", [0])
 
     def _encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Ids of each text by both tokenizers; none where the tokens do not spell the text."""
-        spaced = [" " + t for t in texts]
-        kind, none = self.first.kind, np.zeros(0, np.uint32)
-        a = [np.frombuffer(ids, kind).astype(np.uint32) for ids in self.first.encode(spaced)]
-        b = [np.array(ids, np.uint32) for ids in self.second.encode(texts, num_threads=1)]
+        spaced, a, b = [" " + t for t in texts], [], []
+        for k in range(0, len(texts), 256):
+            a += [np.frombuffer(ids, self.first.kind).astype(np.uint32) for ids in self.first.encode(spaced[k:k + 256])]
+            b += [np.frombuffer(ids, np.uint16).astype(np.uint32) for ids in self.second.encode(texts[k:k + 256])]
+        none = np.zeros(0, np.uint32)
         for k, text in enumerate(spaced):
             if text == " " or any(b"".join(map(tokens.__getitem__, ids[k].tolist())) != text.encode()
                                   for tokens, ids in zip(self.tokens, (a, b))):
@@ -114,24 +148,29 @@ class Aligner:
         opens = [np.append(spaced[ids[1:]], True) for spaced, ids in zip(self.spaced, (a, b))]
         cut = opens[0][a_cut] & opens[1][b_cut]
         a_cut, b_cut = a_cut[cut] + 1, b_cut[cut] + 1
-        a_bytes, b_bytes, numbers, x, y = a.tobytes(), b.tobytes(), [], 0, 0
+        a_bytes, b_bytes, numbers, fresh, x, y = a.tobytes(), b.tobytes(), [], [], 0, 0
         known = self.known
         for i, j in zip((4 * a_cut).tolist(), (4 * b_cut.astype(np.int64)).tolist()):
             window = a_bytes[x:i], b_bytes[y:j]
             number = known.get(window)
             if number is None:
                 number = known[window] = len(known)
-                self._learn(*(np.frombuffer(ids, np.uint32) for ids in window))
+                fresh.append(window)
             numbers.append(number)
             x, y = i, j
+        if fresh:
+            self._learn(fresh)
         return np.array(numbers, np.int64), a_cut
 
-    def _learn(self, a: np.ndarray, b: np.ndarray) -> None:
-        shown, n, links = align(a.tolist(), b.tolist(), self.sizes[0][a].tolist(), self.sizes[1][b].tolist())
-        self.shown.append(shown.encode())
-        self.n_groups.append(n)
-        self.links.extend(links)
-        self.ends.append(len(self.links))
+    def _learn(self, windows: list[tuple[bytes, bytes]]) -> None:
+        a, b = (np.frombuffer(b"".join(side), np.uint32) for side in zip(*windows))
+        a_ends, b_ends = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
+        window_ends = a_ends[np.cumsum([len(w) // 4 for w, _ in windows]) - 1]
+        shown, n_groups, links, n_links = align(a, b, a_ends, b_ends, window_ends)
+        self.shown += shown
+        self.n_groups.frombytes(n_groups.tobytes())
+        self.ends.frombytes((len(self.links) + np.cumsum(n_links)).tobytes())
+        self.links.frombytes(links.tobytes())
 
     def block(self, texts: list[str]) -> dict:
         """The columns of one block but its number and keys."""
@@ -143,7 +182,7 @@ class Aligner:
         if n_a.any():
             windows, upto = self._windows(np.concatenate(a), np.concatenate(b))
         window_end = np.searchsorted(upto, np.cumsum(n_a), "right")
-        digests = [sha256(b";".join([self.shown[w] for w in windows[i:j]])).hexdigest() if j > i else ""
+        digests = [sha256(";".join([self.shown[w] for w in windows[i:j].tolist()]).encode()).hexdigest() if j > i else ""
                    for i, j in zip(np.append(0, window_end[:-1]), window_end)]
         # Links of the distinct windows, with ids of the block's own pair list.
         used, local = np.unique(windows, return_inverse=True)
@@ -154,10 +193,10 @@ class Aligner:
         link_ends = np.cumsum(sizes)
         # Every pair once for each document that links it.
         doc = np.repeat(np.arange(len(texts)), np.diff(window_end, prepend=0))
-        apart = np.unique(doc * max(1, len(used)) + local)
+        apart = _distinct(doc * max(1, len(used)) + local)
         doc, window = np.divmod(apart, max(1, len(used)))
         each = np.repeat(doc, sizes[window]) * max(1, len(pairs)) + links[_ranges((link_ends - sizes)[window], sizes[window])]
-        docs = np.bincount(np.unique(each) % max(1, len(pairs)), minlength=len(pairs))
+        docs = np.bincount(_distinct(each) % max(1, len(pairs)), minlength=len(pairs))
         total = lambda values: np.diff(np.append(0, np.cumsum(values))[window_end], prepend=0)
         return {"pairs": pairs, "docs": docs.astype(np.int32), "links": links.astype(np.int32).tobytes(), "link_ends": link_ends.tobytes(),
                 "windows": local.astype(np.int32).tobytes(), "n_a": n_a, "n_b": np.array([len(x) for x in b]), "window_end": window_end,

@@ -54,7 +54,7 @@ def expected(texts):
              sha256(";".join(groups).encode()).hexdigest() if groups else "") for ids, groups, links in rows], counts
 
 
-@pytest.mark.parametrize("block, memory", [(8 << 20, 300_000), (40, 5)])
+@pytest.mark.parametrize("block, memory", [(4 << 20, 200_000), (40, 5)])
 def test_alignment(spark, monkeypatch, tmp_path, block, memory):
     monkeypatch.setattr(alignment, "BLOCK_BYTES", block)
     monkeypatch.setattr(alignment, "MEMORY", memory)
