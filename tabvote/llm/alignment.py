@@ -28,9 +28,9 @@ from tabvote.llm.records import PieceEncoder
 from tabvote.session import fresh_dir
 from tabvote.sources.tables import read_table
 
-BLOCK_BYTES = 4 << 20      # text in one block, about
+BLOCK_BYTES = 2 << 20      # text in one block, about
 MEMORY = 200_000           # windows whose alignment a worker remembers
-CACHE_WORDS = 500_000      # words whose pieces a worker remembers
+CACHE_WORDS = 300_000      # words whose ids a worker remembers
 _BLOCK = ("block long, pairs array<long>, docs array<int>, links binary, link_ends binary, windows binary, key array<long>, "
           "n_a array<long>, n_b array<long>, window_end array<long>, n_groups array<long>, n_links array<long>, groups_sha256 array<string>")
 _RESULT = "key long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
@@ -61,7 +61,7 @@ def align(a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray,
     Returns each window's groups as text and their number, an id pair (a * 2**32 + b) for each
     overlap of two tokens, and the number of overlaps in each window.
     """
-    ends = np.union1d(a_ends, b_ends)   # an overlap of two tokens ends where the first of them does
+    ends = _distinct(np.append(a_ends, b_ends))   # an overlap of two tokens ends where the first of them does
     links = a[np.searchsorted(a_ends, ends)].astype(np.int64) << 32 | b[np.searchsorted(b_ends, ends)]
     shared = np.intersect1d(a_ends, b_ends, assume_unique=True)
     # Ids in the order of the text: by group, then those of the first tokenizer before the other's.
@@ -93,12 +93,14 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as two bytes each."""
         words = [None if "  " in t or t[:1] in ("", " ") or t[-1] == " " else t.split(" ") for t in texts]
-        if len(self.known) > CACHE_WORDS:
-            self.known.clear()
         fresh = list(set().union(*filter(None, words)) - self.known.keys())
         self.known.update(zip(fresh, self._encode(fresh)))
         whole = iter(self._encode([t for t, own in zip(texts, words) if own is None]))
-        return [next(whole) if own is None else b"".join(map(self.known.__getitem__, own)) for own in words]
+        encoded = [next(whole) if own is None else b"".join(map(self.known.__getitem__, own)) for own in words]
+        if len(self.known) > CACHE_WORDS:   # common words came early
+            for word in fresh:
+                del self.known[word]
+        return encoded
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -111,32 +113,43 @@ class Aligner:
 
     def __init__(self, first: str, second: str):
         from sentencepiece import SentencePieceProcessor
-        self.first = PieceEncoder(first)
+        self.first = PieceEncoder(first, CACHE_WORDS)
         self.first.tokenizer.encode_special_tokens = True   # their strings in a text are text
         model = SentencePieceProcessor(model_file=second)
         self.second = WordEncoder(model)
         self.tokens = byte_level_tokens(self.first.tokenizer.get_vocab()), piece_tokens(model)
+        self.spelled = [np.frombuffer(b"".join(tokens), np.uint8) for tokens in self.tokens]
         self.sizes = [np.array([len(t) for t in tokens]) for tokens in self.tokens]
         self.spaced = [np.array([t[:1] == b" " for t in tokens]) for tokens in self.tokens]
-        self.forget()
-
-    def forget(self) -> None:
+        self.begins = [np.cumsum(sizes) - sizes for sizes in self.sizes]
         self.known: dict[tuple[bytes, bytes], int] = {}
         self.shown: list[str] = []
         self.n_groups, self.links, self.ends = array("q"), array("q"), array("q", [0])
 
+    def _forget(self) -> None:
+        """Leaves the first ``MEMORY`` windows; common ones came early."""
+        while len(self.known) > MEMORY:
+            self.known.popitem()
+        del self.shown[MEMORY:], self.n_groups[MEMORY:], self.ends[MEMORY + 1:], self.links[self.ends[-1]:]
+
     def _encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Ids of each text by both tokenizers; none where the tokens do not spell the text."""
-        spaced, a, b = [" " + t for t in texts], [], []
+        spaced, none, encoded = [" " + t for t in texts], np.zeros(0, np.uint32), ([], [])
         for k in range(0, len(texts), 256):
-            a += [np.frombuffer(ids, self.first.kind).astype(np.uint32) for ids in self.first.encode(spaced[k:k + 256])]
-            b += [np.frombuffer(ids, np.uint16).astype(np.uint32) for ids in self.second.encode(texts[k:k + 256])]
-        none = np.zeros(0, np.uint32)
-        for k, text in enumerate(spaced):
-            if text == " " or any(b"".join(map(tokens.__getitem__, ids[k].tolist())) != text.encode()
-                                  for tokens, ids in zip(self.tokens, (a, b))):
-                a[k] = b[k] = none
-        return a, b
+            part = spaced[k:k + 256]
+            a = [np.frombuffer(ids, self.first.kind).astype(np.uint32) for ids in self.first.encode(part)]
+            b = [np.frombuffer(ids, np.uint16).astype(np.uint32) for ids in self.second.encode(texts[k:k + 256])]
+            whole = "".join(part).encode()
+            right = "" not in texts[k:k + 256] and all(self._bytes(side, np.concatenate(ids)) == whole for side, ids in enumerate((a, b)))
+            for i, text in enumerate([] if right else part):
+                if text == " " or any(self._bytes(side, ids) != text.encode() for side, ids in enumerate((a[i], b[i]))):
+                    a[i] = b[i] = none
+            encoded[0].extend(a)
+            encoded[1].extend(b)
+        return encoded
+
+    def _bytes(self, side: int, ids: np.ndarray) -> bytes:
+        return self.spelled[side][_ranges(self.begins[side][ids], self.sizes[side][ids])].tobytes()
 
     def _windows(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number of each window of the texts, and the tokens of ``a`` up to its end."""
@@ -148,16 +161,15 @@ class Aligner:
         opens = [np.append(spaced[ids[1:]], True) for spaced, ids in zip(self.spaced, (a, b))]
         cut = opens[0][a_cut] & opens[1][b_cut]
         a_cut, b_cut = a_cut[cut] + 1, b_cut[cut] + 1
-        a_bytes, b_bytes, numbers, fresh, x, y = a.tobytes(), b.tobytes(), [], [], 0, 0
-        known = self.known
-        for i, j in zip((4 * a_cut).tolist(), (4 * b_cut.astype(np.int64)).tolist()):
-            window = a_bytes[x:i], b_bytes[y:j]
-            number = known.get(window)
-            if number is None:
-                number = known[window] = len(known)
-                fresh.append(window)
-            numbers.append(number)
-            x, y = i, j
+        a_bytes, b_bytes, known, numbers, fresh = a.tobytes(), b.tobytes(), self.known, [], []
+        a_at, b_at = 4 * np.append(0, a_cut), 4 * np.append(0, b_cut.astype(np.int64))
+        for k in range(0, len(a_cut), 50_000):
+            i, j = a_at[k:k + 50_001].tolist(), b_at[k:k + 50_001].tolist()
+            windows = [(a_bytes[w:x], b_bytes[y:z]) for w, x, y, z in zip(i, i[1:], j, j[1:])]
+            new = [w for w in dict.fromkeys(windows) if w not in known]
+            known.update(zip(new, range(len(known), len(known) + len(new))))
+            fresh += new
+            numbers += map(known.__getitem__, windows)
         if fresh:
             self._learn(fresh)
         return np.array(numbers, np.int64), a_cut
@@ -174,8 +186,7 @@ class Aligner:
 
     def block(self, texts: list[str]) -> dict:
         """The columns of one block but its number and keys."""
-        if len(self.known) > MEMORY:
-            self.forget()
+        self._forget()
         a, b = self._encode(texts)
         n_a = np.array([len(x) for x in a])
         windows, upto = np.zeros(0, np.int64), np.zeros(0, np.int64)

@@ -20,11 +20,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabvote.llm.files import file_store, qualified
 from tabvote.session import fresh_dir
 from tabvote.sources.tables import read_table
 
@@ -68,12 +68,13 @@ class PieceEncoder:
     with white space that this does not hold for are encoded in one go.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, most: int = CACHE_PIECES):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.known: dict[str, bytes] = {}
+        self.most = most
         self.marks = dict(zip(",.", self._encode([",", "."])))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -100,7 +101,7 @@ class PieceEncoder:
         heads = self._encode([t if parts is None else parts[0] for t, parts in zip(texts, pieces)])
         encoded = [head if parts is None else head + b"".join(map(known.__getitem__, parts[1:]))
                    for head, parts in zip(heads, pieces)]
-        if len(known) > CACHE_PIECES:   # common pieces came early, so the late ones go
+        if len(known) > self.most:   # common pieces came early, so the late ones go
             for p in codes:
                 del known[p]
         return encoded
@@ -112,10 +113,6 @@ def _encoder(path: str) -> PieceEncoder:
     return _encoders[path]
 
 
-def _open(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(uri) if ":/" in uri else (fs.LocalFileSystem(), uri)
-
-
 def _write(batches: Iterator[pa.RecordBatch], tokenizer: str, folder: str) -> Iterator[pa.RecordBatch]:
     """One file for each attempt of a task; only files that the committed index names count."""
     part = TaskContext.get().partitionId()
@@ -130,7 +127,7 @@ def _write(batches: Iterator[pa.RecordBatch], tokenizer: str, folder: str) -> It
             for key, ids in zip(keys[k:k + 256], encoder.encode(texts[k:k + 256])):
                 record = frame(struct.pack("<qB", key, width) + ids + end)
                 if out is None:
-                    store, path = _open(name)
+                    store, path = file_store(name)
                     store.create_dir(path.rpartition("/")[0], recursive=True)
                     out = store.open_output_stream(path)
                 out.write(record)
@@ -152,7 +149,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, key: str = "doc_
     repeated row one each; a null text has only the end id.  Null keys come first, stored as -2**63.
     Files go to ``folder``/data and the index to ``folder``/index, which must be new.
     """
-    spark = docs.sparkSession
+    spark, folder = docs.sparkSession, qualified(docs.sparkSession, folder)
     source = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(_NO_KEY)).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ordered = source.repartitionByRange(max(1, -(-size // FILE_BYTES)), "key").sortWithinPartitions("key", "text")
@@ -171,7 +168,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for file, offset, length, start in zip(*[c.to_pylist() for c in batch.columns]):
             if file != name:
-                store, path = _open(file)
+                store, path = file_store(file)
                 name, source = file, store.open_input_file(path)
             key, ids = read_record(source.read_at(length, offset))
             rows.append((None if key == _NO_KEY else key, start, len(ids), zlib.crc32(ids.astype("<u4").tobytes())))
