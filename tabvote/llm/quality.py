@@ -18,6 +18,7 @@ BUCKETS = 1 << 17            # hashed n-grams share this many counters
 THRESHOLD = -0.15            # lowest mean log-likelihood ratio of a kept document
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
+MAX_TRUSTED = 50_000         # trusted documents that define the target, the first by hash
 
 
 def words_of(text: Column) -> Column:
@@ -93,13 +94,15 @@ def _bucket(h: Column) -> Column:
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text") -> list[float]:
     """Log ratio of trusted to corpus probability for every bucket.
 
-    Counts cover all of ``docs``.  ``trusted`` holds keys of good documents, all of
-    which define the target.  The target is smoothed towards the corpus by a fixed
+    Counts cover all of ``docs``.  ``trusted`` holds keys of good documents, of which
+    ``MAX_TRUSTED`` at most define the target; so their keys can go to every task, and
+    no text is shuffled.  The target is smoothed towards the corpus by a fixed
     count, so a bucket it lacks gets a finite ratio, and few trusted words, which
     lack most buckets by chance, cannot say much against a document.
     """
-    good = trusted.select(F.col(key).alias("__key")).where("__key IS NOT NULL").distinct().withColumn("__good", F.lit(1))
-    flagged = docs.select(F.col(key).alias("__key"), F.col(text).alias("__text")).join(good, "__key", "left").select(
+    good = (trusted.select(F.col(key).alias("__key")).where("__key IS NOT NULL").distinct()
+            .orderBy(F.xxhash64("__key"), "__key").limit(MAX_TRUSTED).withColumn("__good", F.lit(1)))
+    flagged = docs.select(F.col(key).alias("__key"), F.col(text).alias("__text")).join(F.broadcast(good), "__key", "left").select(
         "__good", F.transform(words_of(F.col("__text")), lambda w: F.xxhash64(w)).alias("__hashes"))
     counts = (flagged.select("__good", F.explode(ngram_hashes(F.col("__hashes"))).alias("ngram"))
               .groupBy(_bucket(F.col("ngram")).alias("bucket")).agg(F.count("*").alias("n"), F.count("__good").alias("good"))).collect()
