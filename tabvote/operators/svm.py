@@ -7,14 +7,12 @@ constraints, so every weight is updated at once by projected gradient ascent:
     eta     = 1 / max_i sum_j K_ij
     alpha_i = clip(alpha_i + eta * (1 - y_i * sum_j alpha_j y_j K_ij), 0, cost)
 
-Each round is one Spark job.  The training rows of every group stay
-partitioned over the cluster; each task computes the kernel block between its
-rows and the group's training rows with NumPy and updates its rows' weights.
 The rule is quadratic in a group's training rows, so a group is fitted on at most
-``max_fit_rows`` of them, the first in shuffle order.  Groups are fitted in waves
-whose training matrices and weights together stay small enough to broadcast; a
-group's model is the same whichever others are fitted with it.  The landmark
-(Nystrom) method of ``tabvote.operators.landmarks`` uses all rows.
+``max_fit_rows`` of them, the first in shuffle order.  That bound lets one task fit
+one group: it computes the kernel once and then does all rounds, while Spark runs
+the groups side by side in one job.  Groups are fitted in waves whose results stay
+small enough for the driver; a group's model is the same whichever others are fitted
+with it.  The landmark (Nystrom) method of ``tabvote.operators.landmarks`` uses all rows.
 
 Prediction: decision_c(x) = sum over support rows of alpha_c y_c K(x, s);
 the class with the largest decision wins, the lowest class on ties.
@@ -36,6 +34,7 @@ from tabvote.session import ship_package
 
 MAX_FIT_ROWS = 10_000   # training rows per group, the first in shuffle order
 WAVE_ROWS = 200_000     # training rows of the groups fitted side by side
+KERNEL_BYTES = 400 << 20   # of a kernel that a task keeps; blocks beyond it are computed in each round
 
 
 def kernel_block(A: np.ndarray, B: np.ndarray, gamma: float) -> np.ndarray:
@@ -63,12 +62,19 @@ def kernel_times(A: np.ndarray, B: np.ndarray, gamma: float, V: np.ndarray) -> n
     return out
 
 
-def kernel_row_sums_max(A: np.ndarray, B: np.ndarray, gamma: float) -> float:
-    best = 0.0
-    for start in range(0, A.shape[0], CHUNK_ROWS):
-        best = max(best, float(kernel_block(A[start:start + CHUNK_ROWS], B, gamma)
-                               .sum(axis=1).max()))
-    return best
+def dual_weights(X: np.ndarray, Y: np.ndarray, gamma: float, cost: float, rounds: int) -> np.ndarray:
+    """Dual weights (n x C) of the rows of X after ``rounds`` rounds from zero."""
+    kept = KERNEL_BYTES // (8 * max(1, len(X)))   # whole rows of the kernel
+    K = kernel_block(X[:kept], X, gamma)
+    largest = float(K.sum(axis=1).max())
+    for start in range(kept, len(X), CHUNK_ROWS):
+        largest = max(largest, float(kernel_block(X[start:start + CHUNK_ROWS], X, gamma).sum(axis=1).max()))
+    alpha = np.zeros_like(Y)
+    for _ in range(rounds):
+        signed = alpha * Y
+        sums = np.concatenate([K @ signed, kernel_times(X[kept:], X, gamma, signed)])
+        alpha = np.clip(alpha + (1.0 - Y * sums) / largest, 0.0, cost)
+    return alpha
 
 
 def signs(labels: np.ndarray, classes: int) -> np.ndarray:
@@ -80,7 +86,7 @@ def signs(labels: np.ndarray, classes: int) -> np.ndarray:
 
 @dataclass
 class TrainSet:
-    """A group's training rows as broadcastable arrays (row order fixed)."""
+    """A group's training rows as arrays, in id order."""
     ids: np.ndarray
     X: np.ndarray
     Y: np.ndarray  # +-1, n x C
@@ -93,45 +99,9 @@ class SVMModel:
     gamma: dict[str, float]
 
 
-def collect_train_sets(rows: DataFrame, k_of: dict[str, int], group: str, id_col: str,
-                       label: str = "label") -> dict[str, TrainSet]:
-    """Training rows per group as arrays, in id order."""
-    table = rows.select(group, id_col, "features", label).toArrow()
-    keys = np.asarray(table.column(group).to_numpy(zero_copy_only=False)).astype(str)
-    all_ids = table.column(id_col).to_numpy().astype(np.int64)
-    labels = table.column(label).to_numpy()
-    feats = table.column("features").combine_chunks()
-    sets = {}
-    for g in np.unique(keys):
-        idx = np.nonzero(keys == g)[0]
-        idx = idx[np.argsort(all_ids[idx], kind="stable")]
-        flat = np.asarray(feats.take(pa.array(idx)).flatten().to_numpy(zero_copy_only=False),
-                          dtype=np.float64)
-        sets[g] = TrainSet(all_ids[idx], flat.reshape(len(idx), -1), signs(labels[idx], k_of[g]))
-    return sets
-
-
-def _max_row_sum(rows: DataFrame, train_b, gammas, group) -> dict[str, float]:
-    """max_i sum_j K_ij per group (a max of per-task maxima)."""
-    def run(batches):
-        best: dict[str, float] = {}
-        sets = train_b.value
-        for b in batches:
-            for g, _, X in partials.group_matrices(b, group):
-                if g in sets:
-                    m = kernel_row_sums_max(X, sets[g].X, gammas[g])
-                    best[g] = max(best.get(g, 0.0), m)
-        if best:
-            yield pa.RecordBatch.from_arrays([pa.array(list(best), pa.string()),
-                                              pa.array(list(best.values()), pa.float64())],
-                                             names=["grp", "m"])
-    out = rows.select(group, "features").mapInArrow(run, "grp string, m double")
-    return {r["grp"]: r["m"] for r in out.groupBy("grp").agg(F.max("m").alias("m")).collect()}
-
-
 def fit_waves(rows: DataFrame, max_fit_rows: int = MAX_FIT_ROWS, group: str = "dataset",
-              id_col: str = "specimen_id") -> list[DataFrame]:
-    """``rows`` cut to ``max_fit_rows`` per group and split into waves of whole groups."""
+              id_col: str = "specimen_id") -> list[tuple[list[str], DataFrame]]:
+    """``rows`` cut to ``max_fit_rows`` per group, in waves of whole groups with their names."""
     sizes = {r[group]: min(r["count"], max_fit_rows) for r in rows.groupBy(group).count().collect()}
     if any(n == max_fit_rows for n in sizes.values()):
         rows = smallest_per_group(rows.withColumn("_u", order_key(42, id_col)), [group],
@@ -143,7 +113,7 @@ def fit_waves(rows: DataFrame, max_fit_rows: int = MAX_FIT_ROWS, group: str = "d
             total = 0
         waves[-1].append(g)
         total += n
-    return [rows] if len(waves) == 1 else [rows.filter(F.col(group).isin(w)) for w in waves]
+    return [(waves[0], rows)] if len(waves) == 1 else [(w, rows.filter(F.col(group).isin(w))) for w in waves]
 
 
 def fit_exact(rows: DataFrame, k_of: dict[str, int], gamma: float | dict = 0.1,
@@ -151,72 +121,37 @@ def fit_exact(rows: DataFrame, k_of: dict[str, int], gamma: float | dict = 0.1,
               id_col: str = "specimen_id", label: str = "label", max_fit_rows: int = MAX_FIT_ROWS):
     """Dual weights per group after ``rounds`` rounds, for any number of groups.
 
-    Returns (train sets, alphas, gammas), see :func:`fit_wave`.
+    Returns (train sets, alphas, gammas) by group; the alphas are an n x C matrix
+    in the train set's row order.
     """
-    sets, alphas, gammas = {}, {}, {}
-    for wave in fit_waves(rows, max_fit_rows, group, id_col):
-        for whole, part in zip((sets, alphas, gammas),
-                               fit_wave(wave, k_of, gamma, cost, rounds, group, id_col, label)):
-            whole.update(part)
-    return sets, alphas, gammas
-
-
-def fit_wave(rows: DataFrame, k_of: dict[str, int], gamma: float | dict = 0.1,
-              cost: float | dict = 1.0, rounds: int = 100, group: str = "dataset",
-              id_col: str = "specimen_id", label: str = "label"):
-    """Dual weights per group after ``rounds`` rounds, starting from zero.
-
-    Returns (train sets, alphas) with alphas[g] an n x C matrix in the train
-    set's row order.
-    """
-    sc = rows.sparkSession.sparkContext
     ship_package(rows.sparkSession)
-    sets = collect_train_sets(rows, k_of, group, id_col, label)
-    gammas = gamma if isinstance(gamma, dict) else {g: gamma for g in sets}
-    costs = cost if isinstance(cost, dict) else {g: cost for g in sets}
-    train_b = sc.broadcast(sets)
-    data = rows.select(group, id_col, "features")
-    eta = {g: 1.0 / m for g, m in _max_row_sum(data, train_b, gammas, group).items()}
-    alphas = {g: np.zeros_like(s.Y) for g, s in sets.items()}
-    schema = f"grp string, {id_col} bigint, alpha array<double>"
-    for _ in range(rounds):
-        alpha_b = sc.broadcast(alphas)
-
-        def run(batches, alpha_b=alpha_b):
-            sets_v, alph = train_b.value, alpha_b.value
-            for b in batches:
-                out_g, out_id, out_a = [], [], []
-                for g, idx, X in partials.group_matrices(b, group):
-                    if g not in sets_v:
-                        continue
-                    ts = sets_v[g]
-                    ids = partials.column_numpy(b, id_col, idx).astype(np.int64)
-                    pos = np.searchsorted(ts.ids, ids)
-                    s = kernel_times(X, ts.X, gammas[g], alph[g] * ts.Y)
-                    y = ts.Y[pos]
-                    new = np.clip(alph[g][pos] + eta[g] * (1.0 - y * s), 0.0, costs[g])
-                    out_g += [g] * len(idx)
-                    out_id.append(ids)
-                    out_a += new.tolist()
-                if out_g:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(out_g, pa.string()), pa.array(np.concatenate(out_id), pa.int64()),
-                         pa.array(out_a, pa.list_(pa.float64()))], names=["grp", id_col, "alpha"])
-
-        new = {g: np.zeros_like(a) for g, a in alphas.items()}
-        got = data.mapInArrow(run, schema).toArrow()
-        got_keys = np.asarray(got.column("grp").to_numpy(zero_copy_only=False)).astype(str)
-        got_ids = got.column(id_col).to_numpy()
-        got_alpha = got.column("alpha").combine_chunks()
-        for g in np.unique(got_keys):
-            idx = np.nonzero(got_keys == g)[0]
-            ts = sets[g]
-            vals = np.asarray(got_alpha.take(pa.array(idx)).flatten().to_numpy(zero_copy_only=False))
-            new[g][np.searchsorted(ts.ids, got_ids[idx])] = vals.reshape(len(idx), -1)
-        alpha_b.unpersist()
-        alphas = new
-    train_b.unpersist()
-    return sets, alphas, gammas
+    gammas, costs = (v if isinstance(v, dict) else dict.fromkeys(k_of, v) for v in (gamma, cost))
+    sets, alphas = {}, {}
+
+    def fit_group(batches):
+        table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
+        if table is not None and len(table):
+            table = table.sort_by("id")
+            g = table.column("grp")[0].as_py()
+            X = np.stack(table.column("features").to_numpy()).astype(float)
+            weights = dual_weights(X, signs(table.column("label").to_numpy(), k_of[g]), gammas[g], costs[g], rounds)
+            yield from table.append_column("alpha", pa.array(weights.tolist(), pa.list_(pa.float64()))).combine_chunks().to_batches()
+
+    for groups, wave in fit_waves(rows, max_fit_rows, group, id_col):
+        if not groups:
+            continue
+        place = F.create_map(*[F.lit(x) for pair in zip(groups, range(len(groups))) for x in pair])
+        # One partition for each group.
+        fitted = (wave.select(F.col(group).alias("grp"), F.col(id_col).cast("bigint").alias("id"), "features", F.col(label).cast("int").alias("label"))
+                  .repartitionById(len(groups), place[F.col("grp")])
+                  .mapInArrow(fit_group, "grp string, id bigint, features array<double>, label int, alpha array<double>").toArrow())
+        names = fitted.column("grp").combine_chunks().dictionary_encode()
+        for k, g in enumerate(names.dictionary.to_pylist()):
+            own = fitted.take(np.flatnonzero(names.indices.to_numpy() == k)).sort_by("id")
+            sets[g] = TrainSet(own.column("id").to_numpy(), np.stack(own.column("features").to_numpy()).astype(float),
+                               signs(own.column("label").to_numpy(), k_of[g]))
+            alphas[g] = np.stack(own.column("alpha").to_numpy()).astype(float)
+    return sets, alphas, {g: gammas[g] for g in sets}
 
 
 def support_model(sets: dict[str, TrainSet], alphas: dict[str, np.ndarray],
