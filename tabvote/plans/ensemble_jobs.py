@@ -39,72 +39,80 @@ class FittedEnsemble:
     weights: DataFrame | None = None
     scaler: DataFrame | None = None   # group, mean, std of the raw training features
 
+    def tables(self, group: str = "dataset") -> dict[str, DataFrame]:
+        """The fitted parts as small tables."""
+        spark = self.centroids.sparkSession
+        parts = {"kmeans": self.centroids.join(self.lookup, group), "network": network_table(spark, self.nets, group),
+                 "svm": svm_table(spark, self.svm_model, group), "weights": self.weights, "scaler": self.scaler}
+        return {name: table for name, table in parts.items() if table is not None}
+
     def save(self, path: str, group: str = "dataset") -> None:
         """Write the models as tables under ``path`` (one folder per part)."""
-        spark = self.centroids.sparkSession
-        self.centroids.join(self.lookup, group).write.mode("errorifexists").parquet(
-            f"{path}/kmeans")
-        rows = [r for g, n in self.nets.items() for r in n.long_rows(g)]
-        spark.createDataFrame(rows, mlp.LONG_SCHEMA.replace("dataset", group)).write.mode(
-            "errorifexists").parquet(f"{path}/network")
-        # Support rows go to Spark as one Arrow table (up to the exact-mode
-        # limit of rows), not as Python tuples.
-        parts = [(g, ids, X, W) for g, (ids, X, W) in self.svm_model.support.items() if len(ids)]
-        table = pa.table({
-            group: pa.array([g for g, ids, _, _ in parts for _ in ids], pa.string()),
-            "place": pa.array([i for _, ids, _, _ in parts for i in range(len(ids))], pa.int64()),
-            "specimen_id": pa.array(np.concatenate([ids for _, ids, _, _ in parts])
-                                    if parts else [], pa.int64()),
-            "features": pa.array([list(x) for _, _, X, _ in parts for x in X],
-                                 pa.list_(pa.float64())),
-            "alpha_y": pa.array([list(w) for _, _, _, W in parts for w in W],
-                                pa.list_(pa.float64())),
-            "gamma": pa.array([float(self.svm_model.gamma[g]) for g, ids, _, _ in parts
-                               for _ in ids], pa.float64())})
-        spark.createDataFrame(table).write.mode("errorifexists").parquet(f"{path}/svm")
-        if self.weights is not None:
-            self.weights.write.mode("errorifexists").parquet(f"{path}/weights")
-        if self.scaler is not None:
-            self.scaler.write.mode("errorifexists").parquet(f"{path}/scaler")
+        for name, table in self.tables(group).items():
+            table.write.mode("errorifexists").parquet(f"{path}/{name}")
 
 
-def load_ensemble(spark: SparkSession, path: str, group: str = "dataset") -> FittedEnsemble:
-    """Read a saved ensemble (its tables are model-sized)."""
-    km = spark.read.parquet(f"{path}/kmeans")
+def network_table(spark: SparkSession, nets: dict[str, mlp.Net], group: str) -> DataFrame:
+    """One row for each weight of every group's network."""
+    rows = [r for g, n in nets.items() for r in n.long_rows(g)]
+    return spark.createDataFrame(rows, mlp.LONG_SCHEMA.replace("dataset", group))
+
+
+def svm_table(spark: SparkSession, model: svm.SVMModel, group: str) -> DataFrame:
+    """One row for each support row, made from one Arrow table."""
+    parts = [(g, ids, X, W) for g, (ids, X, W) in model.support.items() if len(ids)]
+    return spark.createDataFrame(pa.table({
+        group: pa.array([g for g, ids, _, _ in parts for _ in ids], pa.string()),
+        "place": pa.array([i for _, ids, _, _ in parts for i in range(len(ids))], pa.int64()),
+        "specimen_id": pa.array(np.concatenate([ids for _, ids, _, _ in parts]) if parts else [], pa.int64()),
+        "features": pa.array([list(x) for _, _, X, _ in parts for x in X], pa.list_(pa.float64())),
+        "alpha_y": pa.array([list(w) for _, _, _, W in parts for w in W], pa.list_(pa.float64())),
+        "gamma": pa.array([float(model.gamma[g]) for g, ids, _, _ in parts for _ in ids], pa.float64())}))
+
+
+def networks_of(table: DataFrame, group: str) -> dict[str, mlp.Net]:
+    """The networks in a table that :func:`network_table` made."""
     nets: dict[str, dict] = {}
-    for r in spark.read.parquet(f"{path}/network").collect():
+    for r in table.collect():
         nets.setdefault(r[group], {}).setdefault(r["param"], []).append((r["i"], r["j"], r["value"]))
     fitted = {}
     for g, params in nets.items():
         arrs = {}
         for name, cells in params.items():
-            ni = max(c[0] for c in cells) + 1
-            nj = max(c[1] for c in cells) + 1
-            a = np.zeros((ni, nj))
+            a = np.zeros((max(c[0] for c in cells) + 1, max(c[1] for c in cells) + 1))
             for i, j, v in cells:
                 a[i, j] = v
             arrs[name] = a[0] if name.startswith("b") else a
         fitted[g] = mlp.Net(arrs["W1"], arrs["b1"], arrs["W2"], arrs["b2"])
-    sup: dict[str, list] = {}
-    gam: dict[str, float] = {}
-    # Support rows come back in their first order, so that kernel sums are the same.
-    for r in spark.read.parquet(f"{path}/svm").orderBy(group, "place").collect():
-        sup.setdefault(r[group], []).append(r)
-        gam[r[group]] = r["gamma"]
-    model = svm.SVMModel({g: (np.array([r["specimen_id"] for r in rs], dtype=np.int64),
-                              np.array([r["features"] for r in rs], dtype=float),
-                              np.array([r["alpha_y"] for r in rs], dtype=float))
-                          for g, rs in sup.items()}, gam)
-    k_max = 1
+    return fitted
+
+
+def svm_of(table: DataFrame, group: str) -> svm.SVMModel:
+    """The model in a table that :func:`svm_table` made, its support rows in their first
+    order, so that kernel sums are the same."""
+    rows: dict[str, list] = {}
+    for r in table.orderBy(group, "place").collect():
+        rows.setdefault(r[group], []).append(r)
+    return svm.SVMModel({g: (np.array([r["specimen_id"] for r in rs], dtype=np.int64), np.array([r["features"] for r in rs], dtype=float),
+                             np.array([r["alpha_y"] for r in rs], dtype=float)) for g, rs in rows.items()},
+                        {g: rs[0]["gamma"] for g, rs in rows.items()})
+
+
+def ensemble_of(tables: dict[str, DataFrame], group: str = "dataset") -> FittedEnsemble:
+    """The ensemble whose :meth:`FittedEnsemble.tables` these are."""
+    km, model, k_max = tables["kmeans"], svm_of(tables["svm"], group), 1
     for r in km.select(group, F.size("centroids").alias("k")).collect():
         k_max = max(k_max, r["k"])
         # A fitted group without support rows has only zero decisions, hence class 0.
         model.support.setdefault(r[group], (np.zeros(0, np.int64), np.zeros((0, 0)), np.zeros((0, 0))))
-    weights = spark.read.parquet(f"{path}/weights")
-    scaler = (spark.read.parquet(f"{path}/scaler") if store.marker_exists(spark, f"{path}/scaler")
-              else None)
-    return FittedEnsemble(fitted, model, km.select(group, "centroids"),
-                          km.select(group, "class_of"), k_max, weights, scaler)
+    return FittedEnsemble(networks_of(tables["network"], group), model, km.select(group, "centroids"),
+                          km.select(group, "class_of"), k_max, tables["weights"], tables.get("scaler"))
+
+
+def load_ensemble(spark: SparkSession, path: str, group: str = "dataset") -> FittedEnsemble:
+    """Read a saved ensemble (its tables are model-sized)."""
+    names = ["kmeans", "network", "svm", "weights"] + ["scaler"] * store.marker_exists(spark, f"{path}/scaler")
+    return ensemble_of({name: spark.read.parquet(f"{path}/{name}") for name in names}, group)
 
 
 def dims_of(inp: SpecimenInputs) -> dict[str, tuple[int, int]]:
@@ -146,17 +154,24 @@ def fit_members(train: DataFrame, width: int, dims: dict[str, tuple[int, int]],
     return FittedEnsemble(nets, svm_model, cents, lookup, k_max)
 
 
-def member_predictions(rows: DataFrame, fe: FittedEnsemble, width: int, group: str = "dataset",
-                       id_col: str = "specimen_id") -> DataFrame:
+def member_predictions(rows: DataFrame, fe: FittedEnsemble, width: int, group: str = "dataset") -> DataFrame:
     """Rows with ``svm``, ``network`` and ``kmeans`` prediction columns.
 
-    The SVM and the network run in one Arrow pass over the rows (their
-    models travel as one broadcast variable); k-means is a JVM expression on
-    the broadcast centroids.  Nothing is shuffled.
+    The SVM and the network run in one Arrow pass over the rows; k-means is a JVM
+    expression on the broadcast centroids.  Nothing is shuffled.
+    """
+    return kmeans.predict(matrix_predictions(rows, fe.nets, fe.svm_model, group), fe.centroids, fe.lookup,
+                          fe.k_max, width, group, out_col="kmeans")
+
+
+def matrix_predictions(rows: DataFrame, nets: dict[str, mlp.Net], model: svm.SVMModel, group: str = "dataset") -> DataFrame:
+    """Rows with ``svm`` and ``network`` prediction columns, null for a group that a model lacks.
+
+    The models travel as one broadcast variable.
     """
     sc = rows.sparkSession.sparkContext
     ship_package(rows.sparkSession)
-    model_b = sc.broadcast((fe.nets, fe.svm_model))
+    model_b = sc.broadcast((nets, model))
     keep = list(rows.columns)
 
     def run(batches):
@@ -184,9 +199,7 @@ def member_predictions(rows: DataFrame, fe: FittedEnsemble, width: int, group: s
     schema = T.StructType(rows.select(*keep).schema.fields
                           + [T.StructField("svm", T.IntegerType()),
                              T.StructField("network", T.IntegerType())])
-    scored = rows.select(*keep).mapInArrow(run, schema)
-    return kmeans.predict(scored, fe.centroids, fe.lookup, fe.k_max, width, group,
-                          out_col="kmeans")
+    return rows.select(*keep).mapInArrow(run, schema)
 
 
 def split_counts(rows: DataFrame, group: str = "dataset") -> DataFrame:
