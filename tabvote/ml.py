@@ -55,7 +55,7 @@ class _GroupedEstimator(Estimator, _Grouped, DefaultParamsWritable, DefaultParam
 
     def _fit(self, dataset: DataFrame) -> _GroupedModel:
         tables = {name: dataset.sparkSession.createDataFrame(t.toArrow()) for name, t in self._learn(dataset).items()}
-        return self._copyValues(self.model()._with(tables))
+        return self._copyValues(self.model().with_tables(tables))
 
     def _dims(self, rows: DataFrame) -> dict[str, tuple[int, int]]:
         """(feature count, class count) of each group."""
@@ -82,7 +82,7 @@ class _TableReader(MLReader):
 
     def load(self, path: str) -> _GroupedModel:
         saved = DefaultParamsReader.loadMetadata(path, self.sparkSession)
-        stage = self.kind()._with({name: self.sparkSession.read.parquet(f"{path}/{name}") for name in saved["tables"]})
+        stage = self.kind().with_tables({name: self.sparkSession.read.parquet(f"{path}/{name}") for name in saved["tables"]})
         stage._resetUid(saved["uid"])
         DefaultParamsReader.getAndSetParams(stage, saved)
         return stage
@@ -93,7 +93,7 @@ class _GroupedModel(Model, _Grouped, MLWritable, MLReadable):
 
     tables: dict[str, DataFrame] = {}
 
-    def _with(self, tables: dict[str, DataFrame]) -> _GroupedModel:
+    def with_tables(self, tables: dict[str, DataFrame]) -> _GroupedModel:
         self.tables = tables
         return self
 

@@ -1,10 +1,8 @@
 """k-means classification, fitted for every group (dataset) at once.
 
-The rows stay on the executors.  Each step is one Spark job: the current
-centroids of all groups, a few numbers per group, are a small local table
-joined by broadcast; distances are expanded to scalar expressions so the scan,
-the assignment and the partial aggregate run in one whole-stage-codegen span;
-only per-(group, cluster) sums are shuffled and collected.
+The rows stay on the executors.  A round is one pass over them: the centroids of
+all groups, a few numbers per group, travel with the tasks, and each task returns
+one row of sums per group.
 
 Seeding is k-means++ (one uniform row, then rows drawn in proportion to the
 squared distance from the nearest seed).  Drawing uses the smallest
@@ -23,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabvote.functions import elem, first_argmin, hashed_uniform, sq_dists
+from tabvote.operators import partials
 
 CENTROIDS_SCHEMA = T.StructType([
     T.StructField("grp", T.StringType()),
@@ -126,28 +125,40 @@ def lloyd_sums(rows: DataFrame, centroids: DataFrame, k_max: int, width: int,
     return assigned.groupBy(group, "cluster").agg(*aggs)
 
 
-def lloyd_step(rows: DataFrame, centroids: dict[str, np.ndarray], width: int,
-               group: str = "dataset", features: str = "features"):
-    """One update for every group in ``centroids``.
+def _cluster_sums(X: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """k x (d + 2): per cluster the rows' coordinate sums, number and total squared distance."""
+    dist = np.zeros((len(X), len(centroids)))
+    for j in range(X.shape[1]):   # in the order of the column expression, so that ties fall alike
+        dist += (X[:, j:j + 1] - centroids[:, j]) ** 2
+    cluster = np.argmin(dist, axis=1)
+    values = np.column_stack([X, np.ones(len(X)), dist[np.arange(len(X)), cluster]])
+    return np.column_stack([np.bincount(cluster, v, len(centroids)) for v in values.T])
+
+
+def lloyd_step(rows: DataFrame, centroids: dict[str, np.ndarray], width: int, group: str = "dataset",
+               features: str = "features", partitions: int | None = None):
+    """One update for every group in ``centroids``, in one pass over the rows.
 
     Returns {group: (new centroids, move, cost)} where move is the largest
     change of any single coordinate and cost the total squared distance under
     the assignment to the old centroids.  An empty cluster keeps its centroid.
     """
-    spark = rows.sparkSession
+    def add_batch(batch, sums) -> None:
+        for g, _, X in partials.group_matrices(batch, group, features):
+            if g in centroids:
+                partials.add(sums, (g, 0), _cluster_sums(X, centroids[g]).ravel())
+
     k_max = max(len(c) for c in centroids.values())
-    table = centroid_table(spark, centroids, group)
-    by_group = _collect_by_group(lloyd_sums(rows, table, k_max, width, group, features), group)
+    totals = partials.summed(rows.select(group, features), add_batch, k_max * (width + 2), len(centroids), partitions)
     out = {}
     for g, old in centroids.items():
-        new = np.array(old, dtype=float, copy=True)
-        cost = 0.0
-        d = new.shape[1]
-        for r in by_group.get(g, []):
-            cost += float(r["cost"] or 0.0)
-            new[int(r["cluster"])] = [r[f"m{j}"] for j in range(d)]
-        move = float(np.max(np.abs(new - old))) if new.size else 0.0
-        out[g] = (new, move, cost)
+        if (g, 0) not in totals:
+            out[g] = np.array(old, dtype=float), 0.0, 0.0
+            continue
+        sums = totals[g, 0].reshape(len(old), -1)
+        size = sums[:, -2:-1]
+        new = np.where(size > 0, sums[:, :-2] / np.maximum(size, 1), old)
+        out[g] = new, float(np.max(np.abs(new - old), initial=0.0)), float(sums[:, -1].sum())
     return out
 
 
@@ -169,11 +180,10 @@ def fit(rows: DataFrame, k_of: dict[str, int], width: int, max_iter: int | dict
     active = {g for g in cent if cap.get(g, 0) > 0}
     for g in cent:
         model.rounds[g] = 0
-    rnd = 0
+    rnd, partitions = 0, rows.rdd.getNumPartitions() if active else None
     while active:
         rnd += 1
-        # Rows of finished groups drop out at the broadcast join.
-        step = lloyd_step(rows, {g: model.centroids[g] for g in active}, width, group, features)
+        step = lloyd_step(rows, {g: model.centroids[g] for g in active}, width, group, features, partitions)
         for g, (new, move, cost) in step.items():
             model.centroids[g] = new
             model.rounds[g] = rnd

@@ -31,14 +31,15 @@ def group_matrices(batch: pa.RecordBatch, group: str, features: str = "features"
 
     Rows of one group have equal feature length (validated upstream).
     """
-    keys = batch.column(group).to_numpy(zero_copy_only=False)
-    feats = batch.column(features)
-    for g in np.unique(keys.astype(str)) if len(keys) else []:
-        idx = np.nonzero(keys.astype(str) == g)[0]
+    keys = batch.column(group).dictionary_encode()
+    codes, feats = keys.indices.to_numpy(), batch.column(features)
+    order = np.argsort(codes, kind="stable")
+    bounds = np.searchsorted(codes[order], np.arange(len(keys.dictionary) + 1))
+    for k, g in enumerate(keys.dictionary.to_pylist()):
+        idx = order[bounds[k]:bounds[k + 1]]
         sub = feats.take(pa.array(idx))
         flat = np.asarray(sub.flatten().to_numpy(zero_copy_only=False), dtype=np.float64)
-        width = flat.size // max(len(idx), 1)
-        yield g, idx, flat.reshape(len(idx), width)
+        yield str(g), idx, flat.reshape(len(idx), flat.size // len(idx))
 
 
 def column_numpy(batch: pa.RecordBatch, name: str, idx: np.ndarray) -> np.ndarray:
