@@ -24,9 +24,9 @@ from tabvote.llm.words import Words, range_hashes, split_words
 from tabvote.sources.tables import read_table
 
 PER_LABEL = 3000   # labelled documents of each class the grammar is fitted on
-STEM_BYTES = range(4, 9)
-MIN_SUPPORT = 8    # toxic documents that only this stem explains
-MAX_CLEAN = 0.02   # of a stem's documents that may be clean
+STEM_BYTES = range(4, 13)
+MIN_SUPPORT = 4    # toxic documents that only this stem explains
+MAX_CLEAN = 0.1    # of a stem's documents that may be clean
 
 # Words of each symbol; every form is listed.
 LEXICON = {
@@ -41,7 +41,8 @@ SYMBOLS = ["other", *LEXICON]
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
 AIMED, NEGATED, REPORTED, AIMED_THREAT = range(6, 10)
 EVENTS = [INSULT, AIMED, NEGATED, REPORTED, AIMED_THREAT]
-PRIOR = np.array([-3.0, 3.0, 4.0, 0.0, 0.0, 4.0])   # base and event weights before any labels are seen
+# Base and event weights before any labels are seen.  One bare insult is not enough; aiming it adds to it.
+PRIOR = np.array([-3.0, 3.0, 3.0, 0.0, 0.0, 7.0])
 
 _LETTERS = np.zeros(256, bool)
 _LETTERS[65:91] = _LETTERS[97:123] = _LETTERS[128:] = True
@@ -115,7 +116,7 @@ class ToxicityModel:
         self.weights = PRIOR
 
     def features(self, texts) -> np.ndarray:
-        """Per document, 1 and the logarithm of one more than each event's count."""
+        """Per document, 1 and the logarithm of one more than each event's count; aimed insults count among all too."""
         words = _words(texts)
         hashes = range_hashes(words.data, words.starts, words.ends)
         place = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
@@ -133,6 +134,7 @@ class ToxicityModel:
                 to = begins[c + 1] if c + 1 < len(begins) else len(symbols)
                 for event in GRAMMAR.run(symbols[begins[c]:to].tolist()):
                     counts[row[begins[c]], event] += 1
+        counts[:, INSULT] += counts[:, AIMED]
         return np.c_[np.ones(len(texts)), np.log1p(counts[:, EVENTS])]
 
     def scores(self, texts) -> np.ndarray:
@@ -195,7 +197,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, score) for every row; a null or empty text scores as one without matches."""
+    """(key, score) for every row; a null or empty text scores as one without matches, repeated rows score alike."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(0, batch.num_rows, 1000):
