@@ -134,11 +134,11 @@ class Aligner:
 
     def _encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Ids of each text by both tokenizers; none where the tokens do not spell the text."""
-        spaced, none, encoded = [" " + t for t in texts], np.zeros(0, np.uint32), ([], [])
+        spaced, none, encoded = [" " + t for t in texts], np.zeros(0, np.uint16), ([], [])
         for k in range(0, len(texts), 256):
             part = spaced[k:k + 256]
-            a = [np.frombuffer(ids, self.first.kind).astype(np.uint32) for ids in self.first.encode(part)]
-            b = [np.frombuffer(ids, np.uint16).astype(np.uint32) for ids in self.second.encode(texts[k:k + 256])]
+            a = [np.frombuffer(ids, self.first.kind) for ids in self.first.encode(part)]
+            b = [np.frombuffer(ids, np.uint16) for ids in self.second.encode(texts[k:k + 256])]
             whole = "".join(part).encode()
             right = "" not in texts[k:k + 256] and all(self._bytes(side, np.concatenate(ids)) == whole for side, ids in enumerate((a, b)))
             for i, text in enumerate([] if right else part):
@@ -162,7 +162,7 @@ class Aligner:
         cut = opens[0][a_cut] & opens[1][b_cut]
         a_cut, b_cut = a_cut[cut] + 1, b_cut[cut] + 1
         a_bytes, b_bytes, known, numbers, fresh = a.tobytes(), b.tobytes(), self.known, [], []
-        a_at, b_at = 4 * np.append(0, a_cut), 4 * np.append(0, b_cut.astype(np.int64))
+        a_at, b_at = a.itemsize * np.append(0, a_cut), b.itemsize * np.append(0, b_cut.astype(np.int64))
         for k in range(0, len(a_cut), 50_000):
             i, j = a_at[k:k + 50_001].tolist(), b_at[k:k + 50_001].tolist()
             windows = [(a_bytes[w:x], b_bytes[y:z]) for w, x, y, z in zip(i, i[1:], j, j[1:])]
@@ -175,9 +175,10 @@ class Aligner:
         return np.array(numbers, np.int64), a_cut
 
     def _learn(self, windows: list[tuple[bytes, bytes]]) -> None:
-        a, b = (np.frombuffer(b"".join(side), np.uint32) for side in zip(*windows))
+        kind = np.dtype(self.first.kind)
+        a, b = (np.frombuffer(b"".join(side), k) for side, k in zip(zip(*windows), (kind, np.uint16)))
         a_ends, b_ends = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
-        window_ends = a_ends[np.cumsum([len(w) // 4 for w, _ in windows]) - 1]
+        window_ends = a_ends[np.cumsum([len(w) // kind.itemsize for w, _ in windows]) - 1]
         shown, n_groups, links, n_links = align(a, b, a_ends, b_ends, window_ends)
         self.shown += shown
         self.n_groups.frombytes(n_groups.tobytes())
@@ -271,7 +272,7 @@ def align_tokenizers(docs: DataFrame, first: str, second: str, folder: str | Non
     spark = docs.sparkSession
     folder = folder or fresh_dir(spark, "token-alignment")
     (docs.select(F.col(key).cast("long"), F.col(text)).mapInArrow(lambda b: _blocks(b, first, second), _BLOCK)
-     .write.parquet(folder))
+     .write.parquet(folder, compression="zstd"))
     blocks = spark.read.schema(_BLOCK).parquet(folder)
     uses = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "docs")).alias("place", "use")).select("block", "place", "use.*")
     # An id has at most as many partners as the other vocabulary has ids.
