@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 from tabvote.functions import decimal_floor, order_key
 
 PREFIX_DIGITS = 4
+ID_RANGES = 128   # id ranges that an ordering by id ranks apart
 
 
 def positions(df: DataFrame, group_cols: list[str], key_col: str, tie_col: str,
-              digits: int = PREFIX_DIGITS) -> DataFrame:
+              bucket: Column | None = None) -> DataFrame:
     """Add ``pos`` (0-based rank in (key, tie) order within the group) and
-    ``n`` (group size)."""
-    bucketed = df.withColumn("_bucket", F.substring(F.col(key_col), 1, digits))
+    ``n`` (group size).  ``bucket`` must not fall as the key rises; without it, the
+    key's leading digits are used."""
+    bucketed = df.withColumn("_bucket", F.substring(F.col(key_col), 1, PREFIX_DIGITS) if bucket is None else bucket)
     in_bucket = Window.partitionBy(*group_cols, "_bucket").orderBy(key_col, tie_col)
     ranked = bucketed.withColumn("_rn", F.row_number().over(in_bucket))
     counts = bucketed.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
@@ -86,16 +88,13 @@ def smallest_per_group(df: DataFrame, group_cols: list[str], order_cols: list[st
             .drop("_b", "_r"))
 
 
-def id_order_key(id_col: str = "specimen_id") -> Column:
-    """A hex string whose text order is the numeric order of a BIGINT id
-    (the sign bit is flipped so negative ids sort first)."""
-    flipped = F.col(id_col).bitwiseXOR(F.lit(-(2 ** 63)).cast("bigint"))
-    return F.lpad(F.hex(flipped), 16, "0")
-
-
 def positional_split(df: DataFrame, train_ratio=0.8, group_cols=("dataset",),
                      id_col: str = "specimen_id") -> DataFrame:
-    """Split each group in id order: the first floor(n * ratio) rows train."""
-    keyed = df.withColumn("_okey", id_order_key(id_col))
-    return split_by_position(positions(keyed, list(group_cols), "_okey", id_col),
-                             train_ratio).drop("_okey")
+    """Split each group in id order: the first floor(n * ratio) rows train.
+
+    Buckets are ranges between sampled ids, so they hold about as many rows each
+    however the ids lie.
+    """
+    edges = sorted(set(df.approxQuantile(id_col, [k / ID_RANGES for k in range(1, ID_RANGES)], 0.2 / ID_RANGES)))
+    bucket = F.size(F.filter(F.array(*map(F.lit, edges)).cast("array<double>"), lambda e: e <= F.col(id_col).cast("double")))
+    return split_by_position(positions(df, list(group_cols), id_col, id_col, bucket), train_ratio)

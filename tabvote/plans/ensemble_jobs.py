@@ -310,24 +310,28 @@ def model_scoring_from_saved(spark: SparkSession, folder: str, models: str | Non
 FLOORS = {"svm": 0.80, "network": 0.80, "kmeans": 0.70, "ensemble": 0.85}
 
 
-def labelled_table_eval(table: DataFrame, n_classes: int, seed=42, train_ratio=0.8,
+def incomplete_rows(table: DataFrame, n_features: int, n_classes: int) -> DataFrame:
+    """Rows of a labelled table (id, features, label) that :func:`labelled_table_eval`
+    cannot use, with the ``reason``: bad_features, wrong_length or bad_label."""
+    return table.withColumn("reason", _unusable(n_features, n_classes)).where("reason IS NOT NULL")
+
+
+def _unusable(n_features: int, n_classes: int):
+    bad = F.col("features").isNull() | F.exists("features", lambda x: x.isNull() | F.isnan(x))
+    return (F.when(bad, "bad_features").when(F.size("features") != n_features, "wrong_length")
+            .when(~F.coalesce(F.col("label").between(0, n_classes - 1), F.lit(False)), "bad_label"))
+
+
+def labelled_table_eval(table: DataFrame, n_features: int, n_classes: int, seed=42, train_ratio=0.8,
                         name: str = "table") -> DataFrame:
     """Shuffle, split, standardize on train rows, fit the three members and
     the vote on a labelled table (id, features, label), and report n_test and
-    test accuracy per model.  Incomplete rows are left out."""
+    test accuracy per model.  :func:`incomplete_rows` lists the rows that cannot be used."""
     spark = table.sparkSession
     rows = (table.select(F.lit(name).alias("dataset"), F.col("id").alias("specimen_id"),
                          "features", F.col("label").cast("int").alias("label"))
             .withColumn("n_classes", F.lit(n_classes)))
-    # Only complete rows are used: features present with no null or NaN
-    # element, of the table's most common length, and a label in 0..C-1.
-    complete = (F.col("features").isNotNull()
-                & ~F.exists("features", lambda x: x.isNull() | F.isnan(x))
-                & F.col("label").between(0, n_classes - 1))
-    rows = rows.filter(complete)
-    width = (rows.groupBy(F.size("features").alias("w")).count()
-             .orderBy(F.desc("count"), "w").first() or {"w": 0})["w"]
-    rows = rows.filter(F.size("features") == width)
+    rows, width = rows.filter(_unusable(n_features, n_classes).isNull()), n_features
     split = shuffle_split(rows, seed, train_ratio)
     stats = fit_standardizer(split.filter(F.col("split") == "train"), ["dataset"], width)
     data = training_rows(apply_standardizer(split, stats, ["dataset"], width))

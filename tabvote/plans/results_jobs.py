@@ -26,9 +26,11 @@ def parsed_docs(docs: DataFrame, *extra: str) -> DataFrame:
     j = F.from_json("body", DOC_SCHEMA,
                     {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
     # Validity is judged on its own: a valid document may hold values the schema does not
-    # take (they become null), and the parser passes text after the document.
-    valid = F.try_parse_json("body").isNotNull() & F.rtrim(
-        F.translate("body", "\t\r\n", "   ")).endswith("}")
+    # take (they become null), and the parser passes text after the document.  Such text
+    # would have to go on both in a list and in an object, which only more values could.
+    in_list = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
+    in_object = F.try_parse_json(F.concat(F.lit('{"body":'), "body", F.lit("}"))).isNotNull()
+    valid = F.try_parse_json("body").isNotNull() & in_list & in_object & F.ltrim(F.translate("body", "\t\r\n", "   ")).startswith("{")
     return (docs.select("doc_id", "run_id", "file_path", "body", *extra, j.alias("j"))
             .withColumn("parsed", F.coalesce(valid, F.lit(False))))
 

@@ -46,7 +46,7 @@ def prediction_dedup_current(spark: SparkSession, folder: str,
     """Current row per (run, specimen, member), merged into a current-predictions table."""
     cur = _current(spark, folder)
     base = out_dir or fresh_dir(spark, "current_predictions")
-    merged = store.upsert(spark, base, cur, ["run_id", "specimen_id", "member"])
+    merged = store.merge_latest(spark, base, cur, ["run_id", "specimen_id", "member"], ["arrived_at", "pred_id"])
     return merged.select("run_id", "specimen_id", "member", "pred_id", "split", "prediction",
                          "label", "predicted_at", "arrived_at")
 

@@ -6,6 +6,8 @@ all: a dataset's train rows are copied once for each scaler, setting and fold.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,17 +89,17 @@ def member_tuning(spark: SparkSession, folder: str, out_dir: str | None = None)
     accuracy = {}
     for member in MEMBERS if sizes else ():
         parts, stats = [], {}
-        for scaler, (fit, apply, _) in SCALERS.items():
-            own = train.where(F.col("dataset").isin([g for g in sizes if chosen[g, member][0] == scaler]))
-            stats[scaler] = spark.createDataFrame(fit(own, ["dataset"], inp.width).toArrow())
-            parts.append(apply(own, stats[scaler], ["dataset"], inp.width))
-        kept = training_rows(parts[0].unionByName(parts[1]))
+        by_scaler = {s: F.col("dataset").isin([g for g in sizes if chosen[g, member][0] == s]) for s in {chosen[g, member][0] for g in sizes}}
+        for scaler, own in by_scaler.items():
+            fit, apply, _ = SCALERS[scaler]
+            stats[scaler] = spark.createDataFrame(fit(train.where(own), ["dataset"], inp.width).toArrow())
+            parts.append(apply(train.where(own), stats[scaler], ["dataset"], inp.width))
+        kept = training_rows(reduce(DataFrame.unionByName, parts))
         tables = _fit_member(member, kept, inp.width, dims, {g: chosen[g, member][1] for g in sizes})
         kept.unpersist()
         kind = {"svm": ml.RbfSvmModel, "network": ml.NetworkModel, "kmeans": ml.KMeansModel}[member]
-        for scaler, (_, _, scaler_kind) in SCALERS.items():
-            own = F.col("dataset").isin([g for g in sizes if chosen[g, member][0] == scaler])
-            chain = PipelineModel([scaler_kind().with_tables({"stats": stats[scaler]}),
+        for scaler, own in by_scaler.items():
+            chain = PipelineModel([SCALERS[scaler][2]().with_tables({"stats": stats[scaler]}),
                                    kind().with_tables({name: t.where(own) for name, t in tables.items()})])
             chain.write().save(f"{out}/{member}-{scaler}")
             scored = PipelineModel.load(f"{out}/{member}-{scaler}").transform(test.where(own))
