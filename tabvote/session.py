@@ -7,7 +7,10 @@ Jobs write intermediate and result tables under the shared folder named by
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -66,6 +69,7 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
 
 
 _SHIPPED: set[int] = set()
+_SHIPPING = threading.Lock()   # fits run in several threads, and Spark takes a file name once
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -74,14 +78,13 @@ def ship_package(spark: SparkSession) -> None:
     Zips the package once per Spark context and adds it with ``addPyFile``
     (what ``spark-submit --py-files`` does), for sessions started without it.
     """
-    sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
-        return
-    import os
-    import shutil
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="tabvote-pkg-")
-    archive = shutil.make_archive(os.path.join(staging, "tabvote"), "zip",
-                                  root_dir=os.path.dirname(package_dir), base_dir="tabvote")
-    sc.addPyFile(archive)
-    _SHIPPED.add(id(sc))
+    with _SHIPPING:
+        sc = spark.sparkContext
+        if id(sc) in _SHIPPED:
+            return
+        package_dir = os.path.dirname(os.path.abspath(__file__))
+        staging = tempfile.mkdtemp(prefix="tabvote-pkg-")
+        archive = shutil.make_archive(os.path.join(staging, "tabvote"), "zip",
+                                      root_dir=os.path.dirname(package_dir), base_dir="tabvote")
+        sc.addPyFile(archive)
+        _SHIPPED.add(id(sc))
