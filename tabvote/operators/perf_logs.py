@@ -17,9 +17,11 @@ header is a record only when it holds at least one such metric.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabvote.session import fresh_dir
+
 HEADER = "Classifier:"
 # The wide table's columns and the log keys they come from (case-sensitive).
 WIDE_KEYS = [
@@ -98,3 +100,36 @@ def metrics_wide(recs: DataFrame, long: DataFrame, keys=("log_id", "file_path"))
     out = recs.select(*keys, "record_no", "classifier").join(pivoted, [*keys, "record_no"], "left")
     return out.select(*keys, "record_no", "classifier",
                       *[F.col(f"`{k}`").cast("double").alias(c) for c, k in WIDE_KEYS])
+
+
+STRETCH = 1_000_000   # lines whose headers one task counts in order
+
+
+def metrics_of_lines(lines: DataFrame) -> DataFrame:
+    """One row per record of a single log given as (position, line), however long it is.
+
+    Record numbers are counts of headers.  A stretch of lines starts from the headers
+    of all stretches before it, so no task sees the whole log.  Metrics before the first
+    header form record 0 with a null classifier.
+    """
+    spark, staged = lines.sparkSession, fresh_dir(lines.sparkSession, "log_lines")
+    line, header = F.col("line"), F.col("header")
+    name = F.trim(F.get(F.split(line, ": "), 1))
+    (lines.select("position", line.startswith(HEADER).alias("header"), _clean(line).alias("line"))
+     .filter(header | _is_metric(line))
+     .select("position", "header", F.floor(F.col("position") / STRETCH).alias("stretch"),
+             F.when(header, name).alias("classifier"),
+             F.when(~header, F.get(F.split(line, ": "), 0)).alias("metric"),
+             F.when(~header, _number(_value_text(line))).alias("value"))
+     .write.parquet(staged))
+    useful = spark.read.parquet(staged)
+    headers = F.count_if("header")
+    before = useful.groupBy("stretch").agg(headers.alias("own")).select(
+        "stretch", (F.sum("own").over(Window.orderBy("stretch")) - F.col("own")).alias("before"))
+    opens_with_header = useful.agg(F.min_by("header", "position")).first()[0]
+    so_far = headers.over(Window.partitionBy("stretch").orderBy("position"))
+    numbered = useful.withColumn("so_far", so_far).join(before, "stretch").withColumn(
+        "record_no", F.col("before") + F.col("so_far") - (1 if opens_with_header else 0))
+    return numbered.groupBy("record_no").agg(
+        F.max("classifier").alias("classifier"),
+        *[F.max_by("value", F.when(F.col("metric") == key, F.col("position"))).alias(column) for column, key in WIDE_KEYS])

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabvote.operators.feed import latest_deliveries, parse
 from tabvote.session import fresh_dir
 from tabvote.sources.tables import dataset_dictionary, read_table
+from tabvote.sources.text_lines import numbered_lines, read_text
 
 LABELLED_COLUMNS = ["line_id", "dataset", "file_path", "line_no", "features", "label"]
 
@@ -63,6 +64,28 @@ def raw_lines_ingest(spark: SparkSession, folder: str, out_dir: str | None = Non
     return spark.read.parquet(f"{out}/labelled").select(*LABELLED_COLUMNS)
 
 
+def load_landed_files(spark: SparkSession, source: str, datasets: DataFrame, name: Column | None = None,
+                      out_dir: str | None = None) -> DataFrame:
+    """Labelled table straight from the CSV files under ``source``, with each line's place in its file.
+
+    ``name`` gives a line's original file path, by default the path it is read from; it
+    holds the dataset's name after ``landing/``.  Writes the labelled table and the
+    quarantine of malformed lines under ``out_dir`` (a fresh folder when not given).
+    """
+    out = out_dir or fresh_dir(spark, "landed_files")
+    (parse(numbered_lines(read_text(spark, source), name), datasets)
+     .select("file_path", "position", "dataset", "features", "label", "reason",
+             F.when(F.col("reason").isin("too_few_fields", "malformed_number"), F.col("line")).alias("line"))
+     .write.parquet(fresh := fresh_dir(spark, "landed_lines")))
+    rows = spark.read.parquet(fresh)
+    columns = ["file_path", "position", "dataset", "features", "label"]
+    (rows.filter("reason IS NULL").select(*columns)
+     .write.mode("errorifexists").partitionBy("dataset").parquet(f"{out}/labelled"))
+    (rows.filter("line IS NOT NULL").select("file_path", "position", "reason", "line")
+     .write.mode("errorifexists").parquet(f"{out}/quarantine"))
+    return spark.read.schema(rows.select(*columns).schema).parquet(f"{out}/labelled").select(*columns)
+
+
 def feed_file_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per landing file: deliveries, distinct lines, load times, and the current
     lines accepted, blank, malformed or of unknown class."""

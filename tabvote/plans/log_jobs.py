@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabvote.operators.perf_logs import WIDE_KEYS, metrics_long, metrics_wide, records
+from tabvote.operators.perf_logs import (WIDE_KEYS, metrics_long, metrics_of_lines, metrics_wide,
+                                         records)
 from tabvote.plans.runs import SCORECARD_SQL, run_scorecard_rows
 from tabvote.session import fresh_dir
 from tabvote.sources import store
 from tabvote.sources.tables import read_table
+from tabvote.sources.text_lines import numbered_lines, read_text
 
 WIDE_COLUMNS = ["file_path", "record_no", "classifier"] + [c for c, _ in WIDE_KEYS]
 WIDE_SCHEMA = ("file_path string, record_no int, classifier string, accuracy double, "
@@ -101,6 +103,13 @@ def perf_log_report(spark: SparkSession, folder: str, out_dir: str | None = None
     return wide
 
 
+def log_file_report(spark: SparkSession, source: str) -> DataFrame:
+    """The wide metrics table of one log, stored as one text file or as consecutive parts.
+
+    A record lasts until the next header, wherever the log is cut."""
+    return metrics_of_lines(numbered_lines(read_text(spark, source), F.lit("log")))
+
+
 def best_model_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Highest accuracy, highest F1, lowest training time and lowest memory."""
     return winners(wide_metrics(spark, folder)).select(

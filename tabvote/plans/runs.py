@@ -18,14 +18,15 @@ def is_finished():
     return F.lower(F.trim(F.col("status"))) == "finished"
 
 
-def _current(spark, folder, cluster_by_specimen=False):
-    return current_predictions(read_table(spark, folder, "predictions"), cluster_by_specimen)
+def _current(spark, folder, cluster_by_specimen=False, preds=None):
+    preds = read_table(spark, folder, "predictions") if preds is None else preds
+    return current_predictions(preds, cluster_by_specimen)
 
 
-def _current_with_c(spark, folder, cluster_by_specimen=False):
+def _current_with_c(spark, folder, cluster_by_specimen=False, preds=None):
     datasets = dataset_dictionary(spark, folder)
     runs = read_table(spark, folder, "runs")
-    cur = with_class_count(_current(spark, folder, cluster_by_specimen), runs, datasets)
+    cur = with_class_count(_current(spark, folder, cluster_by_specimen, preds), runs, datasets)
     return cur, datasets
 
 
@@ -213,8 +214,8 @@ SELECT run_id, member, n_train::BIGINT AS n_train, accuracy, weight FROM w
 """
 
 
-def _votes(spark, folder):
-    cur, datasets = _current_with_c(spark, folder, cluster_by_specimen=True)
+def _votes(spark, folder, preds=None):
+    cur, datasets = _current_with_c(spark, folder, cluster_by_specimen=True, preds=preds)
     _, max_classes = dictionary_bounds(datasets)
     weights = member_weights(cur)
     test = cur.filter(F.col("split") == "test")
@@ -303,7 +304,22 @@ FROM fin JOIN card USING (run_id)
 
 def run_scorecard_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Per run and model (members and 'ensemble'): n_test, accuracy and macro metrics."""
-    _, test, weights, vote = _votes(spark, folder)
+    _, test, _, vote = _votes(spark, folder)
+    return _cards(test, vote)
+
+
+def voted_scorecard_rows(spark: SparkSession, folder: str, preds: DataFrame) -> DataFrame:
+    """Scorecards of the given predictions; where no member has train rows, hence a
+    vote, the ensemble has test rows but no metrics."""
+    _, test, weights, vote = _votes(spark, folder, preds)
+    voting = weights.select("run_id").distinct().withColumn("_votes", F.lit(True))
+    scored = (F.col("model") != "ensemble") | F.col("_votes").isNotNull()
+    return _cards(test, vote).join(voting, "run_id", "left").select(
+        "run_id", "model", "n_test",
+        *[F.when(scored, F.col(c)).alias(c) for c in ("accuracy", "macro_precision", "macro_recall", "macro_f1")])
+
+
+def _cards(test: DataFrame, vote: DataFrame) -> DataFrame:
     members = test.select("run_id", F.col("member").alias("model"), "label", "prediction",
                           "n_classes")
     c_of_run = test.select("run_id", "n_classes").distinct()

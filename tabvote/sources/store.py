@@ -107,7 +107,7 @@ def read_markers(spark: SparkSession, base: str) -> list[str]:
 
 
 __all__ = ["read_latest", "write_version", "upsert", "append", "list_versions", "merge_latest",
-           "marker_exists", "write_marker", "read_markers"]
+           "newest_rows", "marker_exists", "write_marker", "read_markers"]
 
 
 def latest_by_key(current: DataFrame, batch: DataFrame, key_cols: list[str],
@@ -142,3 +142,13 @@ def merge_latest(spark: SparkSession, base: str, batch: DataFrame, key_cols: lis
         merged = latest_by_key(current, batch, key_cols, order_cols)
     path = write_version(spark, base, merged.select(*batch.columns))
     return spark.read.parquet(path)
+
+
+def newest_rows(spark: SparkSession, base: str, key_cols: list[str]) -> DataFrame:
+    """Rows of a table whose every version holds only the keys that changed: per key, the
+    row of its newest version.  Storing a change thus leaves all other data unwritten."""
+    paths = [version_path(base, v) for v in list_versions(spark, base)]
+    rows = spark.read.option("basePath", base).parquet(*paths)
+    values = [c for c in rows.columns if c not in (*key_cols, "v")]
+    return (rows.groupBy(*key_cols).agg(F.max_by(F.struct(*values), "v").alias("_m"))
+            .select(*key_cols, *[F.col(f"_m.{c}").alias(c) for c in values]))
