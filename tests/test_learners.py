@@ -119,3 +119,29 @@ def test_landmark_map_reproduces_the_kernel_on_landmarks():
     m = landmarks.landmark_map(L, 0.1)
     phi = m.features(L)
     assert np.allclose(phi @ phi.T, svm.kernel_block(L, L, 0.1), atol=1e-6)
+
+
+def test_class_decisions_are_exact_where_two_are_close():
+    rng = np.random.default_rng(3)
+    S, W = rng.normal(size=(700, 5)), rng.normal(size=(700, 3))
+    W[:, 2] = W[:, 1] * (1 + 1e-12)            # two classes that single precision cannot tell apart
+    X = np.vstack([rng.normal(size=(600, 5)), rng.normal(size=(20, 5)) * 60])   # the last rows are far from all others
+    direct = np.exp(-0.1 * ((X[:, None] - S[None]) ** 2).sum(axis=2)) @ W
+    clear = np.abs(np.diff(np.sort(direct, axis=1)[:, -2:], axis=1))[:, 0] > 1e-13 * np.abs(direct).max(axis=1)
+    found = svm.Decider(S, W, 0.1)(X)
+    near = clear[:600]
+    assert near.mean() > 0.9 and (found[:600] == direct.argmax(axis=1)[:600])[near].all()
+
+
+def test_a_kernel_that_fits_is_computed_once_for_all_rounds(monkeypatch):
+    rng, made = np.random.default_rng(4), []
+    X, Y = rng.normal(size=(2000, 3)), svm.signs(rng.integers(0, 2, 2000), 2)
+    whole = svm.dual_weights(X, Y, 0.1, 1.0, 6)
+    exp = np.exp
+    monkeypatch.setattr(svm, "KERNEL_BYTES", 8 * 2000 * 1200)   # over half of the symmetric kernel
+    monkeypatch.setattr(svm.np, "exp", lambda k, *a, **b: made.append(k.size) or exp(k, *a, **b))
+    assert np.allclose(svm.dual_weights(X, Y, 0.1, 1.0, 6), whole)
+    assert sum(made) < 2000 * 2000
+    made.clear()
+    monkeypatch.setattr(svm, "KERNEL_BYTES", 8 * 2000 * 300)
+    assert np.allclose(svm.dual_weights(X, Y, 0.1, 1.0, 6), whole) and sum(made) > 2000 * 2000
