@@ -29,6 +29,7 @@ from tabvote.session import fresh_dir
 from tabvote.sources.tables import read_table
 
 BLOCK_BYTES = 2 << 20      # text in one block, about
+ROWS_HELD = 8              # blocks, of some megabytes each, that a file's writer or reader holds at a time
 MEMORY = 200_000           # windows whose alignment a worker remembers
 CACHE_WORDS = 300_000      # words whose ids a worker remembers
 _BLOCK = ("block long, pairs array<long>, docs array<int>, links binary, link_ends binary, windows binary, key array<long>, "
@@ -272,7 +273,7 @@ def align_tokenizers(docs: DataFrame, first: str, second: str, folder: str | Non
     spark = docs.sparkSession
     folder = folder or fresh_dir(spark, "token-alignment")
     (docs.select(F.col(key).cast("long"), F.col(text)).mapInArrow(lambda b: _blocks(b, first, second), _BLOCK)
-     .write.parquet(folder, compression="zstd"))
+     .write.option("parquet.block.row.count.limit", ROWS_HELD).parquet(folder, compression="zstd"))
     blocks = spark.read.schema(_BLOCK).parquet(folder)
     uses = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "docs")).alias("place", "use")).select("block", "place", "use.*")
     # An id has at most as many partners as the other vocabulary has ids.

@@ -4,6 +4,7 @@ import os
 from collections import Counter
 from hashlib import sha256
 
+import pyarrow.parquet as pq
 import pytest
 
 from tabvote.llm import alignment
@@ -69,3 +70,16 @@ def test_no_documents(spark, tmp_path):
     empty = spark.createDataFrame([], "doc_id long, text string")
     rows, pairs = alignment.align_tokenizers(empty, "", "", str(tmp_path / "out"))
     assert rows.count() == 0 and pairs.count() == 0
+
+
+def test_files_of_blocks_are_written_and_read_a_few_at_a_time(spark, tmp_path):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)   # each document becomes a block
+    try:
+        table = spark.createDataFrame([(k, f"text {k}") for k in range(20)], "doc_id long, text string").coalesce(1)
+        rows, _ = alignment.align_tokenizers(table, *(os.path.join(os.environ["TOKENIZER_DIR"], f) for f in FILES), str(tmp_path / "out"))
+        assert rows.count() == 20
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    files = [pq.ParquetFile(f).metadata for f in (tmp_path / "out").glob("*.parquet")]
+    held = [m.row_group(k).num_rows for m in files for k in range(m.num_row_groups)]
+    assert sum(held) == 20 and max(held) <= alignment.ROWS_HELD
