@@ -13,7 +13,7 @@ projected gradient rule as the exact mode, with ``K~ = Phi Phi^T``:
 so the cost per round is linear in the row count.  The dual weights are row
 state: each round's rows (with their new weights) are the next round's
 input, persisted, with the lineage cut by a checkpoint every few rounds; the
-per-group sums ``w_c`` come to the driver as small vectors.
+per-group sums from which ``w_c`` follows come to the driver as small matrices.
 """
 
 from __future__ import annotations
@@ -26,11 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabvote.operators import partials
-from tabvote.operators.svm import kernel_block, signs
+from tabvote.operators.svm import KernelSums, kernel_block, signs
 from tabvote.session import ship_package
 
 EIGEN_FLOOR = 1e-10
-CHECKPOINT_EVERY = 10
+CHECKPOINT_EVERY = 25
+PART_ROWS = 512   # rows whose kernel values are held at a time
 
 
 @dataclass
@@ -39,8 +40,11 @@ class LandmarkMap:
     projection: np.ndarray  # m x r
     gamma: float
 
+    def kernel(self, X: np.ndarray) -> np.ndarray:
+        return kernel_block(X, self.landmarks, self.gamma)
+
     def features(self, X: np.ndarray) -> np.ndarray:
-        return kernel_block(X, self.landmarks, self.gamma) @ self.projection
+        return self.kernel(X) @ self.projection
 
 
 def landmark_map(L: np.ndarray, gamma: float) -> LandmarkMap:
@@ -55,89 +59,79 @@ class LinearModel:
     weights: dict[str, np.ndarray]  # r x C per group
 
 
-def _state_schema(group: str, id_col: str) -> str:
-    return f"{group} string, {id_col} bigint, features array<double>, label int, alpha array<double>"
+_STATE = "grp string, n long, x binary, label binary, alpha binary, sums binary"
 
 
 def fit(rows: DataFrame, maps: dict[str, LandmarkMap], classes_of: dict[str, int],
         cost: float | dict = 1.0, rounds: int = 100, group: str = "dataset",
         id_col: str = "specimen_id", label: str = "label") -> LinearModel:
-    """Fit every group's linear one-vs-rest SVM on its landmark features."""
+    """Fit every group's linear one-vs-rest SVM on its landmark features.
+
+    The projection is applied to the small sums, not to rows: ``phi . w = K(x, L) (P w)``
+    and ``sum_j a_j phi_j = P^T sum_j a_j K(x_j, L)``.  So a round costs each row its kernel
+    values once, in one pass that updates the weights and sums them.
+    """
     spark = rows.sparkSession
     sc = spark.sparkContext
     ship_package(spark)
     costs = cost if isinstance(cost, dict) else {g: cost for g in maps}
     maps_b = sc.broadcast(maps)
-    width = {g: m.projection.shape[1] for g, m in maps.items()}
-    vec_len = max((width[g] * classes_of[g] for g in maps), default=1)
+    data = partials.packed(rows, group, (label,)).persist()
 
     # eta = 1 / max_i phi_i . sum_j phi_j, from two passes.
-    def total_phi(batch, acc):
-        for g, _, X in partials.group_matrices(batch, group):
+    def total_kernel(batch, acc):
+        for g, X, _ in partials.block_parts(batch):
             if g in maps_b.value:
-                partials.add(acc, (g, 0), maps_b.value[g].features(X).sum(axis=0))
-    sums = partials.summed(rows, total_phi, max(width.values(), default=1), len(maps))
-    tot_b = sc.broadcast({g: v for (g, _), v in sums.items()})
+                partials.add(acc, (g, 0), maps_b.value[g].kernel(X).sum(axis=0))
+    sums = partials.summed(data, total_kernel, max((len(m.landmarks) for m in maps.values()), default=1), len(maps))
+    total = {g: maps[g].projection @ (maps[g].projection.T @ v) for (g, _), v in sums.items()}
 
     def max_row(batch, acc):
-        for g, _, X in partials.group_matrices(batch, group):
-            if g in tot_b.value:
-                v = float(np.max(maps_b.value[g].features(X) @ tot_b.value[g]))
-                cur = acc.get((g, 0))
-                acc[(g, 0)] = np.array([v if cur is None else max(v, cur[0])])
-    best = _max_per_group(rows, max_row, group)
+        for g, X, _ in partials.block_parts(batch):
+            if g in total:
+                v = float(np.max(maps_b.value[g].kernel(X) @ total[g]))
+                acc[g, 0] = np.array([max(v, acc[g, 0][0]) if (g, 0) in acc else v])
+    best = _max_per_group(data, max_row)
     eta = {g: 1.0 / best[g] for g in best if best[g] > 0}
 
-    state = rows.select(group, id_col, "features", F.col(label).cast("int").alias("label"),
-                        F.array_repeat(F.lit(0.0), F.lit(1)).alias("alpha"))
-    weights = {g: np.zeros((width[g], classes_of[g])) for g in maps}
+    state = data.withColumn("alpha", F.lit(b""))
+    held = data
+    weights = {g: np.zeros((m.projection.shape[1], classes_of[g])) for g, m in maps.items()}
     for rnd in range(rounds):
-        w_b = sc.broadcast(weights)
+        # One column of weights for each class, on the kernel values.
+        w_b = sc.broadcast({g: maps[g].projection @ weights[g] for g in eta})
 
         def step(batches, w_b=w_b):
-            mp, w = maps_b.value, w_b.value
             for b in batches:
-                keep = []
-                for g, idx, X in partials.group_matrices(b, group):
-                    if g not in mp or g not in eta:
+                for g, (X, labels, alpha) in partials.block_matrices(b):
+                    if g not in w_b.value:
                         continue
-                    phi = mp[g].features(X)
-                    y = signs(partials.column_numpy(b, "label", idx), classes_of[g])
-                    old = b.column("alpha").take(pa.array(idx)).to_pylist()
-                    a = np.array([o if len(o) == classes_of[g] else [0.0] * classes_of[g]
-                                  for o in old])
-                    new = np.clip(a + eta[g] * (1.0 - y * (phi @ w[g])), 0.0, costs[g])
-                    keep.append((g, idx, new))
-                for g, idx, new in keep:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([g] * len(idx), pa.string()),
-                         b.column(id_col).take(pa.array(idx)),
-                         b.column("features").take(pa.array(idx)),
-                         b.column("label").take(pa.array(idx)),
-                         pa.array(new.tolist(), pa.list_(pa.float64()))],
-                        names=[group, id_col, "features", "label", "alpha"])
-
-        nxt = state.mapInArrow(step, _state_schema(group, id_col))
-        nxt = nxt.checkpoint(eager=True) if (rnd + 1) % CHECKPOINT_EVERY == 0 else nxt
-        nxt = nxt.persist()
-
-        def weight_sums(batch, acc):
-            for g, idx, X in partials.group_matrices(batch, group):
-                phi = maps_b.value[g].features(X)
-                y = signs(partials.column_numpy(batch, "label", idx), classes_of[g])
-                a = np.array(batch.column("alpha").take(pa.array(idx)).to_pylist())
-                partials.add(acc, (g, 0), (phi.T @ (a * y)).ravel())
-        got = partials.summed(nxt, weight_sums, vec_len, len(maps))
-        state.unpersist()
-        state = nxt
+                    new, sums = np.empty((len(X), classes_of[g])), np.zeros((len(maps_b.value[g].landmarks), classes_of[g]))
+                    for i in range(0, len(X), PART_ROWS):
+                        part = slice(i, i + PART_ROWS)
+                        K, y = maps_b.value[g].kernel(X[part]), signs(labels[part, 0], classes_of[g])
+                        old = alpha[part] if alpha.shape[1] else 0.0
+                        new[part] = np.clip(old + eta[g] * (1.0 - y * (K @ w_b.value[g])), 0.0, costs[g])
+                        sums += K.T @ (new[part] * y)
+                    values = [g, len(X), X.tobytes(), labels.tobytes(), new.tobytes(), sums.tobytes()]
+                    yield pa.RecordBatch.from_arrays([pa.array([v]) for v in values], names=["grp", "n", "x", "label", "alpha", "sums"])
+
+        changed = state.mapInArrow(step, _STATE).persist()
+        got: dict = {}
+        table = changed.select("grp", "sums").toArrow()
+        for g, v in zip(table.column("grp").to_pylist(), table.column("sums").to_pylist()):
+            partials.add(got, g, np.frombuffer(v).reshape(-1, classes_of[g]))
+        weights |= {g: maps[g].projection.T @ v for g, v in got.items()}
+        held.unpersist()
+        held, state = changed, changed.drop("sums")
+        if (rnd + 1) % CHECKPOINT_EVERY == 0 and rnd + 1 < rounds:
+            state = state.checkpoint(eager=True)
         w_b.unpersist()
-        weights = {g: got[(g, 0)].reshape(width[g], classes_of[g]) if (g, 0) in got
-                   else weights[g] for g in maps}
-    state.unpersist()
+    held.unpersist()
     return LinearModel(maps, weights)
 
 
-def _max_per_group(rows: DataFrame, per_batch, group: str) -> dict[str, float]:
+def _max_per_group(rows: DataFrame, per_batch) -> dict[str, float]:
     def run(batches):
         acc: dict = {}
         for b in batches:
@@ -158,12 +152,15 @@ def predictions(rows: DataFrame, model: LinearModel, group: str = "dataset",
 
     def run(batches):
         m = model_b.value
+        sums: dict[str, KernelSums] = {}
         for b in batches:
             ids, groups, preds = [], [], []
             for g, idx, X in partials.group_matrices(b, group):
                 if g not in m.maps:
                     continue
-                dec = m.maps[g].features(X) @ m.weights[g]
+                if g not in sums:
+                    sums[g] = KernelSums(m.maps[g].landmarks, m.maps[g].gamma, m.maps[g].projection @ m.weights[g])
+                dec = sums[g](X)
                 ids.append(partials.column_numpy(b, id_col, idx))
                 groups += [g] * len(idx)
                 preds.append(np.argmax(dec, axis=1))
