@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabvote.operators.scaling import apply_minmax, fit_minmax, gaussian_augment
 from tabvote.operators.stats import feature_stats, stats_long
 from tabvote.operators.validate import quarantine_rows, validation_counts, REASONS
-from tabvote.plans.common import (SPLIT_ROWS_SQL, VALID_ROWS_SQL, specimen_inputs,
+from tabvote.plans.common import (SPLIT_ROWS_SQL, VALID_ROWS_SQL, placed_valid, specimen_inputs,
                                   split_valid, standardized_valid, train_standardized)
 from tabvote.session import fresh_dir
 from tabvote.sources.tables import read_table
@@ -153,7 +153,7 @@ FROM cells GROUP BY specimen_id, dataset, label
 def shuffle_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid row's 0-based position in its dataset's repeatable shuffle."""
     inp = specimen_inputs(spark, folder)
-    return split_valid(inp).select("specimen_id", "dataset", "pos")
+    return placed_valid(inp).select("specimen_id", "dataset", "pos")
 
 
 SHUFFLE_ROWS_SQL = "WITH " + SPLIT_ROWS_SQL + """
