@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabvote.operators import mlp
 from tabvote.operators.metrics import accuracy as accuracy_by
+from tabvote.operators.scaling import apply_standardizer, fit_standardizer
 from tabvote.plans.common import (VALID_ROWS_SQL, SpecimenInputs, specimen_inputs, split_valid,
                                   standardized_valid, train_standardized, training_rows)
 
@@ -62,9 +63,9 @@ def mlp_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_standardized_all(inp: SpecimenInputs) -> DataFrame:
-    """Valid rows standardized over all valid rows, with their split."""
-    split = split_valid(inp).select("specimen_id", "split")
-    return standardized_valid(inp).join(split, "specimen_id")
+    """Valid rows standardized over all valid rows, with their split; columns that no fit reads are left out."""
+    rows = split_valid(inp).select("specimen_id", "dataset", "features", "label", "split")
+    return apply_standardizer(rows, fit_standardizer(inp.valid(), ["dataset"], inp.width), ["dataset"], inp.width)
 
 
 def training_history(spark: SparkSession, folder: str) -> DataFrame:
