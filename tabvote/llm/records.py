@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,12 +32,21 @@ from tabvote.sources.tables import read_table
 END_ID = 0
 FILE_BYTES = 24 << 20       # text that goes into one file, about
 CACHE_PIECES = 1_000_000      # pieces of text whose ids a worker remembers
+TEXTS = 2048                # that are encoded together, so that a word they share is looked up once
 _MASK = 0xA282EAD8
 _NO_KEY = -2 ** 63          # stands for a null key
 _HEAD = struct.Struct("<QI")
 _INDEX = "file string, key long, offset long, length long, n_tokens long, part int, before long"
 # White space in which a cut before a space could change the pieces the tokenizer sees.
 _UNSAFE = re.compile(r"\s\x20(?:\s|$)")
+# Letters, marks, and perhaps the next line's first word with its marks.
+_LETTERS = "[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+"
+_MARKS = r"[!-&(-/:-@\[-`{-~]*"
+_PLAIN = re.compile(f"({_LETTERS})({_MARKS})(?:\n({_LETTERS})({_MARKS}))?")
+# A byte-level vocabulary writes bytes that are not printable as characters from 256 on.
+_SHOWN = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_LEVEL = {b: 256 + k for k, b in enumerate(sorted(set(range(256)) - _SHOWN))}
+_SPACE = chr(_BYTE_LEVEL[32])
 _encoders: dict[str, PieceEncoder] = {}
 
 
@@ -60,6 +70,14 @@ def read_record(data: bytes) -> tuple[int, np.ndarray]:
     return struct.unpack_from("<q", payload)[0], np.frombuffer(payload, f"<u{payload[8]}", offset=9)
 
 
+def split_words(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The different words between single spaces, the place there of each word of the texts in
+    turn, and where each text's words begin."""
+    parts = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+    words = parts.values.dictionary_encode()
+    return words.dictionary.to_pylist(), words.indices.to_numpy(), parts.offsets.to_numpy()
+
+
 class PieceEncoder:
     """Encodes texts piece by piece and remembers the ids of pieces seen before.
 
@@ -72,35 +90,53 @@ class PieceEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.code = "H" if self.kind == "<u2" else "I"
         self.known: dict[str, bytes] = {}
         self.most = most
-        self.marks = dict(zip(",.", self._encode([",", "."])))
+        self.line_break = self._encode(["\n"])[0]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        code = "H" if self.kind == "<u2" else "I"
-        return [array(code, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array(self.code, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _word(self, word: str) -> bytes:
+        """Ids of letters after at most one space, or of marks.  These are one pre-token, so the model needs no pre-tokenizer."""
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(_BYTE_LEVEL)
+        elif word[:1] == " ":
+            word = _SPACE + word[1:]
+        return array(self.code, [t.id for t in self.model.tokenize(word)]).tobytes()
 
     def _learn(self, pieces: list[str]) -> dict[str, bytes]:
-        """Ids of new pieces; a comma or stop after a letter is a pre-token of its own, so the word before it serves both."""
-        marked = {p for p in pieces if p[-1:] in self.marks and p[-2:-1].isalpha()}
-        words = list({p[:-1] if p in marked else p for p in pieces} - self.known.keys())
-        codes = dict(zip(words, self._encode([" " + w for w in words])))
-        for p in marked:
-            stem = p[:-1]
-            codes[p] = (codes.get(stem) or self.known[stem]) + self.marks[p[-1]]
+        """Ids of new pieces.  Most are a word, with marks or a line break and the next line's first word; each of these is a pre-token."""
+        codes, others = {}, []
+        for piece in pieces:
+            if not (plain := _PLAIN.fullmatch(piece)):
+                others.append(piece)
+                continue
+            word, mark, following, last = plain.groups("")
+            ids = codes.get(word) or self.known.get(word)
+            if ids is None:
+                ids = codes[word] = self._word(" " + word)
+            if mark:
+                ids += self._word(mark)
+            if following:
+                ids += self.line_break + self._word(following) + self._word(last)
+            codes[piece] = ids
+        codes.update(zip(others, self._encode([" " + p for p in others])))
         return codes
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian bytes."""
-        pieces = [None if _UNSAFE.search(t) else t.split(" ") for t in texts]
+        whole = [_UNSAFE.search(t) is not None for t in texts]
+        pieces, places, begins = split_words(["" if w else t for t, w in zip(texts, whole)])
         known = self.known
-        fresh = list(set().union(*[p[1:] for p in pieces if p]) - known.keys())
-        codes = self._learn(fresh)
+        codes = self._learn([p for p in pieces if p not in known])
         known.update(codes)
-        heads = self._encode([t if parts is None else parts[0] for t, parts in zip(texts, pieces)])
-        encoded = [head if parts is None else head + b"".join(map(known.__getitem__, parts[1:]))
-                   for head, parts in zip(heads, pieces)]
+        heads = self._encode([t if w else t.partition(" ")[0] for t, w in zip(texts, whole)])
+        ids = [known[p] for p in pieces]
+        encoded = [head + b"".join([ids[k] for k in places[i + 1:j].tolist()]) for head, i, j in zip(heads, begins, begins[1:])]
         if len(known) > self.most:   # common pieces came early, so the late ones go
             for p in codes:
                 del known[p]
@@ -123,8 +159,8 @@ def _write(batches: Iterator[pa.RecordBatch], tokenizer: str, folder: str) -> It
     for batch in batches:
         keys, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
         rows = []
-        for k in range(0, len(texts), 256):
-            for key, ids in zip(keys[k:k + 256], encoder.encode(texts[k:k + 256])):
+        for k in range(0, len(texts), TEXTS):
+            for key, ids in zip(keys[k:k + TEXTS], encoder.encode(texts[k:k + TEXTS])):
                 record = frame(struct.pack("<qB", key, width) + ids + end)
                 if out is None:
                     store, path = file_store(name)

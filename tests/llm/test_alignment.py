@@ -1,9 +1,11 @@
 """Token alignment of made-up texts against a direct comparison of byte ranges."""
 
 import os
+import random
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -83,3 +85,27 @@ def test_files_of_blocks_are_written_and_read_a_few_at_a_time(spark, tmp_path):
     files = [pq.ParquetFile(f).metadata for f in (tmp_path / "out").glob("*.parquet")]
     held = [m.row_group(k).num_rows for m in files for k in range(m.num_row_groups)]
     assert sum(held) == 20 and max(held) <= alignment.ROWS_HELD
+
+
+def test_pieces_have_the_ids_of_the_whole_text():
+    from tokenizers import Tokenizer
+
+    from tabvote.llm.records import PieceEncoder
+    path = os.path.join(os.environ["TOKENIZER_DIR"], FILES[0])
+    rng, tokenizer = random.Random(4), Tokenizer.from_file(path)
+    # Made-up texts of parts that a tokenizer cuts in different ways.
+    parts = ["a", "é", "B", ".", ",", "\n", " ", "  ", " ", " ", "1", "'s", "***", "`~[", "word", "ª", "漢", "́", "<|endoftext|>", "Ж", "÷", "ß", "\t", "Don't"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(5000)]
+    encoder = PieceEncoder(path, most=500)
+    want = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    for size in (300, 5000):
+        got = [ids for k in range(0, len(texts), size) for ids in encoder.encode(texts[k:k + size])]
+        assert [np.frombuffer(ids, encoder.kind).tolist() for ids in got] == want
+
+
+def test_a_new_word_is_read_by_the_model_alone():
+    from tabvote.llm.records import PieceEncoder
+    encoder, asked = PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], FILES[0])), []
+    encode, encoder._encode = encoder._encode, lambda texts: asked.extend(texts) or encode(texts)
+    encoder.encode(["The quick, brown\nfox; 12"])
+    assert [t for t in asked if t] == [" 12", "The"]
